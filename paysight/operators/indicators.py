@@ -300,3 +300,49 @@ FROM ({_PAY}) p JOIN merchants m ON m.merchant_id = p.merchant_id
 WHERE {_TODAY}
 GROUP BY 1, 2
 """
+
+
+def _board_sql() -> str:
+    from paysight.operators.withdrawals import RECENT_WITHDRAWALS_SQL, WITHDRAWAL_BASELINE_SQL
+
+    return f"""
+WITH rev AS ({DAILY_FEE_REVENUE_SQL}),
+pix AS ({PIX_RATE_PER_MINUTE_SQL}),
+cnt AS ({DAILY_PIX_COUNT_SQL}),
+mon AS ({MONTHLY_FEE_REVENUE_SQL}),
+conv AS ({CONVERSION_RATE_SQL}),
+fail AS ({FAILURE_RATE_SQL}),
+base AS ({WITHDRAWAL_BASELINE_SQL}),
+rec AS ({RECENT_WITHDRAWALS_SQL}),
+ids AS (
+  SELECT merchant_id FROM rev UNION SELECT merchant_id FROM mon
+  UNION SELECT merchant_id FROM conv UNION SELECT merchant_id FROM fail
+)
+SELECT ids.merchant_id, m.merchant,
+  CASE WHEN rev.merchant_id IS NOT NULL THEN CAST(coalesce(rev.daily_revenue, 0) AS DECIMAL(28,2)) END AS daily_revenue,
+  CASE WHEN rev.merchant_id IS NOT NULL THEN coalesce(pix.pix_per_minute, 0.0) END AS pix_per_minute,
+  CASE WHEN rev.merchant_id IS NOT NULL THEN CAST(coalesce(cnt.pix_count, 0) AS BIGINT) END AS pix_count,
+  mon.monthly_revenue, conv.conversion_rate, fail.failure_rate,
+  base.mean_1h_volume, base.std_1h_volume, base.mean_1h_count, base.std_1h_count,
+  base.mean_12h_volume, base.std_12h_volume, base.mean_12h_count, base.std_12h_count,
+  base.mean_1d_volume, base.std_1d_volume, base.mean_1d_count, base.std_1d_count,
+  rec.withdrawn_1h, rec.withdrawn_12h, rec.withdrawn_24h
+FROM ids
+JOIN merchants m ON m.merchant_id = ids.merchant_id
+LEFT JOIN rev ON rev.merchant_id = ids.merchant_id
+LEFT JOIN pix ON pix.merchant_id = ids.merchant_id
+LEFT JOIN cnt ON cnt.merchant_id = ids.merchant_id
+LEFT JOIN mon ON mon.merchant_id = ids.merchant_id
+LEFT JOIN conv ON conv.merchant_id = ids.merchant_id
+LEFT JOIN fail ON fail.merchant_id = ids.merchant_id
+LEFT JOIN base ON base.merchant_id = ids.merchant_id
+LEFT JOIN rec ON rec.merchant_id = ids.merchant_id
+"""
+
+
+# The board as the literal chain of its separate reports, joined on merchant_id.
+MERCHANT_INDICATORS_SQL = _board_sql()
+
+STAMP_INDICATOR_BOARD_SQL = f"""
+SELECT b.*, '14/02/2024 17:30:00' AS refreshed_at FROM ({MERCHANT_INDICATORS_SQL}) b
+"""

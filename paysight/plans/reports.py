@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import indicators, ledger, withdrawals
+from paysight.operators import activity, banking, indicators, ledger, withdrawals
 from paysight.sources.tables import Tables
 
 
@@ -121,3 +121,70 @@ def approx_withdrawal_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def withdrawal_baseline_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return withdrawals.withdrawal_baseline_daily(t.payments, t.merchants)
+
+
+def latest_bank_balance(spark: SparkSession, root: str) -> DataFrame:
+    return banking.latest_bank_balance(Tables(spark, root).bank_balances)
+
+
+def bank_balance_daily_range(spark: SparkSession, root: str) -> DataFrame:
+    return banking.bank_balance_daily_range(Tables(spark, root).bank_balances)
+
+
+def bank_balance_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return banking.bank_balance_gaps(Tables(spark, root).bank_balances)
+
+
+def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return banking.balance_reconciliation(t.merchants, t.bank_balances)
+
+
+def merchant_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.merchant_daily_activity(t.payments, t.merchants)
+
+
+def provider_daily_health(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.provider_daily_health(t.payments)
+
+
+def hourly_payment_throughput(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.hourly_payment_throughput(t.payments)
+
+
+def top_merchants_by_volume(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.top_merchants_by_volume(t.payments, t.merchants)
+
+
+def pix_peak_minute(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.pix_peak_minute(t.payments, t.merchants)
+
+
+def fee_take_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.fee_take_rate(t.payments, t.merchants)
+
+
+def merchant_net_flow_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.merchant_net_flow_daily(t.payments, t.adjustments, t.merchants)
+
+
+def monthly_fee_revenue_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.monthly_fee_revenue_history(t.payments, t.merchants)
+
+
+def pending_payment_aging(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.pending_payment_aging(t.payments)
+
+
+def approx_active_merchants_hourly(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.approx_active_merchants_hourly(t.payments)
