@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import activity, banking, indicators, ledger, withdrawals
+from paysight.operators import activity, banking, indicators, ledger, quality, withdrawals
 from paysight.sources.tables import Tables
 
 
@@ -188,3 +188,43 @@ def pending_payment_aging(spark: SparkSession, root: str) -> DataFrame:
 def approx_active_merchants_hourly(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return activity.approx_active_merchants_hourly(t.payments)
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.orphan_references(t.payments, t.payment_changes, t.adjustments, t.raw_amounts, t.merchants)
+
+
+def duplicate_payment_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.duplicate_payment_ids(t.payments)
+
+
+def validate_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.validate_payments(t.payments, t.merchants)
+
+
+def adjustment_double_entries(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.adjustment_double_entries(t.adjustments)
+
+
+def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.failure_streaks(t.payments)
+
+
+def merchant_namesakes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.merchant_namesakes(t.merchants)
+
+
+def clean_numeric(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.clean_numeric(t.raw_amounts)
+
+
+def raw_amount_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.raw_amount_rejects(t.raw_amounts)
