@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import activity, banking, indicators, ledger, quality, withdrawals
+from paysight.operators import activity, banking, changes, indicators, ledger, quality, withdrawals
+from paysight.functions.time import DEFAULT_AS_OF, instant
+from paysight.sources import tables
 from paysight.sources.tables import Tables
 
 
@@ -228,3 +230,22 @@ def clean_numeric(spark: SparkSession, root: str) -> DataFrame:
 def raw_amount_rejects(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return quality.raw_amount_rejects(t.raw_amounts)
+
+
+def apply_payment_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return changes.apply_payment_changes(t.payments, t.payment_changes)
+
+
+def board_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return changes.board_point_in_time(t.payments, t.payment_changes, t.merchants)
+
+
+def payments_in_range(spark: SparkSession, root: str) -> DataFrame:
+    end = instant(DEFAULT_AS_OF)
+    return tables.payments_in_range(Tables(spark, root).payments, end - withdrawals.THIRTY_DAYS, end)
+
+
+def load_payments_conformed(spark: SparkSession, root: str) -> DataFrame:
+    return tables.load_payments_conformed(spark, root)

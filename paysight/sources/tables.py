@@ -94,3 +94,38 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.root, name, self.fmt)
         raise AttributeError(name)
+
+
+RANGE_COLUMNS = ("finalized_at", "created_at")
+
+
+def payments_in_range(payments: DataFrame, start, end, column: str = "finalized_at") -> DataFrame:
+    """Stored payment rows whose ``column`` lies in [start, end], both ends inclusive.
+
+    The bounds are literals on the raw column, so they reach the Parquet scan
+    as pushed filters (row groups outside the range are skipped) or the JDBC
+    query's WHERE clause. Repeated rows are returned as stored.
+    """
+    from pyspark.sql import functions as F
+
+    from paysight.functions.time import ts
+
+    if column not in RANGE_COLUMNS:
+        raise ValueError(f"column must be one of {RANGE_COLUMNS}")
+    return payments.where((F.col(column) >= ts(start)) & (F.col(column) <= ts(end)))
+
+
+def load_payments_conformed(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The payment extract with its declared schema, one row per payment_id.
+
+    Stored copies of a payment are identical, so removing repeated rows leaves
+    exactly one row per payment; nothing else is filtered.
+    """
+    return read_table(spark, root, "payments", fmt).distinct()
+
+PAYMENTS_IN_RANGE_SQL = """
+SELECT * FROM payments
+WHERE finalized_at BETWEEN TIMESTAMPTZ '2024-01-15 20:30:00+00' AND TIMESTAMPTZ '2024-02-14 20:30:00+00'
+"""
+
+LOAD_PAYMENTS_CONFORMED_SQL = "SELECT DISTINCT * FROM payments"
