@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysight.operators import activity, banking, changes, indicators, ledger, quality, withdrawals
 from paysight.functions.time import DEFAULT_AS_OF, instant
+from paysight.plans import refresh
+from paysight.session import run_folder
 from paysight.sources import tables
 from paysight.sources.tables import Tables
 
@@ -249,3 +251,19 @@ def payments_in_range(spark: SparkSession, root: str) -> DataFrame:
 
 def load_payments_conformed(spark: SparkSession, root: str) -> DataFrame:
     return tables.load_payments_conformed(spark, root)
+
+
+def ledger_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.ledger_refresh(spark, root, run_folder(spark, "ledger"))
+
+
+def bank_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.bank_snapshot_refresh(spark, root, run_folder(spark, "bank-snapshot"))
+
+
+def indicator_board_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.indicator_board_refresh(spark, root, run_folder(spark, "indicator-board"))
+
+
+def refresh_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.refresh_all_reports(spark, root, run_folder(spark, "all-reports"))

@@ -4,11 +4,14 @@ All times are instants (``TimestampType``); money is exact decimal.
 """
 
 from pyspark.sql.types import (
+    DateType,
     DecimalType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -84,3 +87,82 @@ TABLES = {
 }
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
+
+
+# Published report tables.
+
+TOTAL = DecimalType(28, 2)
+
+PAYMENT_ROLLUP = StructType(
+    [
+        StructField("day", DateType()),
+        StructField("merchant", StringType()),
+        StructField("provider", StringType()),
+        StructField("method", StringType()),
+        StructField("payment_count", LongType()),
+        StructField("volume", TOTAL),
+    ]
+)
+
+ADJUSTMENT_ROLLUP = StructType(
+    [
+        StructField("day", DateType()),
+        StructField("merchant", StringType()),
+        StructField("description", StringType()),
+        StructField("total", TOTAL),
+        StructField("minute", StringType()),
+    ]
+)
+
+MERCHANT_BALANCES = StructType(
+    [
+        StructField("merchant", StringType()),
+        StructField("balance", MONEY),
+        StructField("merchant_id", LongType()),
+    ]
+)
+
+LATEST_BANK_BALANCES = StructType(
+    [
+        StructField("observed_minute", TimestampNTZType()),
+        StructField("account", StringType()),
+        StructField("balance", MONEY),
+        StructField("observation_id", LongType()),
+        StructField("observed_at", TimestampType()),
+    ]
+)
+
+_BOARD_MEASURES = [
+    ("daily_revenue", TOTAL),
+    ("pix_per_minute", DoubleType()),
+    ("pix_count", LongType()),
+    ("monthly_revenue", TOTAL),
+    ("conversion_rate", DoubleType()),
+    ("failure_rate", DoubleType()),
+    *[
+        (f"{stat}_{grain}_{measure}", DoubleType())
+        for grain in ("1h", "12h", "1d")
+        for stat, measure in (("mean", "volume"), ("std", "volume"), ("mean", "count"), ("std", "count"))
+    ],
+    ("withdrawn_1h", TOTAL),
+    ("withdrawn_12h", TOTAL),
+    ("withdrawn_24h", TOTAL),
+]
+
+STAMPED_BOARD = StructType(
+    [
+        StructField("merchant_id", LongType()),
+        StructField("merchant", StringType()),
+        *[StructField(name, dtype) for name, dtype in _BOARD_MEASURES],
+        StructField("refreshed_at", StringType()),
+    ]
+)
+
+REFRESH_LOG = StructType(
+    [
+        StructField("table_name", StringType()),
+        StructField("refreshed_at", StringType()),
+        StructField("rows", LongType()),
+    ]
+)
+
