@@ -112,7 +112,8 @@ class VersionedTable:
         """Merge ``new`` into the table, keeping per key the row greatest by ``order``.
 
         Keys without new rows keep their row; an older row never replaces a
-        newer one, so replaying a batch changes nothing. With ``version`` the
+        newer one, so replaying a batch changes nothing. Without ``order``
+        rows of one key must be interchangeable (any one is kept). With ``version`` the
         merge is computed from the version before it, which keeps replays of
         the same batch id identical.
         """
@@ -126,7 +127,10 @@ class VersionedTable:
         cols = [f.name for f in self.schema.fields]
         old = self.read(base_version) if base_version is not None else self.spark.createDataFrame([], self.schema)
         merged = old.select(cols).unionByName(new.select(cols))
-        rank = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in order])
-        winners = merged.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == 1).drop("_rank")
+        if order:
+            rank = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in order])
+            winners = merged.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == 1).drop("_rank")
+        else:
+            winners = merged.dropDuplicates(keys)
         winners.write.mode("overwrite").parquet(self._version_path(version))
         self._publish(version)
