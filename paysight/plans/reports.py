@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import activity, banking, changes, indicators, ledger, quality, withdrawals
+from paysight.operators import activity, banking, changes, indicators, ledger, quality, snapshots, withdrawals
 from paysight.functions.time import DEFAULT_AS_OF, instant
 from paysight.plans import refresh
 from paysight.session import run_folder
@@ -267,3 +267,8 @@ def indicator_board_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_all_reports(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh_all_reports(spark, root, run_folder(spark, "all-reports"))
+
+
+def indicator_board_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return snapshots.indicator_board_daily_snapshots(t.payments, t.merchants)
