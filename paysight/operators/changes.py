@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysight.functions.time import DEFAULT_TZ, ts
-from paysight.operators.indicators import merchant_indicators
+from paysight.functions.time import DEFAULT_TZ, instant, ts
+from paysight.operators.indicators import board_sql, merchant_indicators
 from paysight.schemas import PAYMENT_COLUMNS
 
 POINT_IN_TIME = "2024-02-15 20:30:00"
@@ -83,3 +83,24 @@ WITH c AS (
 )
 SELECT payment_id, merchant_id, status, method, provider, amount, created_at, finalized_at FROM r WHERE rn = 1
 """
+
+
+def _state_sql(as_of=None) -> str:
+    cut = "" if as_of is None else (
+        " WHERE changed_at <= TIMESTAMPTZ '" + instant(as_of).strftime("%Y-%m-%d %H:%M:%S") + "+00'"
+    )
+    return f"""(
+SELECT payment_id, merchant_id, status, method, provider, amount, created_at, finalized_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY payment_id
+                               ORDER BY version DESC, source_rank DESC, changed_at DESC NULLS LAST) AS rn
+  FROM (
+    SELECT payment_id, merchant_id, status, method, provider, amount, created_at, finalized_at,
+           1 AS version, 0 AS source_rank, NULL::TIMESTAMPTZ AS changed_at FROM payments
+    UNION ALL
+    SELECT payment_id, merchant_id, status, method, provider, amount, created_at, finalized_at,
+           version, 1, changed_at FROM payment_changes{cut}
+  ) c
+) r WHERE rn = 1)"""
+
+
+BOARD_POINT_IN_TIME_SQL = board_sql(POINT_IN_TIME, _state_sql(POINT_IN_TIME))

@@ -1,18 +1,18 @@
 """Merchant indicators: PIX throughput, fee revenue, conversion, failures, and the board.
 
 Each indicator is available on its own; ``merchant_indicators`` computes the
-whole board in one plan. The board reads the payment table once: the relevant
-rows (created this month or in the throughput window, or withdrawals finalized
-in the last 30 days) are projected and de-duplicated in a single shuffle keyed
-by ``payment_id``, and three aggregation branches share that shuffle (Spark
-reuses the identical exchange):
+whole board in one plan of three aggregation branches over the payment
+table, instead of one query per indicator:
 
 * one conditional aggregate per merchant for daily/monthly fee revenue, PIX
-  count, and today's paid, failed and total payments;
+  count, and today's paid, failed and total payments (month-to-date rows);
 * the per-minute PIX counts of the last hour, averaged per merchant;
-* the withdrawal buckets of the 30-day baseline, which also carry the trailing
-  1/12/24 h sums.
+* the withdrawal buckets of the 30-day baseline, which also carry the
+  trailing 1/12/24 h sums (withdrawals finalized in the last 30 days).
 
+Repeated payment rows are removed by grouping on every projected column, so
+Catalyst pushes each branch's own period filter below the de-duplication and
+into its Parquet scan: each branch reads and shuffles only its period's rows.
 The three per-merchant results are joined on ``merchant_id`` and named last.
 """
 
@@ -302,27 +302,70 @@ GROUP BY 1, 2
 """
 
 
-def _board_sql() -> str:
-    from paysight.operators.withdrawals import RECENT_WITHDRAWALS_SQL, WITHDRAWAL_BASELINE_SQL
+def board_sql(as_of: str = "2024-02-14 20:30:00", payments: str = "payments", tz: str = DEFAULT_TZ) -> str:
+    """The board in DuckDB SQL as the literal chain of its separate reports at one as_of.
 
+    ``payments`` names the relation (or a parenthesised query) to read payments from.
+    """
+    end = instant(as_of)
+
+    def lit(t) -> str:
+        return "TIMESTAMPTZ '" + instant(t).strftime("%Y-%m-%d %H:%M:%S.%f") + "+00'"
+
+    today = f"created_at BETWEEN {lit(day_start(end, tz))} AND {lit(end)}"
+    month = f"created_at BETWEEN {lit(month_start(end, tz))} AND {lit(end)}"
+    pay = f"SELECT DISTINCT payment_id, merchant_id, status, method, amount, created_at, finalized_at FROM {payments} src"
+    wd = f"""SELECT payment_id, merchant_id, amount, finalized_at FROM ({pay}) q
+      WHERE status = 'PAID' AND method = 'PIXOUT' AND finalized_at BETWEEN {lit(end - THIRTY_DAYS)} AND {lit(end)}"""
+    zone = f"'{tz}'"
+    stats = ",\n    ".join(
+        f"CAST(sum(v) FILTER (WHERE grain = '{g}') AS DOUBLE) / count(v) FILTER (WHERE grain = '{g}') AS mean_{g}_volume, "
+        f"stddev_samp(CAST(v AS DOUBLE)) FILTER (WHERE grain = '{g}') AS std_{g}_volume, "
+        f"CAST(sum(n) FILTER (WHERE grain = '{g}') AS DOUBLE) / count(n) FILTER (WHERE grain = '{g}') AS mean_{g}_count, "
+        f"stddev_samp(CAST(n AS DOUBLE)) FILTER (WHERE grain = '{g}') AS std_{g}_count"
+        for g in ("1h", "12h", "1d")
+    )
     return f"""
-WITH rev AS ({DAILY_FEE_REVENUE_SQL}),
-pix AS ({PIX_RATE_PER_MINUTE_SQL}),
-cnt AS ({DAILY_PIX_COUNT_SQL}),
-mon AS ({MONTHLY_FEE_REVENUE_SQL}),
-conv AS ({CONVERSION_RATE_SQL}),
-fail AS ({FAILURE_RATE_SQL}),
-base AS ({WITHDRAWAL_BASELINE_SQL}),
-rec AS ({RECENT_WITHDRAWALS_SQL}),
-ids AS (
-  SELECT merchant_id FROM rev UNION SELECT merchant_id FROM mon
-  UNION SELECT merchant_id FROM conv UNION SELECT merchant_id FROM fail
-)
+WITH p AS ({pay}),
+rev AS (SELECT merchant_id, CAST(sum(amount) AS DECIMAL(28,2)) AS daily_revenue FROM p
+        WHERE status = 'PAID' AND method = 'FEE' AND {today} GROUP BY 1),
+pixc AS (SELECT merchant_id, date_trunc('minute', created_at) AS minute, count(*) AS n FROM p
+         WHERE status = 'PAID' AND method IN ('PIX', 'PIXOUT')
+           AND created_at BETWEEN {lit(end - ONE_HOUR)} AND {lit(end)} GROUP BY 1, 2),
+pix AS (SELECT merchant_id, CAST(sum(n) AS DOUBLE) / count(*) AS pix_per_minute FROM pixc GROUP BY 1),
+cnt AS (SELECT merchant_id, count(*) AS pix_count FROM p
+        WHERE status = 'PAID' AND method IN ('PIX', 'PIXOUT') AND {today} GROUP BY 1),
+mon AS (SELECT merchant_id, CAST(sum(amount) AS DECIMAL(28,2)) AS monthly_revenue FROM p
+        WHERE status = 'PAID' AND method = 'FEE' AND {month} GROUP BY 1),
+rates AS (SELECT merchant_id,
+            CAST(count(*) FILTER (WHERE status = 'PAID') AS DOUBLE) / count(*) AS conversion_rate,
+            CAST(count(*) FILTER (WHERE status = 'FAIL') AS DOUBLE) / count(*) AS failure_rate
+          FROM p WHERE {today} GROUP BY 1),
+w AS ({wd}),
+h AS (SELECT merchant_id, date_trunc('hour', timezone({zone}, finalized_at)) AS hour, count(*) AS n, sum(amount) AS v
+      FROM w GROUP BY 1, 2),
+b AS (
+  SELECT merchant_id, '1h' AS grain, hour AS bucket, sum(n) AS n, sum(v) AS v FROM h GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT merchant_id, '12h', date_trunc('day', hour) + CASE WHEN hour(hour) >= 12 THEN INTERVAL 12 HOUR ELSE INTERVAL 0 HOUR END,
+         sum(n), sum(v) FROM h GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT merchant_id, '1d', date_trunc('day', hour), sum(n), sum(v) FROM h GROUP BY 1, 2, 3
+),
+base AS (SELECT merchant_id,
+    {stats}
+  FROM b GROUP BY merchant_id),
+rec AS (SELECT merchant_id,
+    CAST(sum(amount) FILTER (WHERE finalized_at >= {lit(end - timedelta(hours=1))}) AS DECIMAL(28,2)) AS withdrawn_1h,
+    CAST(sum(amount) FILTER (WHERE finalized_at >= {lit(end - timedelta(hours=12))}) AS DECIMAL(28,2)) AS withdrawn_12h,
+    CAST(sum(amount) AS DECIMAL(28,2)) AS withdrawn_24h
+  FROM w WHERE finalized_at >= {lit(end - timedelta(hours=24))} GROUP BY 1),
+ids AS (SELECT merchant_id FROM rev UNION SELECT merchant_id FROM mon UNION SELECT merchant_id FROM rates)
 SELECT ids.merchant_id, m.merchant,
   CASE WHEN rev.merchant_id IS NOT NULL THEN CAST(coalesce(rev.daily_revenue, 0) AS DECIMAL(28,2)) END AS daily_revenue,
   CASE WHEN rev.merchant_id IS NOT NULL THEN coalesce(pix.pix_per_minute, 0.0) END AS pix_per_minute,
   CASE WHEN rev.merchant_id IS NOT NULL THEN CAST(coalesce(cnt.pix_count, 0) AS BIGINT) END AS pix_count,
-  mon.monthly_revenue, conv.conversion_rate, fail.failure_rate,
+  mon.monthly_revenue, rates.conversion_rate, rates.failure_rate,
   base.mean_1h_volume, base.std_1h_volume, base.mean_1h_count, base.std_1h_count,
   base.mean_12h_volume, base.std_12h_volume, base.mean_12h_count, base.std_12h_count,
   base.mean_1d_volume, base.std_1d_volume, base.mean_1d_count, base.std_1d_count,
@@ -333,15 +376,14 @@ LEFT JOIN rev ON rev.merchant_id = ids.merchant_id
 LEFT JOIN pix ON pix.merchant_id = ids.merchant_id
 LEFT JOIN cnt ON cnt.merchant_id = ids.merchant_id
 LEFT JOIN mon ON mon.merchant_id = ids.merchant_id
-LEFT JOIN conv ON conv.merchant_id = ids.merchant_id
-LEFT JOIN fail ON fail.merchant_id = ids.merchant_id
+LEFT JOIN rates ON rates.merchant_id = ids.merchant_id
 LEFT JOIN base ON base.merchant_id = ids.merchant_id
 LEFT JOIN rec ON rec.merchant_id = ids.merchant_id
 """
 
 
 # The board as the literal chain of its separate reports, joined on merchant_id.
-MERCHANT_INDICATORS_SQL = _board_sql()
+MERCHANT_INDICATORS_SQL = board_sql()
 
 STAMP_INDICATOR_BOARD_SQL = f"""
 SELECT b.*, '14/02/2024 17:30:00' AS refreshed_at FROM ({MERCHANT_INDICATORS_SQL}) b
