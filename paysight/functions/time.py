@@ -98,12 +98,12 @@ def local_date(col, tz: str = DEFAULT_TZ) -> Column:
     return F.to_date(local_wall(col, tz))
 
 
-def local_trunc(unit: str, col, tz: str = DEFAULT_TZ) -> Column:
-    """Local wall-clock time truncated to ``unit`` ('minute', 'hour', 'day', 'month').
+def trunc_wall(unit: str, wall) -> Column:
+    """A wall-clock (timestamp_ntz) column truncated to 'minute', 'hour', 'day' or 'month'.
 
     Built field by field, so the result never passes through the session zone.
     """
-    w = local_wall(col, tz)
+    w = F.col(wall) if isinstance(wall, str) else wall
     zero = F.lit(0)
     if unit == "month":
         return F.make_timestamp_ntz(F.year(w), F.month(w), F.lit(1), zero, zero, zero)
@@ -118,9 +118,19 @@ def local_trunc(unit: str, col, tz: str = DEFAULT_TZ) -> Column:
     return F.make_timestamp_ntz(F.year(w), F.month(w), F.dayofmonth(w), hours, minutes, zero)
 
 
-def local_half_day(col, tz: str = DEFAULT_TZ) -> Column:
-    """Start of the local half-day (00:00 or 12:00) holding an instant."""
-    w = local_wall(col, tz)
+def half_day_wall(wall) -> Column:
+    """Start of the half-day (00:00 or 12:00) holding a wall-clock column."""
+    w = F.col(wall) if isinstance(wall, str) else wall
     zero = F.lit(0)
     half = F.when(F.hour(w) >= 12, F.lit(12)).otherwise(zero)
     return F.make_timestamp_ntz(F.year(w), F.month(w), F.dayofmonth(w), half, zero, zero)
+
+
+def local_trunc(unit: str, col, tz: str = DEFAULT_TZ) -> Column:
+    """Local wall-clock time of an instant column truncated to ``unit``."""
+    return trunc_wall(unit, local_wall(col, tz))
+
+
+def local_half_day(col, tz: str = DEFAULT_TZ) -> Column:
+    """Start of the local half-day (00:00 or 12:00) holding an instant."""
+    return half_day_wall(local_wall(col, tz))

@@ -32,10 +32,12 @@ from paysight.functions.time import (
     DEFAULT_TZ,
     at_local_time,
     local_date,
+    half_day_wall,
     local_days,
-    local_half_day,
     local_midnight,
     local_trunc,
+    local_wall,
+    trunc_wall,
     ts,
 )
 from paysight.operators.common import FAIL, FEE, PAID, PIX_METHODS, PIXOUT, merchant_names, ratio, unique_payments
@@ -52,11 +54,11 @@ def _bucket_start(wall: datetime, grain: str) -> datetime:
     return wall.replace(hour=0, minute=0, second=0, microsecond=0)
 
 
-def _bucket_keys(col: str, tz: str) -> Column:
+def _bucket_keys(wall: str) -> Column:
     return F.array(
-        F.struct(F.lit("1h").alias("grain"), local_trunc("hour", col, tz).alias("b")),
-        F.struct(F.lit("12h").alias("grain"), local_half_day(col, tz).alias("b")),
-        F.struct(F.lit("1d").alias("grain"), local_trunc("day", col, tz).alias("b")),
+        F.struct(F.lit("1h").alias("grain"), trunc_wall("hour", wall).alias("b")),
+        F.struct(F.lit("12h").alias("grain"), half_day_wall(wall).alias("b")),
+        F.struct(F.lit("1d").alias("grain"), trunc_wall("day", wall).alias("b")),
     )
 
 
@@ -261,7 +263,9 @@ def _recent(w: DataFrame, g: DataFrame, tz: str) -> DataFrame:
 def _baseline(w: DataFrame, g: DataFrame, edges: DataFrame, tz: str) -> DataFrame:
     """The twelve 30-day baseline measures per snapshot."""
     keyed = w.select(
-        "merchant_id", "amount", "finalized_at", F.explode(_bucket_keys("finalized_at", tz)).alias("k")
+        "merchant_id", "amount", "finalized_at", local_wall("finalized_at", tz).alias("wall")
+    ).select(
+        "merchant_id", "amount", "finalized_at", F.explode(_bucket_keys("wall")).alias("k")
     ).select("merchant_id", "amount", "finalized_at", F.col("k.grain").alias("grain"), F.col("k.b").alias("b"))
     whole = keyed.groupBy("merchant_id", "grain", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("v"))
     bounds = g.select("snap_day", "as_of_wall", "window_start_wall")

@@ -24,9 +24,11 @@ from paysight.functions.time import (
     end_of_local_day,
     instant,
     local_date,
+    half_day_wall,
     local_days,
-    local_half_day,
     local_trunc,
+    local_wall,
+    trunc_wall,
     ts,
 )
 from paysight.operators.common import merchant_names, ratio, withdrawals
@@ -79,10 +81,11 @@ def withdrawal_stats(
     """
     end = instant(as_of)
     w = withdrawals(payments, end - lookback, end, distinct=distinct)
+    # The zone conversion runs once per row; the three bucket keys derive from it.
     keys = F.array(
-        F.struct(F.lit("1h").alias("grain"), local_trunc("hour", "finalized_at", tz).alias("bucket")),
-        F.struct(F.lit("12h").alias("grain"), local_half_day("finalized_at", tz).alias("bucket")),
-        F.struct(F.lit("1d").alias("grain"), local_trunc("day", "finalized_at", tz).alias("bucket")),
+        F.struct(F.lit("1h").alias("grain"), trunc_wall("hour", "wall").alias("bucket")),
+        F.struct(F.lit("12h").alias("grain"), half_day_wall("wall").alias("bucket")),
+        F.struct(F.lit("1d").alias("grain"), trunc_wall("day", "wall").alias("bucket")),
     )
     recent = {
         "r1": end - timedelta(hours=1),
@@ -90,7 +93,8 @@ def withdrawal_stats(
         "r24": end - timedelta(hours=24),
     }
     buckets = (
-        w.select("merchant_id", "amount", "finalized_at", F.explode(keys).alias("k"))
+        w.select("merchant_id", "amount", "finalized_at", local_wall("finalized_at", tz).alias("wall"))
+        .select("merchant_id", "amount", "finalized_at", F.explode(keys).alias("k"))
         .groupBy("merchant_id", F.col("k.grain").alias("grain"), F.col("k.bucket").alias("bucket"))
         .agg(
             F.count(F.lit(1)).alias("n"),
