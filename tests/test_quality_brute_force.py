@@ -1,4 +1,7 @@
-"""Reports without SQL checked against plain-Python brute force on small built rows."""
+"""Reports without SQL checked against plain-Python brute force on small built rows.
+
+All payments, adjustments and names below are made up for the tests.
+"""
 
 import unicodedata
 from datetime import datetime, timedelta, timezone

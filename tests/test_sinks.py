@@ -1,4 +1,7 @@
-"""Sink behaviour on small built tables: partition replacement, snapshots, keyed upserts, jobs."""
+"""Sink behaviour on small built tables: partition replacement, snapshots, keyed upserts, jobs.
+
+Merchant names, accounts and amounts in the built rows are made up for the tests.
+"""
 
 import os
 from datetime import date
