@@ -35,3 +35,32 @@ def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run's tables under the checkpoint root."""
     path = os.path.join(checkpoint_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+# Settings the reports are designed for on a large cluster: adaptive execution
+# re-plans joins from runtime sizes, coalesces small shuffle partitions and
+# splits skewed ones; times are kept in UTC.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def build_session(app_name: str = "paysight", master: str | None = None, **settings) -> SparkSession:
+    """A session with the recommended settings; keyword settings override them.
+
+    Use keys with dots replaced by double underscores, for example
+    ``spark__sql__shuffle__partitions="2000"``.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    merged = dict(CLUSTER_SETTINGS)
+    merged.update({key.replace("__", "."): str(value) for key, value in settings.items()})
+    for key, value in merged.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
