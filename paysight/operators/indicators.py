@@ -155,6 +155,15 @@ def failure_rate(payments, merchants, as_of=DEFAULT_AS_OF, tz=DEFAULT_TZ) -> Dat
     return _status_share(payments, merchants, as_of, tz, FAIL, "failure_rate")
 
 
+def board_rows(as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ, pix_lookback: timedelta = ONE_HOUR) -> Column:
+    """Predicate for the payment rows the board at as_of reads; every other row is ignored."""
+    end = instant(as_of)
+    created_from = min(month_start(end, tz), end - pix_lookback)
+    return ((F.col("created_at") >= ts(created_from)) & (F.col("created_at") <= ts(end))) | (
+        paid(PIXOUT) & between("finalized_at", end - THIRTY_DAYS, end)
+    )
+
+
 def merchant_indicators(
     payments: DataFrame,
     merchants: DataFrame,
@@ -173,10 +182,7 @@ def merchant_indicators(
     today = day_start(end, tz)
     month = month_start(end, tz)
     pix_from = end - pix_lookback
-    created_from = min(month, pix_from)
-    relevant = (
-        (F.col("created_at") >= ts(created_from)) & (F.col("created_at") <= ts(end))
-    ) | (paid(PIXOUT) & between("finalized_at", end - THIRTY_DAYS, end))
+    relevant = board_rows(end, tz, pix_lookback)
     p = unique_payments(
         payments.where(relevant).select(
             "payment_id", "merchant_id", "status", "method", "amount", "created_at", "finalized_at"

@@ -44,11 +44,11 @@ from pyspark.sql.types import (
 from paysight.functions.time import DEFAULT_TZ, instant, local_trunc
 from paysight.operators.changes import latest_versions
 from paysight.operators.common import PIX_METHODS, PIXOUT, merchant_names, paid
-from paysight.operators.indicators import stamp_indicator_board
+from paysight.operators.indicators import board_rows, stamp_indicator_board
 from paysight.operators.quality import payment_rule_breaks
 from paysight.operators.withdrawals import withdrawal_anomaly_alerts
 from paysight.schemas import PAYMENT_COLUMNS, PAYMENT_ROLLUP, PAYMENTS, STAMPED_BOARD
-from paysight.sinks.tables import VersionedTable
+from paysight.sinks.tables import VersionedTable, read_day_partitions, write_day_partitions
 
 TOTAL = DecimalType(28, 2)
 
@@ -407,53 +407,84 @@ CURRENT_STATE = StructType(
         StructField("changed_at", TimestampType()),
     ]
 )
-_STATE_ORDER = ["version", "source_rank", "changed_at"]
-
-
-def seed_payment_state(payments: DataFrame, out: str) -> VersionedTable:
-    """Start the current-state table from the payment extract (version 1, before any change)."""
-    table = VersionedTable(payments.sparkSession, out, CURRENT_STATE)
-    if table.current_version() is None:
-        seed = payments.distinct().select(
-            *PAYMENT_COLUMNS,
-            F.lit(1).cast("bigint").alias("version"),
-            F.lit(0).cast("bigint").alias("source_rank"),
-            F.lit(None).cast("timestamp").alias("changed_at"),
-        )
-        table.replace(seed, skip_empty=False, version=1)
-    return table
 
 
-def _change_rows(batch: DataFrame) -> DataFrame:
-    """The newest change per payment within one micro-batch, ranked as a change row."""
-    rows = batch.select(*PAYMENT_COLUMNS, "version", F.lit(1).cast("bigint").alias("source_rank"), "changed_at")
-    return latest_versions(rows).withColumn("source_rank", F.lit(1).cast("bigint"))
+class PaymentState:
+    """Current payment state as a base snapshot plus an append-only change log.
+
+    Each micro-batch appends its change rows to the log partition of its batch
+    id (a replayed batch overwrites only that partition); nothing else is
+    rewritten. The current row of a payment is resolved when read: the
+    highest version wins, a change beats a base row of the same version.
+    ``current(base_filter)`` may drop base rows a reader would ignore anyway:
+    any change row of a payment outranks its base row, so filtering only the
+    base side never changes which row wins for the rows the reader keeps.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.base = VersionedTable(spark, os.path.join(root, "base"), CURRENT_STATE)
+        self.log_path = os.path.join(root, "log")
+
+    def seed(self, payments: DataFrame) -> "PaymentState":
+        if self.base.current_version() is None:
+            rows = payments.distinct().select(
+                *PAYMENT_COLUMNS,
+                F.lit(1).cast("bigint").alias("version"),
+                F.lit(0).cast("bigint").alias("source_rank"),
+                F.lit(None).cast("timestamp").alias("changed_at"),
+            )
+            self.base.replace(rows, skip_empty=False, version=1)
+        return self
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        rows = changes.select(
+            *PAYMENT_COLUMNS, "version", F.lit(1).cast("bigint").alias("source_rank"), "changed_at"
+        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        write_day_partitions(rows, self.log_path, "batch_id")
+
+    def log(self) -> DataFrame:
+        return read_day_partitions(self.spark, self.log_path, CURRENT_STATE).select(*CURRENT_STATE.fieldNames())
+
+    def current(self, base_filter: Column | None = None) -> DataFrame:
+        base = self.base.read()
+        if base_filter is not None:
+            base = base.where(base_filter)
+        return latest_versions(base.unionByName(self.log())).select(*PAYMENT_COLUMNS)
+
+    def newest_change(self):
+        return self.log().agg(F.max("changed_at")).first()[0]
+
+
+def seed_payment_state(payments: DataFrame, out: str) -> PaymentState:
+    """Start the payment state from the payment extract (version 1, before any change)."""
+    return PaymentState(payments.sparkSession, out).seed(payments)
 
 
 def stream_apply_payment_changes(
-    payment_changes: DataFrame, state: VersionedTable, checkpoint: str, trigger_now: bool = True, on_batch=None
+    payment_changes: DataFrame, state: PaymentState, checkpoint: str, trigger_now: bool = True, on_batch=None
 ) -> StreamingQuery:
-    """Upsert streamed payment changes into the current-state table; higher versions win.
+    """Append streamed payment changes to the state's change log; higher versions win on read.
 
-    Versions of the state table are batch id + 2 (version 1 is the seed).
-    ``on_batch(state, batch_id)`` runs after each committed batch.
+    ``on_batch(state, batch_id)`` runs after each batch is committed to the log.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.upsert_latest(_change_rows(batch), ["payment_id"], _STATE_ORDER, version=batch_id + 2)
+        state.append(batch, batch_id)
         if on_batch is not None:
             on_batch(state, batch_id)
 
     return _start(payment_changes, checkpoint, handle, mode="append", trigger_now=trigger_now)
 
 
-def read_payment_state(state: VersionedTable) -> DataFrame:
-    return state.read().select(*PAYMENT_COLUMNS)
+def read_payment_state(state: PaymentState) -> DataFrame:
+    return state.current()
 
 
 def stream_merchant_indicators(
     payment_changes: DataFrame,
-    state: VersionedTable,
+    state: PaymentState,
     merchants: DataFrame,
     board_out: str,
     checkpoint: str,
@@ -462,17 +493,18 @@ def stream_merchant_indicators(
 ) -> StreamingQuery:
     """Apply streamed changes, then recompute and publish the stamped board at the batch's as_of.
 
-    as_of is the greatest changed_at read so far (one scalar per batch).
+    as_of is the greatest changed_at read so far. The board reads only the
+    base rows inside its own periods plus the change log.
     """
     board = VersionedTable(state.spark, board_out, STAMPED_BOARD)
 
-    def publish(current: VersionedTable, batch_id: int) -> None:
-        rows = current.read()
-        as_of = rows.agg(F.max("changed_at")).first()[0]
+    def publish(current: PaymentState, batch_id: int) -> None:
+        as_of = current.newest_change()
         if as_of is None:
             return
-        stamped = stamp_indicator_board(rows.select(*PAYMENT_COLUMNS), merchants, instant(as_of), tz)
-        board.replace(stamped, skip_empty=False, version=batch_id + 1)
+        end = instant(as_of)
+        rows = current.current(board_rows(end, tz))
+        board.replace(stamp_indicator_board(rows, merchants, end, tz), skip_empty=False, version=batch_id + 1)
 
     return stream_apply_payment_changes(payment_changes, state, checkpoint, trigger_now, on_batch=publish)
 
@@ -483,7 +515,6 @@ def read_board(spark: SparkSession, board_out: str) -> DataFrame:
 
 # --- withdrawal alerts --------------------------------------------------------------
 
-WITHDRAWAL_ROWS = PAYMENTS
 ALERTS = StructType(
     [
         StructField("merchant_id", LongType()),
@@ -504,30 +535,29 @@ def stream_withdrawal_alerts(
     checkpoint: str,
     tz: str = DEFAULT_TZ,
     k: float = 3.0,
-    retention: timedelta = timedelta(days=31),
     trigger_now: bool = True,
 ) -> StreamingQuery:
     """Raise withdrawal anomaly alerts as withdrawals stream in.
 
-    Paid withdrawals are upserted by payment_id into a withdrawal table (the
-    last ``retention`` before the newest settlement is kept, enough for the
-    30-day baseline); after each batch the alerts are recomputed at as_of =
-    the newest settlement read and published in full.
+    Paid withdrawals are appended to a log partitioned by batch id (a replay
+    rewrites only its own partition). After each batch the alerts are
+    recomputed at as_of = the newest settlement read, from the logged
+    withdrawals of the last 30 days (copies removed on read), and published
+    in full.
     """
     spark = payments.sparkSession
-    rows = VersionedTable(spark, os.path.join(out, "withdrawals"), WITHDRAWAL_ROWS)
+    log_path = os.path.join(out, "withdrawals")
     alerts = VersionedTable(spark, os.path.join(out, "alerts"), ALERTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(paid(PIXOUT) & F.col("finalized_at").isNotNull()).select(*PAYMENT_COLUMNS)
-        rows.upsert_latest(new, ["payment_id"], [], version=batch_id + 1)
-        current = rows.read()
-        as_of = current.agg(F.max("finalized_at")).first()[0]
+        write_day_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), log_path, "batch_id")
+        logged = read_day_partitions(spark, log_path, PAYMENTS)
+        as_of = logged.agg(F.max("finalized_at")).first()[0]
         if as_of is None:
             return
         end = instant(as_of)
-        recent = current.where(F.col("finalized_at") >= F.lit(end - retention))
-        found = withdrawal_anomaly_alerts(recent, merchants, end, tz, k).withColumn("as_of", F.lit(end))
+        found = withdrawal_anomaly_alerts(logged, merchants, end, tz, k).withColumn("as_of", F.lit(end))
         alerts.replace(found, skip_empty=False, version=batch_id + 1)
 
     return _start(payments, checkpoint, handle, mode="append", trigger_now=trigger_now)

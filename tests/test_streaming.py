@@ -170,3 +170,28 @@ def test_stream_merchant_indicators_equals_batch(spark):
     state = changes.apply_payment_changes(t.payments, t.payment_changes)
     want = indicators.stamp_indicator_board(state, t.merchants, as_of)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), "streamed board")
+
+
+def test_stream_withdrawal_alerts_fire_like_batch(spark, merchants, scratch_dir):
+    from paysight.operators import withdrawals
+
+    base = [
+        _pay(100 + i, 1, "PAID", "PIXOUT", T0 - timedelta(days=3), T0 - timedelta(hours=5 + i), amount=str(10 + 5 * (i % 3)))
+        for i in range(20)
+    ]
+    spike = [_pay(200, 1, "PAID", "PIXOUT", T0 - timedelta(days=1), T0 - timedelta(minutes=10), amount="5000.00")]
+    out, chk = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    _drain_twice(
+        spark,
+        os.path.join(scratch_dir, "in"),
+        PAYMENTS,
+        "payments",
+        lambda src: jobs.stream_withdrawal_alerts(src, merchants, out, chk),
+        [base[:10], base[10:]],
+        [spike, spike],
+    )
+    got = jobs.read_alerts(spark, out).drop("as_of")
+    allrows = spark.createDataFrame(base + spike, PAYMENTS)
+    want = withdrawals.withdrawal_anomaly_alerts(allrows, merchants, T0 - timedelta(minutes=10))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want), "alerts")
+    assert [r.merchant_id for r in got.collect()] == [1]
