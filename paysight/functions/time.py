@@ -134,3 +134,14 @@ def local_trunc(unit: str, col, tz: str = DEFAULT_TZ) -> Column:
 def local_half_day(col, tz: str = DEFAULT_TZ) -> Column:
     """Start of the local half-day (00:00 or 12:00) holding an instant."""
     return half_day_wall(local_wall(col, tz))
+
+
+def max_instant(df, col: str) -> datetime | None:
+    """The greatest instant of a column as an aware UTC datetime (None when empty).
+
+    Read as epoch microseconds, so the Python process's own zone never matters.
+    """
+    micros = df.agg(F.max(F.unix_micros(F.col(col)))).first()[0]
+    if micros is None:
+        return None
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=int(micros))

@@ -38,7 +38,7 @@ def change_candidates(payments: DataFrame, payment_changes: DataFrame, as_of=Non
     return base.unionByName(changes)
 
 
-def latest_versions(candidates: DataFrame) -> DataFrame:
+def latest_versions(candidates: DataFrame, keep_rank: bool = False) -> DataFrame:
     """The winning candidate per payment_id, with version and changed_at kept."""
     order = Window.partitionBy("payment_id").orderBy(
         F.desc("version"), F.desc("source_rank"), F.desc_nulls_last("changed_at")
@@ -46,7 +46,7 @@ def latest_versions(candidates: DataFrame) -> DataFrame:
     return (
         candidates.withColumn("_rn", F.row_number().over(order))
         .where(F.col("_rn") == 1)
-        .drop("_rn", "source_rank")
+        .drop(*(["_rn"] if keep_rank else ["_rn", "source_rank"]))
     )
 
 

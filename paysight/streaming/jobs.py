@@ -41,7 +41,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from paysight.functions.time import DEFAULT_TZ, instant, local_trunc
+from paysight.functions.time import DEFAULT_TZ, local_trunc, max_instant
 from paysight.operators.changes import latest_versions
 from paysight.operators.common import PIX_METHODS, PIXOUT, merchant_names, paid
 from paysight.operators.indicators import board_rows, stamp_indicator_board
@@ -409,6 +409,9 @@ CURRENT_STATE = StructType(
 )
 
 
+LOG_ROWS = StructType([*CURRENT_STATE.fields, StructField("batch_id", LongType())])
+
+
 class PaymentState:
     """Current payment state as a base snapshot plus an append-only change log.
 
@@ -445,7 +448,10 @@ class PaymentState:
         write_day_partitions(rows, self.log_path, "batch_id")
 
     def log(self) -> DataFrame:
-        return read_day_partitions(self.spark, self.log_path, CURRENT_STATE).select(*CURRENT_STATE.fieldNames())
+        """Change rows not yet folded into the base (base version v covers batches up to v - 2)."""
+        covered = (self.base.current_version() or 1) - 2
+        rows = read_day_partitions(self.spark, self.log_path, LOG_ROWS)
+        return rows.where(F.col("batch_id") > covered).select(*CURRENT_STATE.fieldNames())
 
     def current(self, base_filter: Column | None = None) -> DataFrame:
         base = self.base.read()
@@ -453,8 +459,19 @@ class PaymentState:
             base = base.where(base_filter)
         return latest_versions(base.unionByName(self.log())).select(*PAYMENT_COLUMNS)
 
+    def compact(self) -> None:
+        """Fold the logged changes into a new base version; later reads skip those log partitions."""
+        last = read_day_partitions(self.spark, self.log_path, LOG_ROWS).agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        merged = latest_versions(self.base.read().unionByName(self.log()), keep_rank=True)
+        self.base.replace(merged.select(*CURRENT_STATE.fieldNames()), skip_empty=False, version=int(last) + 2)
+
     def newest_change(self):
-        return self.log().agg(F.max("changed_at")).first()[0]
+        """Greatest changed_at in the state (aware UTC), or None before any change."""
+        logged = max_instant(read_day_partitions(self.spark, self.log_path, LOG_ROWS), "changed_at")
+        based = max_instant(self.base.read(), "changed_at")
+        return max((t for t in (logged, based) if t is not None), default=None)
 
 
 def seed_payment_state(payments: DataFrame, out: str) -> PaymentState:
@@ -499,10 +516,9 @@ def stream_merchant_indicators(
     board = VersionedTable(state.spark, board_out, STAMPED_BOARD)
 
     def publish(current: PaymentState, batch_id: int) -> None:
-        as_of = current.newest_change()
-        if as_of is None:
+        end = current.newest_change()
+        if end is None:
             return
-        end = instant(as_of)
         rows = current.current(board_rows(end, tz))
         board.replace(stamp_indicator_board(rows, merchants, end, tz), skip_empty=False, version=batch_id + 1)
 
@@ -553,10 +569,9 @@ def stream_withdrawal_alerts(
         new = batch.where(paid(PIXOUT) & F.col("finalized_at").isNotNull()).select(*PAYMENT_COLUMNS)
         write_day_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), log_path, "batch_id")
         logged = read_day_partitions(spark, log_path, PAYMENTS)
-        as_of = logged.agg(F.max("finalized_at")).first()[0]
-        if as_of is None:
+        end = max_instant(logged, "finalized_at")
+        if end is None:
             return
-        end = instant(as_of)
         found = withdrawal_anomaly_alerts(logged, merchants, end, tz, k).withColumn("as_of", F.lit(end))
         alerts.replace(found, skip_empty=False, version=batch_id + 1)
 

@@ -12,6 +12,7 @@ import pytest
 from paysight.operators import banking, changes, indicators, ledger, quality
 from paysight.plans import streams
 from paysight.schemas import BANK_BALANCES, MERCHANTS, PAYMENT_CHANGES, PAYMENTS
+from paysight.functions.time import max_instant
 from paysight.streaming import jobs
 from tests.compare import assert_same_rows, data_dir, rows_of_spark
 
@@ -166,7 +167,7 @@ def test_stream_merchant_indicators_equals_batch(spark):
     from paysight.sources.tables import Tables
 
     t = Tables(spark, root)
-    as_of = t.payment_changes.agg({"changed_at": "max"}).first()[0]
+    as_of = max_instant(t.payment_changes, "changed_at")
     state = changes.apply_payment_changes(t.payments, t.payment_changes)
     want = indicators.stamp_indicator_board(state, t.merchants, as_of)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), "streamed board")
@@ -195,3 +196,26 @@ def test_stream_withdrawal_alerts_fire_like_batch(spark, merchants, scratch_dir)
     want = withdrawals.withdrawal_anomaly_alerts(allrows, merchants, T0 - timedelta(minutes=10))
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), "alerts")
     assert [r.merchant_id for r in got.collect()] == [1]
+
+
+def test_payment_state_compaction_keeps_results(spark, scratch_dir):
+    base = spark.createDataFrame([PAYMENT_BATCHES[0][0], PAYMENT_BATCHES[0][1]], PAYMENTS)
+
+    def change(pid, version, status, at):
+        return (pid, version, 1, status, "PIX", "p1", Decimal("10.00"), T0, None, at)
+
+    state = jobs.seed_payment_state(base, os.path.join(scratch_dir, "state"))
+    batches = [
+        [change(1, 2, "REFUNDED", T0 + timedelta(hours=1))],
+        [change(10, 1, "PENDING", T0 + timedelta(hours=2))],
+        [change(10, 2, "PAID", T0 + timedelta(hours=3)), change(1, 2, "REFUNDED", T0 + timedelta(hours=1))],
+    ]
+    state.append(spark.createDataFrame(batches[0], PAYMENT_CHANGES), 0)
+    state.append(spark.createDataFrame(batches[1], PAYMENT_CHANGES), 1)
+    state.compact()
+    assert state.log().count() == 0
+    state.append(spark.createDataFrame(batches[2], PAYMENT_CHANGES), 2)
+    allchanges = spark.createDataFrame([r for b in batches for r in b], PAYMENT_CHANGES)
+    want = rows_of_spark(changes.apply_payment_changes(base, allchanges))
+    assert_same_rows(rows_of_spark(state.current()), want, "compacted state")
+    assert state.newest_change() == T0 + timedelta(hours=3)
