@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.functions.time import DEFAULT_TZ, instant, ts
-from paysight.operators.indicators import board_sql, merchant_indicators
+from paysight.operators.indicators import board_rows, board_sql, merchant_indicators
 from paysight.schemas import PAYMENT_COLUMNS
 
 POINT_IN_TIME = "2024-02-15 20:30:00"
@@ -62,8 +62,15 @@ def board_point_in_time(
     as_of=POINT_IN_TIME,
     tz: str = DEFAULT_TZ,
 ) -> DataFrame:
-    """The indicator board replayed at a past instant from the payment state as it stood then."""
-    state = apply_payment_changes(payments, payment_changes, as_of)
+    """The indicator board replayed at a past instant from the payment state as it stood then.
+
+    Extract rows outside the board's periods are dropped before versions are
+    resolved: a change row always outranks the extract row of its payment,
+    so dropping extract rows the board would ignore never changes the winner
+    of a row it keeps. Change rows are all kept.
+    """
+    relevant = payments.where(board_rows(as_of, tz))
+    state = latest_versions(change_candidates(relevant, payment_changes, as_of)).select(*PAYMENT_COLUMNS)
     return merchant_indicators(state, merchants, as_of, tz)
 
 
