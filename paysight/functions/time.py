@@ -87,10 +87,30 @@ def _session_zone() -> str:
     return zone or "UTC"
 
 
+UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Etc/UCT", "Zulu", "Universal"}
+
+
+def wall_of_shifted(shifted: Column) -> Column:
+    """timestamp_ntz whose wall clock is the UTC rendering of a timestamp column.
+
+    Under a UTC session this is a plain cast; otherwise the session zone is
+    converted away first, so the result never depends on it.
+    """
+    zone = _session_zone()
+    if zone in UTC_ZONES:
+        return shifted.cast("timestamp_ntz")
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), shifted.cast("timestamp_ntz"))
+
+
 def local_wall(col, tz: str = DEFAULT_TZ) -> Column:
-    """Wall-clock time (timestamp_ntz) of an instant column in ``tz``."""
+    """Wall-clock time (timestamp_ntz) of an instant column in ``tz``.
+
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that
+    instant (independent of the session zone); the shifted value's UTC
+    rendering is the local wall clock.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.convert_timezone(F.lit(_session_zone()), F.lit(tz), c.cast("timestamp_ntz"))
+    return wall_of_shifted(F.from_utc_timestamp(c, tz))
 
 
 def local_date(col, tz: str = DEFAULT_TZ) -> Column:

@@ -41,7 +41,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from paysight.functions.time import DEFAULT_TZ, local_trunc, max_instant
+from paysight.functions.time import DEFAULT_TZ, local_trunc, max_instant, wall_of_shifted
 from paysight.operators.changes import latest_versions
 from paysight.operators.common import PIX_METHODS, PIXOUT, merchant_names, paid
 from paysight.operators.indicators import board_rows, stamp_indicator_board
@@ -79,9 +79,7 @@ def _local_event(col: str, tz: str) -> Column:
 
 def _wall_of(shifted: Column) -> Column:
     """timestamp_ntz of a local-shifted timestamp (its UTC wall clock)."""
-    spark = SparkSession.getActiveSession()
-    zone = (spark.conf.get("spark.sql.session.timeZone") if spark else None) or "UTC"
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), shifted.cast("timestamp_ntz"))
+    return wall_of_shifted(shifted)
 
 
 def _day_of(shifted: Column) -> Column:
