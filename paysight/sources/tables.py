@@ -59,13 +59,22 @@ def read_jdbc(
     num_partitions: int | None = None,
     properties: dict | None = None,
 ) -> DataFrame:
-    """Read a database table over JDBC and conform it to the schema of ``name``.
+    """Read a database table over JDBC with the declared schema of ``name``.
 
-    With ``partition_column`` the read is split into ``num_partitions`` range
+    Columns are read straight into the declared types (``customSchema``), so
+    database-specific numeric and time types conform. With
+    ``partition_column`` the read is split into ``num_partitions`` range
     queries that run in parallel; filters applied to the result are pushed
-    into each query's WHERE clause.
+    into each query's WHERE clause. ``table`` may also be a parenthesised
+    query with an alias.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    schema = TABLES[name]
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("customSchema", ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields))
+    )
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
@@ -76,9 +85,8 @@ def read_jdbc(
             .option("numPartitions", str(num_partitions or 1))
         )
     df = reader.load()
-    schema = TABLES[name]
     lowered = {c.lower(): c for c in df.columns}
-    df = df.select([df[lowered.get(f.name.lower(), f.name)].alias(f.name) for f in schema.fields if f.name.lower() in lowered])
+    df = df.select([df[lowered[f.name.lower()]].alias(f.name) for f in schema.fields if f.name.lower() in lowered])
     return conform(df, schema, name)
 
 
