@@ -28,6 +28,7 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def stream_daily_payment_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the daily paid-payment rollup per (day, merchant name, provider, method) current."""
     out, chk = _folders(spark, "stream-daily-rollup")
     q = jobs.stream_daily_payment_rollup(_source(spark, root, "payments", PAYMENTS), Tables(spark, root).merchants, out, chk)
     jobs.run(q)
@@ -35,12 +36,14 @@ def stream_daily_payment_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_latest_bank_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the newest observation of every account; one state row per account."""
     out, chk = _folders(spark, "stream-latest-bank")
     jobs.run(jobs.stream_latest_bank_balance(_source(spark, root, "bank_balances", BANK_BALANCES), out, chk))
     return jobs.read_latest_bank_balance(spark, out)
 
 
 def stream_adjustment_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Keep per-minute adjustment sums per merchant and description current."""
     out, chk = _folders(spark, "stream-adjustments")
     src = _source(spark, root, "adjustments", ADJUSTMENTS)
     jobs.run(jobs.stream_adjustment_rollup(src, Tables(spark, root).merchants, out, chk))
@@ -48,12 +51,14 @@ def stream_adjustment_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_pix_minute_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Keep per-merchant counts of paid PIX/PIXOUT payments per minute (UTC minute) current."""
     out, chk = _folders(spark, "stream-pix-minutes")
     jobs.run(jobs.stream_pix_minute_counts(_source(spark, root, "payments", PAYMENTS), out, chk))
     return jobs.read_pix_minute_counts(spark, out)
 
 
 def stream_hourly_withdrawals(spark: SparkSession, root: str) -> DataFrame:
+    """Keep hourly withdrawal counts and volumes per merchant (by local settlement hour) current."""
     out, chk = _folders(spark, "stream-hourly-withdrawals")
     src = _source(spark, root, "payments", PAYMENTS)
     jobs.run(jobs.stream_hourly_withdrawals(src, Tables(spark, root).merchants, out, chk))
@@ -61,12 +66,14 @@ def stream_hourly_withdrawals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_bank_balance_daily_range(spark: SparkSession, root: str) -> DataFrame:
+    """Keep daily low, high, opening and closing balance per account current."""
     out, chk = _folders(spark, "stream-bank-days")
     jobs.run(jobs.stream_bank_balance_daily_range(_source(spark, root, "bank_balances", BANK_BALANCES), out, chk))
     return jobs.read_bank_balance_daily_range(spark, out)
 
 
 def stream_payment_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Check payments as they arrive: rule breaks to a quarantine table, the rest to a clean table."""
     out, chk = _folders(spark, "stream-validation")
     src = _source(spark, root, "payments", PAYMENTS)
     jobs.run(jobs.stream_payment_validation(src, Tables(spark, root).merchants, out, chk))
@@ -74,6 +81,7 @@ def stream_payment_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_apply_payment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Append streamed payment changes to the state's change log; higher versions win on read."""
     out, chk = _folders(spark, "stream-payment-state")
     state = jobs.seed_payment_state(Tables(spark, root).payments, out)
     jobs.run(jobs.stream_apply_payment_changes(_source(spark, root, "payment_changes", PAYMENT_CHANGES), state, chk))
@@ -81,6 +89,7 @@ def stream_apply_payment_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_merchant_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Apply streamed changes, then recompute and publish the stamped board at the batch's as_of."""
     out, chk = _folders(spark, "stream-board")
     t = Tables(spark, root)
     state = jobs.seed_payment_state(t.payments, os.path.join(out, "state"))
@@ -91,6 +100,7 @@ def stream_merchant_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_withdrawal_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Raise withdrawal anomaly alerts as withdrawals stream in."""
     out, chk = _folders(spark, "stream-withdrawal-alerts")
     src = _source(spark, root, "payments", PAYMENTS)
     jobs.run(jobs.stream_withdrawal_alerts(src, Tables(spark, root).merchants, out, chk))

@@ -39,7 +39,8 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 # Settings the reports are designed for on a large cluster: adaptive execution
 # re-plans joins from runtime sizes, coalesces small shuffle partitions and
-# splits skewed ones; times are kept in UTC.
+# splits skewed ones; times are kept in UTC; streaming state lives in RocksDB
+# rather than on the executor heap.
 CLUSTER_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -47,6 +48,9 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
