@@ -299,3 +299,17 @@ def _baseline(w: DataFrame, g: DataFrame, edges: DataFrame, tz: str) -> DataFram
             F.stddev_samp(n.cast("double")).alias(f"std_{grain}_count"),
         ]
     return buckets.groupBy("snap_day", "merchant_id").agg(*measures)
+
+
+def _daily_snapshots_sql() -> str:
+    from paysight.operators.indicators import board_sql
+
+    parts = [
+        f"SELECT DATE '{d.isoformat()}' AS day, b.* FROM ({board_sql(at_local_time(d, time(17, 30)))}) b"
+        for d in local_days(date(2024, 1, 1), date(2024, 2, 14))
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# The same boards as separate board queries, one per day, stacked.
+INDICATOR_BOARD_DAILY_SNAPSHOTS_SQL = _daily_snapshots_sql()

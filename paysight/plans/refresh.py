@@ -34,9 +34,6 @@ from paysight.schemas import (
 from paysight.sinks.tables import VersionedTable, read_day_partitions, write_day_partitions
 from paysight.sources.tables import Tables
 
-LEDGER_TABLES = ("payment_rollup", "adjustment_rollup", "merchant_balances")
-
-
 class Published:
     """The published tables under one output folder."""
 
@@ -65,11 +62,9 @@ class Published:
     def refresh_log(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path("merchant_indicators_refresh"), REFRESH_LOG)
 
-
 def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
 
-
 def _ledger_counts(pub: Published, day) -> list[DataFrame]:
     return [
         _count(pub.payment_rollup().where(F.col("day") == F.lit(day)), "payment_rollup"),
@@ -77,7 +72,6 @@ def _ledger_counts(pub: Published, day) -> list[DataFrame]:
         _count(pub.merchant_balances().read(), "merchant_balances"),
     ]
 
-
 def ledger_refresh(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Publish today's payment and adjustment rollups and the balance snapshot.
 
@@ -96,7 +90,6 @@ def ledger_refresh(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF
     day = local_datetime(as_of, tz).date()
     return reduce(DataFrame.unionByName, _ledger_counts(pub, day))
 
-
 def bank_snapshot_refresh(
     spark: SparkSession,
     root: str,
@@ -112,7 +105,6 @@ def bank_snapshot_refresh(
     table.upsert_latest(latest, keys=["account"], order=["observed_at", "observation_id"])
     return table.read().drop("observed_at")
 
-
 def indicator_board_refresh(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Publish the stamped board in full and log the refresh; return the published board."""
     t = Tables(spark, root)
@@ -127,7 +119,6 @@ def indicator_board_refresh(spark: SparkSession, root: str, out: str, as_of=DEFA
     pub.refresh_log().replace(log, skip_empty=False)
     return published
 
-
 def refresh_all_reports(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """One refresh cycle of every published report at a single as_of.
 
@@ -145,7 +136,6 @@ def refresh_all_reports(spark: SparkSession, root: str, out: str, as_of=DEFAULT_
     ]
     return reduce(DataFrame.unionByName, counts)
 
-
 def _ledger_counts_sql() -> str:
     return f"""
 SELECT 'payment_rollup' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({ledger.DAILY_PAYMENT_ROLLUP_SQL}) a
@@ -153,7 +143,6 @@ UNION ALL SELECT 'adjustment_rollup', CAST(count(*) AS BIGINT) FROM ({ledger.BAC
 UNION ALL SELECT 'merchant_balances', CAST(count(*) AS BIGINT) FROM merchants
 """
 
-
 LEDGER_REFRESH_SQL = _ledger_counts_sql()
 
 BANK_SNAPSHOT_REFRESH_SQL = """

@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from paysight.operators import activity, banking, changes, indicators, ledger, quality, withdrawals
+from paysight.operators import activity, banking, changes, indicators, ledger, quality, snapshots, withdrawals
 from paysight.plans import refresh, reports
 from paysight.sources import tables
 from tests.compare import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
-MODULES = [activity, banking, changes, indicators, ledger, quality, withdrawals, tables, refresh]
+MODULES = [activity, banking, changes, indicators, ledger, quality, snapshots, withdrawals, tables, refresh]
 CASES = sorted(
     (name[: -len("_SQL")].lower(), getattr(module, name))
     for module in MODULES
