@@ -308,21 +308,33 @@ GROUP BY 1, 2
 """
 
 
-def board_sql(as_of: str = "2024-02-14 20:30:00", payments: str = "payments", tz: str = DEFAULT_TZ) -> str:
+def board_sql(
+    as_of: str = "2024-02-14 20:30:00", payments: str = "payments", tz: str = DEFAULT_TZ, clock: str | None = None
+) -> str:
     """The board in DuckDB SQL as the literal chain of its separate reports at one as_of.
 
-    ``payments`` names the relation (or a parenthesised query) to read payments from.
+    ``payments`` names the relation (or a parenthesised query) to read payments
+    from. ``clock``, when given, is a scalar SQL query for as_of; the period
+    bounds are then derived in SQL instead of being literals.
     """
-    end = instant(as_of)
-
-    def lit(t) -> str:
-        return "TIMESTAMPTZ '" + instant(t).strftime("%Y-%m-%d %H:%M:%S.%f") + "+00'"
-
-    today = f"created_at BETWEEN {lit(day_start(end, tz))} AND {lit(end)}"
-    month = f"created_at BETWEEN {lit(month_start(end, tz))} AND {lit(end)}"
+    if clock is None:
+        end = instant(as_of)
+
+        def lit(t) -> str:
+            return "TIMESTAMPTZ '" + instant(t).strftime("%Y-%m-%d %H:%M:%S.%f") + "+00'"
+
+        at, day0, month0 = lit(end), lit(day_start(end, tz)), lit(month_start(end, tz))
+        minus = {h: lit(end - timedelta(hours=h)) for h in (1, 12, 24, 24 * 30)}
+    else:
+        at = f"({clock})"
+        day0 = f"timezone('{tz}', date_trunc('day', timezone('{tz}', {at})))"
+        month0 = f"timezone('{tz}', date_trunc('month', timezone('{tz}', {at})))"
+        minus = {h: f"({at} - INTERVAL {h} HOUR)" for h in (1, 12, 24, 24 * 30)}
+    today = f"created_at BETWEEN {day0} AND {at}"
+    month = f"created_at BETWEEN {month0} AND {at}"
     pay = f"SELECT DISTINCT payment_id, merchant_id, status, method, amount, created_at, finalized_at FROM {payments} src"
     wd = f"""SELECT payment_id, merchant_id, amount, finalized_at FROM ({pay}) q
-      WHERE status = 'PAID' AND method = 'PIXOUT' AND finalized_at BETWEEN {lit(end - THIRTY_DAYS)} AND {lit(end)}"""
+      WHERE status = 'PAID' AND method = 'PIXOUT' AND finalized_at BETWEEN {minus[720]} AND {at}"""
     zone = f"'{tz}'"
     stats = ",\n    ".join(
         f"CAST(sum(v) FILTER (WHERE grain = '{g}') AS DOUBLE) / count(v) FILTER (WHERE grain = '{g}') AS mean_{g}_volume, "
@@ -337,7 +349,7 @@ rev AS (SELECT merchant_id, CAST(sum(amount) AS DECIMAL(28,2)) AS daily_revenue
         WHERE status = 'PAID' AND method = 'FEE' AND {today} GROUP BY 1),
 pixc AS (SELECT merchant_id, date_trunc('minute', created_at) AS minute, count(*) AS n FROM p
          WHERE status = 'PAID' AND method IN ('PIX', 'PIXOUT')
-           AND created_at BETWEEN {lit(end - ONE_HOUR)} AND {lit(end)} GROUP BY 1, 2),
+           AND created_at BETWEEN {minus[1]} AND {at} GROUP BY 1, 2),
 pix AS (SELECT merchant_id, CAST(sum(n) AS DOUBLE) / count(*) AS pix_per_minute FROM pixc GROUP BY 1),
 cnt AS (SELECT merchant_id, count(*) AS pix_count FROM p
         WHERE status = 'PAID' AND method IN ('PIX', 'PIXOUT') AND {today} GROUP BY 1),
@@ -362,10 +374,10 @@ base AS (SELECT merchant_id,
     {stats}
   FROM b GROUP BY merchant_id),
 rec AS (SELECT merchant_id,
-    CAST(sum(amount) FILTER (WHERE finalized_at >= {lit(end - timedelta(hours=1))}) AS DECIMAL(28,2)) AS withdrawn_1h,
-    CAST(sum(amount) FILTER (WHERE finalized_at >= {lit(end - timedelta(hours=12))}) AS DECIMAL(28,2)) AS withdrawn_12h,
+    CAST(sum(amount) FILTER (WHERE finalized_at >= {minus[1]}) AS DECIMAL(28,2)) AS withdrawn_1h,
+    CAST(sum(amount) FILTER (WHERE finalized_at >= {minus[12]}) AS DECIMAL(28,2)) AS withdrawn_12h,
     CAST(sum(amount) AS DECIMAL(28,2)) AS withdrawn_24h
-  FROM w WHERE finalized_at >= {lit(end - timedelta(hours=24))} GROUP BY 1),
+  FROM w WHERE finalized_at >= {minus[24]} GROUP BY 1),
 ids AS (SELECT merchant_id FROM rev UNION SELECT merchant_id FROM mon UNION SELECT merchant_id FROM rates)
 SELECT ids.merchant_id, m.merchant,
   CASE WHEN rev.merchant_id IS NOT NULL THEN CAST(coalesce(rev.daily_revenue, 0) AS DECIMAL(28,2)) END AS daily_revenue,

@@ -144,3 +144,17 @@ SELECT w.merchant_id, date_trunc('hour', timezone('America/Sao_Paulo', w.finaliz
 FROM w JOIN merchants m ON m.merchant_id = w.merchant_id
 GROUP BY 1, 2, 3, 4
 """
+
+
+def _streamed_board_sql() -> str:
+    from paysight.operators.changes import _state_sql
+    from paysight.operators.indicators import board_sql
+
+    clock = "SELECT max(changed_at) FROM payment_changes"
+    board = board_sql(payments=_state_sql(None), clock=clock)
+    stamp = f"strftime(timezone('America/Sao_Paulo', ({clock})), '%d/%m/%Y %H:%M:%S')"
+    return f"SELECT b.*, {stamp} AS refreshed_at FROM ({board}) b"
+
+
+# The stamped board over the fully merged change log at the newest change.
+STREAM_MERCHANT_INDICATORS_SQL = _streamed_board_sql()
