@@ -85,3 +85,27 @@ def money_sum(col: str = "amount") -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double, null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def lookup_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    max_broadcast_rows: int = 2_000_000,
+    salt: int = 32,
+) -> DataFrame:
+    """Join a large fact frame to a lookup with one row per ``key``, safe for hot keys.
+
+    The lookup's row count is checked first (one scalar): under
+    ``max_broadcast_rows`` it is broadcast, so no fact row is shuffled.
+    Beyond that, each key of the fact side is spread over ``salt`` tasks by a
+    deterministic hash of ``spread_by`` and the lookup is replicated once per
+    salt value, so even a key holding a third of the rows is split.
+    """
+    if lookup.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(lookup), key, how)
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salt)).cast("int"))
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    return salted.join(replicated, [key, "_salt"], how).drop("_salt")

@@ -14,10 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.functions.text import name_key, parse_amount
-from paysight.operators.common import FAIL, METHOD_CODES, PAID, PIX_METHODS, STATUS_CODES, unique_payments
-
-HOUR_MICROS = 3_600_000_000
-
+from paysight.operators.common import FAIL, METHOD_CODES, PAID, PIX_METHODS, STATUS_CODES, lookup_join, unique_payments
 
 def orphan_references(
     payments: DataFrame,
@@ -69,7 +66,7 @@ def payment_rule_breaks(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Distinct payments with an array ``rules`` of the basic rules each breaks (maybe empty)."""
     p = unique_payments(payments)
     known = merchants.select("merchant_id", F.lit(True).alias("_known")).distinct()
-    checked = p.join(known, "merchant_id", "left")
+    checked = lookup_join(p, known, "merchant_id", spread_by="payment_id")
     rules = F.array(
         F.when(F.col("_known").isNull(), F.lit("unknown_merchant")),
         F.when(F.col("amount").isNull(), F.lit("null_amount")),
@@ -132,14 +129,14 @@ def adjustment_double_entries(adjustments: DataFrame, window_seconds: int = 60)
     )
 
 
-def failure_streaks(payments: DataFrame, min_length: int = 3, chunk_hours: int = 1) -> DataFrame:
+def failure_streaks(payments: DataFrame, min_length: int = 3, chunk_seconds: int = 60) -> DataFrame:
     """Maximal runs of consecutive FAILed PIX/PIXOUT payments per merchant, of at least min_length.
 
     A FAIL belongs to the run identified by the number of PAID payments before
     it in the merchant's order (created_at, payment_id). That prefix count is
     the PAID total of earlier time chunks (a running sum over one summary row
     per merchant and chunk) plus the running count inside the chunk, so no
-    task ever orders more than one chunk of one merchant.
+    task ever orders more than one chunk (default one minute) of one merchant.
     """
     rows = unique_payments(
         payments.where(F.col("method").isin(*PIX_METHODS) & F.col("status").isin(PAID, FAIL)).select(
@@ -150,7 +147,7 @@ def failure_streaks(payments: DataFrame, min_length: int = 3, chunk_hours: int =
         "merchant_id",
         "created_at",
         (F.col("status") == PAID).cast("int").alias("is_paid"),
-        F.floor(F.unix_micros("created_at") / F.lit(chunk_hours * HOUR_MICROS)).alias("chunk"),
+        F.floor(F.unix_micros("created_at") / F.lit(chunk_seconds * 1_000_000)).alias("chunk"),
     )
     in_chunk = Window.partitionBy("merchant_id", "chunk").orderBy("created_at", "payment_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -106,3 +106,15 @@ def test_approximate_quantiles_within_rank_band(spark):
     for q, got in ((0.5, r.p50_amount), (0.9, r.p90_amount), (0.99, r.p99_amount)):
         assert exact(max(0.0, q - 0.01)) <= got <= exact(min(1.0, q + 0.01))
     assert r.withdrawals == 1000
+
+
+def test_lookup_join_salted_equals_broadcast(spark):
+    from paysight.operators.common import lookup_join
+
+    # One hot key holding most rows, a few others, and keys missing from the lookup.
+    big = spark.createDataFrame([(i, 1 if i % 3 else (i % 7) + 2) for i in range(600)], "payment_id bigint, merchant_id bigint")
+    lookup = spark.createDataFrame([(m, f"m{m}") for m in (1, 2, 3, 4)], "merchant_id bigint, merchant string")
+    broadcast = lookup_join(big, lookup, "merchant_id", spread_by="payment_id")
+    salted = lookup_join(big, lookup, "merchant_id", spread_by="payment_id", max_broadcast_rows=0, salt=8)
+    assert sorted(broadcast.collect()) == sorted(salted.select(*broadcast.columns).collect())
+    assert salted.count() == 600
