@@ -43,7 +43,7 @@ from pyspark.sql.types import (
 
 from paysight.functions.time import DEFAULT_TZ, local_trunc, max_instant, wall_of_shifted
 from paysight.operators.changes import latest_versions
-from paysight.operators.common import PIX_METHODS, PIXOUT, merchant_names, paid
+from paysight.operators.common import PIX_METHODS, PIXOUT, lookup_join, merchant_names, paid
 from paysight.operators.indicators import board_rows, stamp_indicator_board
 from paysight.operators.quality import payment_rule_breaks
 from paysight.operators.withdrawals import withdrawal_anomaly_alerts
@@ -125,7 +125,9 @@ def stream_daily_payment_rollup(
         .select("payment_id", "merchant_id", "provider", "method", "amount", t.alias("t"))
         .withWatermark("t", _delay(lateness))
         .dropDuplicates(["payment_id", "t"])
-        .join(merchant_names(merchants), "merchant_id")
+    )
+    groups = (
+        lookup_join(groups, merchant_names(merchants), "merchant_id", spread_by="payment_id", how="inner")
         .groupBy(F.window("t", "1 day").alias("w"), "merchant", "provider", "method")
         .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(TOTAL).alias("volume"))
         .select(_day_of(F.col("w.start")).alias("day"), "merchant", "provider", "method", "payment_count", "volume")
