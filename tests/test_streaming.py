@@ -219,3 +219,46 @@ def test_payment_state_compaction_keeps_results(spark, scratch_dir):
     want = rows_of_spark(changes.apply_payment_changes(base, allchanges))
     assert_same_rows(rows_of_spark(state.current()), want, "compacted state")
     assert state.newest_change() == T0 + timedelta(hours=3)
+
+
+def test_stream_minute_and_hour_rollups_restart(spark, merchants, scratch_dir):
+    from paysight.operators import withdrawals
+    from paysight.schemas import ADJUSTMENTS
+
+    allrows = spark.createDataFrame([r for b in PAYMENT_BATCHES for r in b], PAYMENTS)
+
+    out, chk = os.path.join(scratch_dir, "pix"), os.path.join(scratch_dir, "pix-c")
+    _drain_twice(spark, os.path.join(scratch_dir, "in1"), PAYMENTS, "payments",
+                 lambda src: jobs.stream_pix_minute_counts(src, out, chk), PAYMENT_BATCHES[:2], PAYMENT_BATCHES[2:])
+    got = {(r.merchant_id, r.minute): r.pix_count for r in jobs.read_pix_minute_counts(spark, out).collect()}
+    want = {}
+    seen = set()
+    for pid, mid, status, method, _, _, created, _ in (r for b in PAYMENT_BATCHES for r in b):
+        if status == "PAID" and method in ("PIX", "PIXOUT") and pid not in seen:
+            seen.add(pid)
+            key = (mid, created.replace(second=0, microsecond=0, tzinfo=None))
+            want[key] = want.get(key, 0) + 1
+    assert got == want
+
+    out, chk = os.path.join(scratch_dir, "hw"), os.path.join(scratch_dir, "hw-c")
+    _drain_twice(spark, os.path.join(scratch_dir, "in2"), PAYMENTS, "payments",
+                 lambda src: jobs.stream_hourly_withdrawals(src, merchants, out, chk), PAYMENT_BATCHES[:1], PAYMENT_BATCHES[1:])
+    batch = withdrawals.hourly_withdrawals(allrows, merchants, start="2000-01-01 00:00:00", end="2100-01-01 00:00:00")
+    assert_same_rows(rows_of_spark(jobs.read_hourly_withdrawals(spark, out)), rows_of_spark(batch), "hourly withdrawals")
+
+    adj = [
+        [(1, 1, "refund", Decimal("10.00"), T0), (2, None, "fix", Decimal("1.00"), T0)],
+        [(3, 1, "refund", Decimal("5.00"), T0 + timedelta(seconds=30)), (4, 99, None, Decimal("2.00"), T0)],
+        [(5, 1, "refund", Decimal("-3.00"), T0 - timedelta(hours=2, minutes=59))],
+    ]
+    out, chk = os.path.join(scratch_dir, "adj"), os.path.join(scratch_dir, "adj-c")
+    _drain_twice(spark, os.path.join(scratch_dir, "in3"), ADJUSTMENTS, "adjustments",
+                 lambda src: jobs.stream_adjustment_rollup(src, merchants, out, chk), adj[:2], adj[2:])
+    got = {(str(r.minute), r.merchant_id, r.description): (r.merchant, r.entries, r.total)
+           for r in jobs.read_adjustment_rollup(spark, out).collect()}
+    assert got == {
+        ("2024-02-14 09:00:00", 1, "refund"): ("Alpha", 2, Decimal("15.00")),
+        ("2024-02-14 09:00:00", None, "fix"): (None, 1, Decimal("1.00")),
+        ("2024-02-14 09:00:00", 99, None): (None, 1, Decimal("2.00")),
+        ("2024-02-14 06:01:00", 1, "refund"): ("Alpha", 1, Decimal("-3.00")),
+    }
