@@ -122,20 +122,41 @@ def indicator_board_refresh(spark: SparkSession, root: str, out: str, as_of=DEFA
 def refresh_all_reports(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """One refresh cycle of every published report at a single as_of.
 
-    The three jobs run in order; an exception in any of them stops the cycle.
+    Two phases: every report is computed and written first (versioned tables
+    unpublished, then the day partitions), and only then are the versioned
+    tables published together. A failure anywhere raises before any
+    versioned table changes; a rerun rewrites the same results.
     Returns (table_name, rows) for the five published tables.
     """
+    t = Tables(spark, root)
     pub = Published(spark, out)
-    ledger_refresh(spark, root, out, as_of, tz)
-    bank_snapshot_refresh(spark, root, out, as_of, tz)
-    indicator_board_refresh(spark, root, out, as_of, tz)
+    board_table, bank_table, balances_table = pub.merchant_indicators(), pub.latest_bank_balances(), pub.merchant_balances()
+    board = indicators.stamp_indicator_board(t.payments, t.merchants, as_of, tz)
+    board_version = board_table.replace(board, skip_empty=False, publish=False)
+    latest = banking.latest_bank_observations(t.bank_balances, as_of, tz, banking.MAIN_ACCOUNTS)
+    bank_version = bank_table.upsert_latest(latest, ["account"], ["observed_at", "observation_id"], publish=False)
+    balances_version = balances_table.replace(ledger.merchant_balances(t.merchants), skip_empty=True, publish=False)
+    rollup = ledger.daily_payment_rollup(t.payments, t.merchants, as_of, tz)
+    adjustments = ledger.backoffice_adjustments(t.adjustments, t.merchants, as_of, tz)
+    adjustments = adjustments.select(F.to_date(F.substring("minute", 1, 10)).alias("day"), *adjustments.columns)
+    write_day_partitions(rollup.select(*PAYMENT_ROLLUP.fieldNames()), pub.path("payment_rollup"))
+    write_day_partitions(adjustments.select(*ADJUSTMENT_ROLLUP.fieldNames()), pub.path("adjustment_rollup"))
+    if balances_version is not None:
+        balances_table.publish(balances_version)
+    bank_table.publish(bank_version)
+    board_table.publish(board_version)
+    log = board_table.read().agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("merchant_indicators").alias("table_name"), F.lit(format_local(as_of, tz)).alias("refreshed_at"), "rows"
+    )
+    pub.refresh_log().replace(log, skip_empty=False)
     day = local_datetime(as_of, tz).date()
     counts = _ledger_counts(pub, day) + [
-        _count(pub.latest_bank_balances().read(), "latest_bank_balances"),
-        _count(pub.merchant_indicators().read(), "merchant_indicators"),
+        _count(bank_table.read(), "latest_bank_balances"),
+        _count(board_table.read(), "merchant_indicators"),
     ]
     return reduce(DataFrame.unionByName, counts)
 
+
 def _ledger_counts_sql() -> str:
     return f"""
 SELECT 'payment_rollup' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({ledger.DAILY_PAYMENT_ROLLUP_SQL}) a

@@ -76,6 +76,10 @@ class VersionedTable:
         finally:
             stream.close()
 
+    def publish(self, version: int) -> None:
+        """Make ``version`` the published table."""
+        self._publish(version)
+
     def _publish(self, version: int) -> None:
         fs, p = _hadoop_fs(self.spark, os.path.join(self.root, POINTER))
         out = fs.create(p, True)
@@ -92,11 +96,15 @@ class VersionedTable:
         df = self.spark.read.schema(self.schema).parquet(self._version_path(version))
         return df.select([f.name for f in self.schema.fields])
 
-    def replace(self, df: DataFrame, skip_empty: bool = True, version: int | None = None) -> bool:
-        """Publish ``df`` as the whole table. Returns False when skipped as empty.
+    def replace(
+        self, df: DataFrame, skip_empty: bool = True, version: int | None = None, publish: bool = True
+    ) -> int | None:
+        """Write ``df`` as a new version of the whole table and publish it.
 
-        The new version is written and read back for the emptiness check
-        (from Parquet metadata), so the result is computed once.
+        Returns the version written, or None when skipped as empty. The new
+        version is read back for the emptiness check (from Parquet metadata),
+        so the result is computed once. With ``publish=False`` the caller
+        publishes later, for example after other tables have been written.
         """
         current = self.current_version()
         if version is None:
@@ -104,11 +112,14 @@ class VersionedTable:
         path = self._version_path(version)
         df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
         if skip_empty and self.spark.read.schema(self.schema).parquet(path).isEmpty():
-            return False
-        self._publish(version)
-        return True
+            return None
+        if publish:
+            self._publish(version)
+        return version
 
-    def upsert_latest(self, new: DataFrame, keys: list[str], order: list[str], version: int | None = None) -> None:
+    def upsert_latest(
+        self, new: DataFrame, keys: list[str], order: list[str], version: int | None = None, publish: bool = True
+    ) -> int:
         """Merge ``new`` into the table, keeping per key the row greatest by ``order``.
 
         Keys without new rows keep their row; an older row never replaces a
@@ -133,4 +144,6 @@ class VersionedTable:
         else:
             winners = merged.dropDuplicates(keys)
         winners.write.mode("overwrite").parquet(self._version_path(version))
-        self._publish(version)
+        if publish:
+            self._publish(version)
+        return version
