@@ -68,3 +68,18 @@ def test_maintenance_jobs_are_idempotent(spark, scratch_dir):
     assert maintenance.raw_amount_quarantine_job(spark, root, scratch_dir).count() == rejects
     state = maintenance.payment_state_job(spark, root, scratch_dir)
     assert state.count() == state.select("payment_id").distinct().count()
+
+
+def test_failed_refresh_cycle_publishes_nothing(spark, scratch_dir):
+    import pytest
+
+    from paysight.plans import refresh
+
+    root = data_dir("sf0.001")
+    refresh.refresh_all_reports(spark, root, scratch_dir).collect()
+    pub = refresh.Published(spark, scratch_dir)
+    before = [t.current_version() for t in (pub.merchant_indicators(), pub.latest_bank_balances(), pub.merchant_balances())]
+    with pytest.raises(Exception):
+        refresh.refresh_all_reports(spark, root, scratch_dir, as_of="2024-02-13 20:30:00", tz="Not/A_Zone")
+    after = [t.current_version() for t in (pub.merchant_indicators(), pub.latest_bank_balances(), pub.merchant_balances())]
+    assert before == after
