@@ -101,3 +101,14 @@ def assert_same_rows(left, right, context: str = ""):
     for a, b in zip(ls, rs):
         ok = len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
         assert ok, f"{context}: first differing row\n  {a}\n  {b}"
+
+
+def physical_plan(df) -> str:
+    """The executed plan as text, with scan metadata (pushed filters, schema) untruncated."""
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)

@@ -4,17 +4,11 @@ and only name folding runs Python."""
 import re
 
 from paysight.plans import reports
-from tests.compare import data_dir
+from tests.compare import data_dir, physical_plan
 
 
 def _plan(df) -> str:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
-    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    try:
-        return df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    return physical_plan(df)
 
 
 def test_period_filters_and_pruning_reach_the_scan(spark):
