@@ -59,11 +59,16 @@ def paid(methods=None) -> Column:
     return cond
 
 
-def withdrawals(payments: DataFrame, start, end, distinct: bool = True) -> DataFrame:
-    """PAID PIXOUT payments finalized in [start, end], one row per payment."""
-    rows = payments.where(paid(PIXOUT) & between("finalized_at", start, end)).select(
-        "payment_id", "merchant_id", "method", "amount", "created_at", "finalized_at"
-    )
+WITHDRAWAL_COLUMNS = ("payment_id", "merchant_id", "method", "amount", "created_at", "finalized_at")
+
+
+def withdrawals(payments: DataFrame, start, end, distinct: bool = True, columns=WITHDRAWAL_COLUMNS) -> DataFrame:
+    """PAID PIXOUT payments finalized in [start, end], one row per payment.
+
+    ``columns`` (always including payment_id) narrows the projection that is
+    de-duplicated, so the shuffle carries only what the caller reads.
+    """
+    rows = payments.where(paid(PIXOUT) & between("finalized_at", start, end)).select(*columns)
     return unique_payments(rows) if distinct else rows
 
 

@@ -10,10 +10,10 @@ table, instead of one query per indicator:
 * the withdrawal buckets of the 30-day baseline, which also carry the
   trailing 1/12/24 h sums (withdrawals finalized in the last 30 days).
 
-Repeated payment rows are removed by grouping on every projected column, so
-Catalyst pushes each branch's own period filter below the de-duplication and
-into its Parquet scan: each branch reads and shuffles only its period's rows.
-The three per-merchant results are joined on ``merchant_id`` and named last.
+Each branch removes repeated payment rows over its own minimal projection,
+after its own period filter, which Catalyst pushes into the Parquet scan:
+each branch reads and shuffles only its period's rows and columns. The three
+per-merchant results are joined on ``merchant_id`` and named last.
 """
 
 from __future__ import annotations
@@ -182,18 +182,20 @@ def merchant_indicators(
     today = day_start(end, tz)
     month = month_start(end, tz)
     pix_from = end - pix_lookback
-    relevant = board_rows(end, tz, pix_lookback)
-    p = unique_payments(
-        payments.where(relevant).select(
-            "payment_id", "merchant_id", "status", "method", "amount", "created_at", "finalized_at"
-        )
-    )
+    # Each branch removes repeated payment rows over its own, minimal
+    # projection (copies agree in every column), so every de-duplication
+    # shuffle carries only the columns its branch reads.
+    rows = payments.where(board_rows(end, tz, pix_lookback))
 
     is_today = F.col("created_at") >= ts(today)
     fee = (F.col("status") == PAID) & (F.col("method") == FEE)
     pix = (F.col("status") == PAID) & F.col("method").isin(*PIX_METHODS)
     activity = (
-        p.where(between("created_at", month, end))
+        unique_payments(
+            rows.where(between("created_at", month, end)).select(
+                "payment_id", "merchant_id", "status", "method", "amount", "created_at"
+            )
+        )
         .groupBy("merchant_id")
         .agg(
             F.count_if(fee & is_today).alias("fee_rows_today"),
@@ -208,11 +210,13 @@ def merchant_indicators(
         .where((F.col("fee_rows_month") > 0) | (F.col("rows_today") > 0))
     )
     throughput = _pix_bucket_rate(
-        p.where(pix & between("created_at", pix_from, end)),
+        unique_payments(
+            rows.where(pix & between("created_at", pix_from, end)).select("payment_id", "merchant_id", "created_at")
+        ),
         local_trunc("minute", "created_at", tz),
         "pix_rate",
     )
-    stats = withdrawal_stats(p, end, tz, distinct=False)
+    stats = withdrawal_stats(rows, end, tz)
 
     has_fee = F.col("fee_rows_today") > 0
     board = (

@@ -112,16 +112,33 @@ def indicator_board_daily_snapshots(
         & (F.col("finalized_at") >= ts(lo_final))
         & (F.col("finalized_at") <= ts(hi))
     )
-    p = unique_payments(
-        payments.where(relevant).select(
-            "payment_id", "merchant_id", "status", "method", "amount", "created_at", "finalized_at"
-        )
+    # Each branch de-duplicates its own minimal projection (copies agree in every column).
+    rows = payments.where(relevant)
+    created = rows.where((F.col("created_at") >= ts(lo_created)) & (F.col("created_at") <= ts(hi)))
+    activity = _activity(
+        unique_payments(created.select("payment_id", "merchant_id", "status", "method", "amount", "created_at")),
+        g,
+        lo_created,
+        hi,
+        tz,
+    )
+    throughput = _throughput(
+        unique_payments(
+            created.where((F.col("status") == PAID) & F.col("method").isin(*PIX_METHODS)).select(
+                "payment_id", "merchant_id", "status", "method", "created_at"
+            )
+        ),
+        g,
+        tz,
+    )
+    w = unique_payments(
+        rows.where(
+            (F.col("status") == PAID)
+            & (F.col("method") == PIXOUT)
+            & (F.col("finalized_at") >= ts(lo_final))
+            & (F.col("finalized_at") <= ts(hi))
+        ).select("payment_id", "merchant_id", "amount", "finalized_at")
     )
-
-    activity = _activity(p, g, lo_created, hi, tz)
-    throughput = _throughput(p, g, tz)
-    w = p.where((F.col("status") == PAID) & (F.col("method") == PIXOUT) & F.col("finalized_at").isNotNull())
-    w = w.where((F.col("finalized_at") >= ts(lo_final)) & (F.col("finalized_at") <= ts(hi)))
     baseline = _baseline(w, g, F.broadcast(edges), tz)
     recent = _recent(w, g, tz)
 

@@ -56,7 +56,7 @@ def hourly_withdrawals(
     """
     start = instant(end) - THIRTY_DAYS if start is None else start
     per_hour = (
-        withdrawals(payments, start, end)
+        withdrawals(payments, start, end, columns=("payment_id", "merchant_id", "method", "amount", "finalized_at"))
         .groupBy("merchant_id", local_trunc("hour", "finalized_at", tz).alias("hour"), "method")
         .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").alias("volume"))
     )
@@ -80,7 +80,9 @@ def withdrawal_stats(
     ``distinct=False`` accepts payments that are already one row per payment.
     """
     end = instant(as_of)
-    w = withdrawals(payments, end - lookback, end, distinct=distinct)
+    w = withdrawals(
+        payments, end - lookback, end, distinct=distinct, columns=("payment_id", "merchant_id", "amount", "finalized_at")
+    )
     # The zone conversion runs once per row; the three bucket keys derive from it.
     keys = F.array(
         F.struct(F.lit("1h").alias("grain"), trunc_wall("hour", "wall").alias("bucket")),
@@ -136,7 +138,7 @@ def recent_withdrawals(payments: DataFrame, merchants: DataFrame, as_of=DEFAULT_
     """Withdrawn volume per merchant over the last 1, 12 and 24 hours; an empty window is null."""
     end = instant(as_of)
     sums = (
-        withdrawals(payments, end - timedelta(hours=24), end)
+        withdrawals(payments, end - timedelta(hours=24), end, columns=("payment_id", "merchant_id", "amount", "finalized_at"))
         .groupBy("merchant_id")
         .agg(
             *[
@@ -186,7 +188,7 @@ def withdrawal_settlement_latency(
         (F.unix_micros("finalized_at") - F.unix_micros("created_at")).cast("double") / F.lit(1e6)
     )
     per = (
-        withdrawals(payments, end - THIRTY_DAYS, end)
+        withdrawals(payments, end - THIRTY_DAYS, end, columns=("payment_id", "merchant_id", "created_at", "finalized_at"))
         .where(F.col("finalized_at") >= F.col("created_at"))
         .select("merchant_id", latency.alias("s"))
         .groupBy("merchant_id")
@@ -208,7 +210,7 @@ def approx_withdrawal_quantiles(
     """Approximate median, 90th and 99th percentile of the last 30 days' withdrawal amounts."""
     end = instant(as_of)
     per = (
-        withdrawals(payments, end - THIRTY_DAYS, end)
+        withdrawals(payments, end - THIRTY_DAYS, end, columns=("payment_id", "merchant_id", "amount"))
         .where(F.col("amount").isNotNull())
         .groupBy("merchant_id")
         .agg(
@@ -249,7 +251,7 @@ def withdrawal_baseline_daily(
     grid = spark.createDataFrame(grid_rows, "snap_day date, snap_start timestamp, snap_end timestamp")
     lo = min(r[1] for r in grid_rows)
     hi = max(r[2] for r in grid_rows)
-    w = withdrawals(payments, lo, hi).select(
+    w = withdrawals(payments, lo, hi, columns=("payment_id", "merchant_id", "amount", "finalized_at")).select(
         "merchant_id", "amount", "finalized_at", local_date("finalized_at", tz).alias("day")
     )
     grid_b = F.broadcast(
