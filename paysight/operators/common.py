@@ -36,6 +36,12 @@ def between(col: str, start, end) -> Column:
     return (F.col(col) >= ts(start)) & (F.col(col) <= ts(end))
 
 
+# Session setting declaring that payment inputs hold one row per payment (for
+# example the table written by the conformed-payments job), so reports skip
+# their de-duplication shuffle. Off by default; never set it for raw extracts.
+DEDUPLICATED_SETTING = "paysight.payments.deduplicated"
+
+
 def unique_payments(payments: DataFrame) -> DataFrame:
     """One row per payment_id of an already projected payment frame.
 
@@ -47,6 +53,8 @@ def unique_payments(payments: DataFrame) -> DataFrame:
     """
     if "payment_id" not in payments.columns:
         raise ValueError("unique_payments needs the payment_id column")
+    if payments.sparkSession.conf.get(DEDUPLICATED_SETTING, "false").lower() == "true":
+        return payments
     return payments.distinct()
 
 

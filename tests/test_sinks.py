@@ -83,3 +83,25 @@ def test_failed_refresh_cycle_publishes_nothing(spark, scratch_dir):
         refresh.refresh_all_reports(spark, root, scratch_dir, as_of="2024-02-13 20:30:00", tz="Not/A_Zone")
     after = [t.current_version() for t in (pub.merchant_indicators(), pub.latest_bank_balances(), pub.merchant_balances())]
     assert before == after
+
+
+def test_reports_over_conformed_payments_can_skip_deduplication(spark, scratch_dir):
+    from paysight.operators import indicators
+    from paysight.operators.common import DEDUPLICATED_SETTING
+    from paysight.sources.tables import Tables
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    root = data_dir("sf0.001")
+    t = Tables(spark, root)
+    want = rows_of_spark(indicators.merchant_indicators(t.payments, t.merchants))
+    conformed = maintenance.conformed_payments_job(spark, root, scratch_dir)
+    spark.conf.set(DEDUPLICATED_SETTING, "true")
+    try:
+        board = indicators.merchant_indicators(conformed, t.merchants)
+        plan = board._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(rows_of_spark(board), want, "conformed board")
+    finally:
+        spark.conf.set(DEDUPLICATED_SETTING, "false")
+    import re
+
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*payment_id", plan)
