@@ -28,9 +28,6 @@ from paysight.operators.common import (
     unique_payments,
 )
 
-_COLS = ["payment_id", "merchant_id", "status", "method", "provider", "amount", "created_at", "finalized_at"]
-
-
 def _paid_sum(method: str | None = None):
     cond = F.col("status") == PAID
     if method is not None:
@@ -371,3 +368,26 @@ SELECT CASE WHEN age < 3600000000 THEN '<1h' WHEN age < 86400000000 THEN '1h-24h
        method, CAST(count(*) AS BIGINT) AS payment_count, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
 FROM a GROUP BY 1, 2
 """
+
+
+def provider_settlement_latency(payments: DataFrame, tz: str = DEFAULT_TZ, accuracy: int = 10000) -> DataFrame:
+    """Per local day (of creation), provider and method: how long paid payments took to settle.
+
+    Counts PAID payments with a settlement time at or after creation; the
+    mean is exact, the median and 95th percentile come from mergeable
+    quantile sketches, so a busy provider is summarised map-side.
+    """
+    p = unique_payments(
+        payments.where(paid() & F.col("finalized_at").isNotNull() & (F.col("finalized_at") >= F.col("created_at")))
+        .select("payment_id", "provider", "method", "created_at", "finalized_at")
+    )
+    latency = (F.unix_micros("finalized_at") - F.unix_micros("created_at")).cast("double") / F.lit(1e6)
+    per = p.groupBy(local_date("created_at", tz).alias("day"), "provider", "method").agg(
+        F.count(F.lit(1)).alias("settled"),
+        F.avg(latency).alias("mean_latency_s"),
+        F.percentile_approx(latency, [0.5, 0.95], accuracy).alias("q"),
+    )
+    return per.select(
+        "day", "provider", "method", "settled", "mean_latency_s",
+        F.col("q")[0].alias("p50_latency_s"), F.col("q")[1].alias("p95_latency_s"),
+    )

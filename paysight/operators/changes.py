@@ -111,3 +111,64 @@ SELECT payment_id, merchant_id, status, method, provider, amount, created_at, fi
 
 
 BOARD_POINT_IN_TIME_SQL = board_sql(POINT_IN_TIME, _state_sql(POINT_IN_TIME))
+
+
+def refund_rate_daily(
+    payments: DataFrame, payment_changes: DataFrame, merchants: DataFrame, tz: str = DEFAULT_TZ, as_of=None
+) -> DataFrame:
+    """Per merchant and local day of creation: payments ever paid, how many are now refunded, and the share.
+
+    Every version of a payment (extract row and changes up to as_of) is read
+    once: one aggregate per payment_id finds whether any version was PAID and
+    which version is current, then a second aggregate counts per merchant and
+    day. Unknown merchants are left out.
+    """
+    from paysight.functions.time import local_date
+
+    candidates = change_candidates(payments, payment_changes, as_of)
+    per_payment = candidates.groupBy("payment_id").agg(
+        F.max((F.col("status") == "PAID").cast("int")).alias("ever_paid"),
+        F.max_by(
+            F.struct("merchant_id", "status", "created_at"),
+            F.struct("version", "source_rank", F.coalesce(F.unix_micros("changed_at"), F.lit(-1)).alias("t")),
+        ).alias("now"),
+    )
+    per_day = (
+        per_payment.where(F.col("ever_paid") == 1)
+        .groupBy(F.col("now.merchant_id").alias("merchant_id"), local_date(F.col("now.created_at"), tz).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("paid_payments"),
+            F.count_if(F.col("now.status") == "REFUNDED").alias("refunded"),
+        )
+    )
+    return per_day.join(merchants.select("merchant_id", "merchant"), "merchant_id").select(
+        "merchant_id",
+        "day",
+        "merchant",
+        "paid_payments",
+        "refunded",
+        (F.col("refunded").cast("double") / F.col("paid_payments").cast("double")).alias("refund_rate"),
+    )
+
+
+REFUND_RATE_DAILY_SQL = """
+WITH c AS (
+  SELECT payment_id, merchant_id, status, created_at, 1 AS version, 0 AS source_rank, NULL::TIMESTAMPTZ AS changed_at
+  FROM payments
+  UNION ALL
+  SELECT payment_id, merchant_id, status, created_at, version, 1, changed_at FROM payment_changes
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY payment_id
+                               ORDER BY version DESC, source_rank DESC, changed_at DESC NULLS LAST) AS rn,
+         max(CASE WHEN status = 'PAID' THEN 1 ELSE 0 END) OVER (PARTITION BY payment_id) AS ever_paid
+  FROM c
+), d AS (
+  SELECT merchant_id, CAST(timezone('America/Sao_Paulo', created_at) AS DATE) AS day,
+         CAST(count(*) AS BIGINT) AS paid_payments,
+         CAST(count(*) FILTER (WHERE status = 'REFUNDED') AS BIGINT) AS refunded
+  FROM r WHERE rn = 1 AND ever_paid = 1 GROUP BY 1, 2
+)
+SELECT d.merchant_id, d.day, m.merchant, d.paid_payments, d.refunded,
+       CAST(d.refunded AS DOUBLE) / d.paid_payments AS refund_rate
+FROM d JOIN merchants m ON m.merchant_id = d.merchant_id
+"""

@@ -325,3 +325,14 @@ def indicator_board_daily_snapshots(spark: SparkSession, root: str) -> DataFrame
     """The indicator board at ``wall_time`` local on every requested day, with a leading day column."""
     t = Tables(spark, root)
     return snapshots.indicator_board_daily_snapshots(t.payments, t.merchants)
+
+
+def provider_settlement_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per local day (of creation), provider and method: how long paid payments took to settle."""
+    return activity.provider_settlement_latency(Tables(spark, root).payments)
+
+
+def refund_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant and local day of creation: payments ever paid, how many are now refunded, and the share."""
+    t = Tables(spark, root)
+    return changes.refund_rate_daily(t.payments, t.payment_changes, t.merchants)

@@ -85,3 +85,27 @@ def test_active_merchants_within_five_percent(spark):
         n, est = got[hour]
         assert n == payments
         assert est >= 1 and abs(est - merchants) <= 0.05 * merchants
+
+
+def test_provider_settlement_latency(spark):
+    root = data_dir(ROOT)
+    got = {(r.day, r.provider, r.method): r for r in reports.provider_settlement_latency(spark, root).collect()}
+    rows = duck(root).sql(
+        """
+        SELECT CAST(timezone('America/Sao_Paulo', created_at) AS DATE), provider, method,
+               (epoch_us(finalized_at) - epoch_us(created_at)) / 1e6
+        FROM (SELECT DISTINCT payment_id, provider, method, created_at, finalized_at FROM payments
+              WHERE status = 'PAID' AND finalized_at IS NOT NULL AND finalized_at >= created_at) p
+        """
+    ).fetchall()
+    per = {}
+    for day, provider, method, s in rows:
+        per.setdefault((day, provider, method), []).append(float(s))
+    assert set(got) == set(per)
+    for key, values in per.items():
+        r = got[key]
+        assert r.settled == len(values)
+        assert math.isclose(r.mean_latency_s, sum(values) / len(values), rel_tol=1e-9, abs_tol=1e-9)
+        for q, v in ((0.5, r.p50_latency_s), (0.95, r.p95_latency_s)):
+            lo, hi = _exact_band(values, q)
+            assert lo <= v <= hi, (key, q, lo, v, hi)
