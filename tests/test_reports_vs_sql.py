@@ -1,4 +1,4 @@
-"""Every report with a reference SQL must equal DuckDB's answer over the same tables."""
+"""Every report that has an equivalent SQL statement must equal DuckDB's answer over the same tables."""
 
 import os
 
