@@ -147,3 +147,46 @@ class VersionedTable:
         if publish:
             self._publish(version)
         return version
+
+
+class KeyedLog:
+    """A keyed table kept as an append-only log of row versions, resolved on read.
+
+    Each write appends only the changed rows of one batch to that batch's
+    partition (a replayed batch overwrites just its own partition), so a
+    micro-batch costs its own size, never the table's. Reading keeps, per
+    key, the row of the latest batch; ``compact`` folds the log into a new
+    base version so later reads skip the folded partitions. A key has at
+    most one row per batch, so the read's window per key stays small.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: list[str]):
+        from pyspark.sql.types import LongType, StructField
+
+        self.spark = spark
+        self.schema = schema
+        self.keys = keys
+        self.stored = StructType([*schema.fields, StructField("batch_id", LongType())])
+        self.base = VersionedTable(spark, os.path.join(root, "base"), self.stored)
+        self.log_path = os.path.join(root, "log")
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        rows = df.select([f.name for f in self.schema.fields]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        write_day_partitions(rows, self.log_path, "batch_id")
+
+    def _rows(self) -> DataFrame:
+        covered = (self.base.current_version() or 1) - 2
+        log = read_day_partitions(self.spark, self.log_path, self.stored).where(F.col("batch_id") > covered)
+        return self.base.read().unionByName(log)
+
+    def _latest(self) -> DataFrame:
+        rank = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
+        return self._rows().withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == 1).drop("_rank")
+
+    def read(self) -> DataFrame:
+        return self._latest().select([f.name for f in self.schema.fields])
+
+    def compact(self) -> None:
+        last = read_day_partitions(self.spark, self.log_path, self.stored).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self.base.replace(self._latest(), skip_empty=False, version=int(last) + 2)

@@ -47,8 +47,9 @@ from paysight.operators.common import PIX_METHODS, PIXOUT, lookup_join, merchant
 from paysight.operators.indicators import board_rows, stamp_indicator_board
 from paysight.operators.quality import payment_rule_breaks
 from paysight.operators.withdrawals import withdrawal_anomaly_alerts
+from paysight.operators.ledger import ROLLUP_KEYS
 from paysight.schemas import PAYMENT_COLUMNS, PAYMENT_ROLLUP, PAYMENTS, STAMPED_BOARD
-from paysight.sinks.tables import VersionedTable, read_day_partitions, write_day_partitions
+from paysight.sinks.tables import KeyedLog, VersionedTable, read_day_partitions, write_day_partitions
 
 TOTAL = DecimalType(28, 2)
 
@@ -92,18 +93,13 @@ def _start(df: DataFrame, checkpoint: str, handler, mode: str = "update", trigge
     return writer.start()
 
 
-def _upsert_handler(table: VersionedTable, keys, order, prepare=None):
+def _append_handler(table: KeyedLog, prepare=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare is not None else batch
-        table.upsert_latest(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), keys, order, version=batch_id + 1)
+        table.append(prepare(batch) if prepare is not None else batch, batch_id)
 
     return handle
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField("batch_id", LongType())])
-
-
 # --- daily paid-payment rollup -------------------------------------------------
 
 
@@ -118,7 +114,7 @@ def stream_daily_payment_rollup(
 ) -> StreamingQuery:
     """Keep the daily paid-payment rollup per (day, merchant name, provider, method) current."""
     spark = payments.sparkSession
-    table = VersionedTable(spark, out, _with_batch(PAYMENT_ROLLUP))
+    table = KeyedLog(spark, out, PAYMENT_ROLLUP, ROLLUP_KEYS)
     t = _local_event("created_at", tz)
     groups = (
         payments.where(paid())
@@ -132,11 +128,11 @@ def stream_daily_payment_rollup(
         .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(TOTAL).alias("volume"))
         .select(_day_of(F.col("w.start")).alias("day"), "merchant", "provider", "method", "payment_count", "volume")
     )
-    return _start(groups, checkpoint, _upsert_handler(table, ["day", "merchant", "provider", "method"], ["batch_id"]), trigger_now=trigger_now)
+    return _start(groups, checkpoint, _append_handler(table), trigger_now=trigger_now)
 
 
 def read_daily_payment_rollup(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, out, _with_batch(PAYMENT_ROLLUP)).read().drop("batch_id")
+    return KeyedLog(spark, out, PAYMENT_ROLLUP, ROLLUP_KEYS).read()
 
 
 # --- latest bank balance --------------------------------------------------------
@@ -157,7 +153,7 @@ def stream_latest_bank_balance(
 ) -> StreamingQuery:
     """Keep the newest observation of every account; one state row per account."""
     spark = bank_balances.sparkSession
-    table = VersionedTable(spark, out, LATEST_BANK)
+    table = KeyedLog(spark, out, LATEST_BANK, ["account"])
     latest = (
         bank_balances.where(F.col("observed_at").isNotNull())
         .groupBy("account")
@@ -171,14 +167,13 @@ def stream_latest_bank_balance(
         )
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_latest(batch, ["account"], ["observed_at", "observation_id"], version=batch_id + 1)
-
-    return _start(latest, checkpoint, handle, trigger_now=trigger_now)
+    # The state keeps each account's newest observation, so a later batch's row
+    # for an account is never older than an earlier one.
+    return _start(latest, checkpoint, _append_handler(table), trigger_now=trigger_now)
 
 
 def read_latest_bank_balance(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, out, LATEST_BANK).read().drop("observed_at")
+    return KeyedLog(spark, out, LATEST_BANK, ["account"]).read().drop("observed_at")
 
 
 # --- adjustment minute rollup ---------------------------------------------------
@@ -191,9 +186,9 @@ ADJUSTMENT_MINUTES = StructType(
         StructField("merchant", StringType()),
         StructField("entries", LongType()),
         StructField("total", TOTAL),
-        StructField("batch_id", LongType()),
     ]
 )
+ADJUSTMENT_KEYS = ["minute", "merchant_id", "description"]
 
 
 def stream_adjustment_rollup(
@@ -207,7 +202,7 @@ def stream_adjustment_rollup(
 ) -> StreamingQuery:
     """Keep per-minute adjustment sums per merchant and description current."""
     spark = adjustments.sparkSession
-    table = VersionedTable(spark, out, ADJUSTMENT_MINUTES)
+    table = KeyedLog(spark, out, ADJUSTMENT_MINUTES, ADJUSTMENT_KEYS)
     t = _local_event("created_at", tz)
     groups = (
         adjustments.select("merchant_id", "description", "amount", t.alias("t"))
@@ -220,12 +215,11 @@ def stream_adjustment_rollup(
     def named(batch: DataFrame) -> DataFrame:
         return batch.join(merchant_names(merchants), "merchant_id", "left")
 
-    handler = _upsert_handler(table, ["minute", "merchant_id", "description"], ["batch_id"], named)
-    return _start(groups, checkpoint, handler, trigger_now=trigger_now)
+    return _start(groups, checkpoint, _append_handler(table, named), trigger_now=trigger_now)
 
 
 def read_adjustment_rollup(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, out, ADJUSTMENT_MINUTES).read().drop("batch_id")
+    return KeyedLog(spark, out, ADJUSTMENT_MINUTES, ADJUSTMENT_KEYS).read()
 
 
 # --- PIX minute counts ----------------------------------------------------------
@@ -235,7 +229,6 @@ PIX_MINUTES = StructType(
         StructField("merchant_id", LongType()),
         StructField("minute", TimestampType()),
         StructField("pix_count", LongType()),
-        StructField("batch_id", LongType()),
     ]
 )
 
@@ -249,7 +242,7 @@ def stream_pix_minute_counts(
 ) -> StreamingQuery:
     """Keep per-merchant counts of paid PIX/PIXOUT payments per minute (UTC minute) current."""
     spark = payments.sparkSession
-    table = VersionedTable(spark, out, PIX_MINUTES)
+    table = KeyedLog(spark, out, PIX_MINUTES, ["merchant_id", "minute"])
     counts = (
         payments.where(paid(PIX_METHODS))
         .select("payment_id", "merchant_id", "created_at")
@@ -259,11 +252,11 @@ def stream_pix_minute_counts(
         .agg(F.count(F.lit(1)).alias("pix_count"))
         .select("merchant_id", F.col("w.start").alias("minute"), "pix_count")
     )
-    return _start(counts, checkpoint, _upsert_handler(table, ["merchant_id", "minute"], ["batch_id"]), trigger_now=trigger_now)
+    return _start(counts, checkpoint, _append_handler(table), trigger_now=trigger_now)
 
 
 def read_pix_minute_counts(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, out, PIX_MINUTES).read().drop("batch_id")
+    return KeyedLog(spark, out, PIX_MINUTES, ["merchant_id", "minute"]).read()
 
 
 # --- hourly withdrawals ---------------------------------------------------------
@@ -276,7 +269,6 @@ HOURLY_WITHDRAWALS = StructType(
         StructField("method", StringType()),
         StructField("payment_count", LongType()),
         StructField("volume", TOTAL),
-        StructField("batch_id", LongType()),
     ]
 )
 
@@ -292,7 +284,7 @@ def stream_hourly_withdrawals(
 ) -> StreamingQuery:
     """Keep hourly withdrawal counts and volumes per merchant (by local settlement hour) current."""
     spark = payments.sparkSession
-    table = VersionedTable(spark, out, HOURLY_WITHDRAWALS)
+    table = KeyedLog(spark, out, HOURLY_WITHDRAWALS, ["merchant_id", "hour"])
     t = _local_event("finalized_at", tz)
     groups = (
         payments.where(paid(PIXOUT) & F.col("finalized_at").isNotNull())
@@ -307,11 +299,11 @@ def stream_hourly_withdrawals(
     def named(batch: DataFrame) -> DataFrame:
         return batch.join(merchant_names(merchants), "merchant_id")
 
-    return _start(groups, checkpoint, _upsert_handler(table, ["merchant_id", "hour"], ["batch_id"], named), trigger_now=trigger_now)
+    return _start(groups, checkpoint, _append_handler(table, named), trigger_now=trigger_now)
 
 
 def read_hourly_withdrawals(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, out, HOURLY_WITHDRAWALS).read().drop("batch_id")
+    return KeyedLog(spark, out, HOURLY_WITHDRAWALS, ["merchant_id", "hour"]).read()
 
 
 # --- bank balance daily range ---------------------------------------------------
@@ -325,7 +317,6 @@ BANK_DAYS = StructType(
         StructField("max_balance", DecimalType(18, 2)),
         StructField("open_balance", DecimalType(18, 2)),
         StructField("close_balance", DecimalType(18, 2)),
-        StructField("batch_id", LongType()),
     ]
 )
 
@@ -340,7 +331,7 @@ def stream_bank_balance_daily_range(
 ) -> StreamingQuery:
     """Keep daily low, high, opening and closing balance per account current."""
     spark = bank_balances.sparkSession
-    table = VersionedTable(spark, out, BANK_DAYS)
+    table = KeyedLog(spark, out, BANK_DAYS, ["account", "day"])
     t = _local_event("observed_at", tz)
     order = F.struct("observed_at", "observation_id")
     days = (
@@ -357,11 +348,11 @@ def stream_bank_balance_daily_range(
         )
         .select("account", _day_of(F.col("w.start")).alias("day"), "observations", "min_balance", "max_balance", "open_balance", "close_balance")
     )
-    return _start(days, checkpoint, _upsert_handler(table, ["account", "day"], ["batch_id"]), trigger_now=trigger_now)
+    return _start(days, checkpoint, _append_handler(table), trigger_now=trigger_now)
 
 
 def read_bank_balance_daily_range(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, out, BANK_DAYS).read().drop("batch_id")
+    return KeyedLog(spark, out, BANK_DAYS, ["account", "day"]).read()
 
 
 # --- payment validation -----------------------------------------------------------
@@ -380,21 +371,21 @@ def stream_payment_validation(
     de-duplication state.
     """
     spark = payments.sparkSession
-    quarantine = VersionedTable(spark, os.path.join(out, "quarantine"), QUARANTINE)
-    clean = VersionedTable(spark, os.path.join(out, "clean"), CLEAN)
+    quarantine = KeyedLog(spark, os.path.join(out, "quarantine"), QUARANTINE, ["payment_id", "rule"])
+    clean = KeyedLog(spark, os.path.join(out, "clean"), CLEAN, ["payment_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = payment_rule_breaks(batch, merchants)
         breaks = checked.select("payment_id", F.explode("rules").alias("rule"))
         passed = checked.where(F.size("rules") == 0).select(*PAYMENT_COLUMNS)
-        quarantine.upsert_latest(breaks, ["payment_id", "rule"], [], version=batch_id + 1)
-        clean.upsert_latest(passed, ["payment_id"], [], version=batch_id + 1)
+        quarantine.append(breaks, batch_id)
+        clean.append(passed, batch_id)
 
     return _start(payments, checkpoint, handle, mode="append", trigger_now=trigger_now)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, os.path.join(out, "quarantine"), QUARANTINE).read()
+    return KeyedLog(spark, os.path.join(out, "quarantine"), QUARANTINE, ["payment_id", "rule"]).read()
 
 
 # --- payment change log -------------------------------------------------------------

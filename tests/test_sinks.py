@@ -105,3 +105,17 @@ def test_reports_over_conformed_payments_can_skip_deduplication(spark, scratch_d
     import re
 
     assert not re.search(r"HashAggregate\(keys=\[[^\]]*payment_id", plan)
+
+
+def test_keyed_log_replay_and_compaction(spark, scratch_dir):
+    from paysight.sinks.tables import KeyedLog
+
+    schema = spark.createDataFrame([], "day string, merchant string, n bigint").schema
+    log = KeyedLog(spark, os.path.join(scratch_dir, "log"), schema, ["day", "merchant"])
+    log.append(spark.createDataFrame([("d1", "A", 1), ("d1", "B", 1)], schema), 0)
+    log.append(spark.createDataFrame([("d1", "A", 3)], schema), 1)
+    log.append(spark.createDataFrame([("d1", "A", 3)], schema), 1)
+    assert sorted(log.read().collect()) == [("d1", "A", 3), ("d1", "B", 1)]
+    log.compact()
+    log.append(spark.createDataFrame([("d1", "B", 2), ("d2", "A", 1)], schema), 2)
+    assert sorted(log.read().collect()) == [("d1", "A", 3), ("d1", "B", 2), ("d2", "A", 1)]
