@@ -11,9 +11,10 @@ Shared design:
   copies share the event time, so the de-duplication state expires with the
   watermark; a copy arriving after that is itself too late and dropped.
 * Aggregates run in update mode: each micro-batch emits the groups it
-  changed, and ``foreachBatch`` upserts them by key into a versioned table.
-  The table version is derived from the batch id, so a batch replayed after
-  a stop rewrites the same version from the same predecessor.
+  changed, and ``foreachBatch`` appends them to that batch's partition of a
+  keyed log (``KeyedLog``); reads keep the latest row per key. A batch
+  replayed after a stop overwrites only its own partition, so replays are
+  harmless and no batch rewrites the whole table.
 * Progress and state live in the checkpoint folder; restarting a query with
   the same checkpoint resumes without loss or double counting.
 
@@ -45,9 +46,9 @@ from paysight.functions.time import DEFAULT_TZ, local_trunc, max_instant, wall_o
 from paysight.operators.changes import latest_versions
 from paysight.operators.common import PIX_METHODS, PIXOUT, lookup_join, merchant_names, paid
 from paysight.operators.indicators import board_rows, stamp_indicator_board
+from paysight.operators.ledger import ROLLUP_KEYS
 from paysight.operators.quality import payment_rule_breaks
 from paysight.operators.withdrawals import withdrawal_anomaly_alerts
-from paysight.operators.ledger import ROLLUP_KEYS
 from paysight.schemas import PAYMENT_COLUMNS, PAYMENT_ROLLUP, PAYMENTS, STAMPED_BOARD
 from paysight.sinks.tables import KeyedLog, VersionedTable, read_day_partitions, write_day_partitions
 
