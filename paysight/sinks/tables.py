@@ -53,12 +53,31 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """A Parquet table published as numbered versions behind a pointer file."""
+    """A table published as numbered versions behind a pointer file.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    Versions are Parquet by default; ``fmt="csv"`` writes CSV files with a
+    header row for spreadsheet users (read back with the declared schema).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet"):
+        if fmt not in ("parquet", "csv"):
+            raise ValueError("fmt must be 'parquet' or 'csv'")
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.fmt = fmt
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        writer = df.write.mode("overwrite").format(self.fmt)
+        if self.fmt == "csv":
+            writer = writer.option("header", "true")
+        writer.save(path)
+
+    def _load(self, path: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).format(self.fmt)
+        if self.fmt == "csv":
+            reader = reader.option("header", "true")
+        return reader.load(path)
 
     def _version_path(self, version: int) -> str:
         return os.path.join(self.root, f"version={version:012d}")
@@ -93,7 +112,7 @@ class VersionedTable:
         version = self.current_version() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        df = self._load(self._version_path(version))
         return df.select([f.name for f in self.schema.fields])
 
     def replace(
@@ -110,8 +129,8 @@ class VersionedTable:
         if version is None:
             version = (current or 0) + 1
         path = self._version_path(version)
-        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
-        if skip_empty and self.spark.read.schema(self.schema).parquet(path).isEmpty():
+        self._write(df.select([f.name for f in self.schema.fields]), path)
+        if skip_empty and self._load(path).isEmpty():
             return None
         if publish:
             self._publish(version)
@@ -143,7 +162,7 @@ class VersionedTable:
             winners = merged.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == 1).drop("_rank")
         else:
             winners = merged.dropDuplicates(keys)
-        winners.write.mode("overwrite").parquet(self._version_path(version))
+        self._write(winners, self._version_path(version))
         if publish:
             self._publish(version)
         return version

@@ -119,3 +119,14 @@ def test_keyed_log_replay_and_compaction(spark, scratch_dir):
     log.compact()
     log.append(spark.createDataFrame([("d1", "B", 2), ("d2", "A", 1)], schema), 2)
     assert sorted(log.read().collect()) == [("d1", "A", 3), ("d1", "B", 2), ("d2", "A", 1)]
+
+
+def test_csv_snapshot_round_trip(spark, scratch_dir):
+    # Made-up balances for the test.
+    rows = [('Açaí, "Ltda"', Decimal("1.50"), 1), (None, Decimal("-2.00"), 2), ("B", None, 3)]
+    table = VersionedTable(spark, os.path.join(scratch_dir, "csv"), MERCHANT_BALANCES, fmt="csv")
+    table.replace(spark.createDataFrame(rows, MERCHANT_BALANCES))
+    assert sorted(table.read().collect(), key=lambda r: r.merchant_id) == [tuple(r) for r in rows]
+    first = [f for f in os.listdir(table._version_path(table.current_version())) if f.endswith(".csv")]
+    with open(os.path.join(table._version_path(table.current_version()), first[0]), encoding="utf-8") as fh:
+        assert fh.readline().strip() == "merchant,balance,merchant_id"
