@@ -6,8 +6,9 @@ trigger) runs it:
 * the daily ledger: today's payment rollup and adjustment rollup into day
   partitions, and the merchant balance snapshot replaced in full;
 * the bank snapshot: the latest balance per account upserted by account;
-* the indicator board: computed, stamped and published in full, with the
-  refresh time recorded in a refresh log even for an empty board.
+* the indicator board: computed, stamped and published in full in
+  merchant_id order, with the refresh time recorded in a refresh log even for
+  an empty board.
 
 Every job reads its inputs with declared schemas. Reruns at the same as_of
 leave identical tables; a failure raises before anything is published.
@@ -109,7 +110,7 @@ def indicator_board_refresh(spark: SparkSession, root: str, out: str, as_of=DEFA
     """Publish the stamped board in full and log the refresh; return the published board."""
     t = Tables(spark, root)
     pub = Published(spark, out)
-    board = indicators.stamp_indicator_board(t.payments, t.merchants, as_of, tz)
+    board = indicators.stamp_indicator_board(t.payments, t.merchants, as_of, tz).orderBy("merchant_id")
     table = pub.merchant_indicators()
     table.replace(board, skip_empty=False)
     published = table.read()
@@ -131,7 +132,7 @@ def refresh_all_reports(spark: SparkSession, root: str, out: str, as_of=DEFAULT_
     t = Tables(spark, root)
     pub = Published(spark, out)
     board_table, bank_table, balances_table = pub.merchant_indicators(), pub.latest_bank_balances(), pub.merchant_balances()
-    board = indicators.stamp_indicator_board(t.payments, t.merchants, as_of, tz)
+    board = indicators.stamp_indicator_board(t.payments, t.merchants, as_of, tz).orderBy("merchant_id")
     board_version = board_table.replace(board, skip_empty=False, publish=False)
     latest = banking.latest_bank_observations(t.bank_balances, as_of, tz, banking.MAIN_ACCOUNTS)
     bank_version = bank_table.upsert_latest(latest, ["account"], ["observed_at", "observation_id"], publish=False)
