@@ -41,9 +41,16 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` from ``root`` and conform it to its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", where=None) -> DataFrame:
+    """Read table ``name`` from ``root`` and conform it to its declared schema.
+
+    ``where`` is applied before the declared columns are selected, so it may
+    use storage-only columns: on a date-partitioned layout a predicate on the
+    partition column prunes whole folders while files are listed.
+    """
     df = spark.read.format(fmt).load(table_path(root, name))
+    if where is not None:
+        df = df.where(where)
     return conform(df, TABLES[name], name)
 
 
@@ -91,16 +98,21 @@ def read_jdbc(
 
 
 class Tables:
-    """The input tables of one folder, read on demand with declared schemas."""
+    """The input tables of one folder, read on demand with declared schemas.
+
+    ``filters`` maps a table name to a predicate applied while reading, for
+    example a partition predicate matching the period a job needs.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", filters: dict | None = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.filters = dict(filters or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
-            return read_table(self.spark, self.root, name, self.fmt)
+            return read_table(self.spark, self.root, name, self.fmt, self.filters.get(name))
         raise AttributeError(name)
 
 

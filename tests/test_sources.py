@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from paysight.sources.tables import SchemaMismatch, Tables, payments_in_range, read_table
-from tests.compare import data_dir, physical_plan
+from tests.compare import assert_same_rows, data_dir, physical_plan, rows_of_spark
 
 
 def test_missing_or_retyped_columns_fail_the_load(spark, scratch_dir):
@@ -34,3 +34,20 @@ def test_range_scan_is_closed_and_pushed_down(spark):
     assert len(rows) == total - outside
     with pytest.raises(ValueError):
         payments_in_range(payments, start, end, column="amount")
+
+
+def test_partition_predicates_prune_while_listing(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from paysight.operators import ledger
+
+    raw = Tables(spark, data_dir("sf0.01"))
+    partitioned = raw.payments.withColumn("created_day", F.to_date("created_at"))
+    partitioned.write.partitionBy("created_day").parquet(os.path.join(scratch_dir, "payments.parquet"))
+    raw.merchants.write.parquet(os.path.join(scratch_dir, "merchants.parquet"))
+    pruned = Tables(spark, scratch_dir, filters={"payments": F.col("created_day") >= "2024-02-13"})
+    report = ledger.daily_payment_rollup(pruned.payments, pruned.merchants)
+    plan = physical_plan(report)
+    assert "PartitionFilters: [isnotnull(created_day" in plan and "(created_day" in plan
+    want = ledger.daily_payment_rollup(raw.payments, raw.merchants)
+    assert_same_rows(rows_of_spark(report), rows_of_spark(want), "pruned rollup")
