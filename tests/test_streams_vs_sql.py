@@ -19,8 +19,9 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_matches_sql(spark, name):
-    root = data_dir("sf0.01")
+def test_stream_matches_sql(spark, name, scale):
+    root = data_dir(scale)
     got = rows_of_spark(getattr(streams, name)(spark, root))
     assert_same_rows(got, rows_of_duck(duck(root), CASES[name]), name)
