@@ -17,6 +17,8 @@ Shared design:
   harmless and no batch rewrites the whole table.
 * Progress and state live in the checkpoint folder; restarting a query with
   the same checkpoint resumes without loss or double counting.
+* ``compact_every=n`` folds a keyed sink's log into a new base every n
+  batches, so reads stay proportional to the table, not its history.
 
 ``run`` drives a query to completion with ``availableNow`` (a scheduled
 catch-up run); production deployments use ``processingTime`` triggers.
@@ -94,9 +96,11 @@ def _start(df: DataFrame, checkpoint: str, handler, mode: str = "update", trigge
     return writer.start()
 
 
-def _append_handler(table: KeyedLog, prepare=None):
+def _append_handler(table: KeyedLog, prepare=None, compact_every: int | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.append(prepare(batch) if prepare is not None else batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     return handle
 
@@ -112,6 +116,7 @@ def stream_daily_payment_rollup(
     tz: str = DEFAULT_TZ,
     lateness: timedelta = timedelta(days=2),
     trigger_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the daily paid-payment rollup per (day, merchant name, provider, method) current."""
     spark = payments.sparkSession
@@ -129,7 +134,7 @@ def stream_daily_payment_rollup(
         .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(TOTAL).alias("volume"))
         .select(_day_of(F.col("w.start")).alias("day"), "merchant", "provider", "method", "payment_count", "volume")
     )
-    return _start(groups, checkpoint, _append_handler(table), trigger_now=trigger_now)
+    return _start(groups, checkpoint, _append_handler(table, compact_every=compact_every), trigger_now=trigger_now)
 
 
 def read_daily_payment_rollup(spark: SparkSession, out: str) -> DataFrame:
@@ -150,7 +155,12 @@ LATEST_BANK = StructType(
 
 
 def stream_latest_bank_balance(
-    bank_balances: DataFrame, out: str, checkpoint: str, tz: str = DEFAULT_TZ, trigger_now: bool = True
+    bank_balances: DataFrame,
+    out: str,
+    checkpoint: str,
+    tz: str = DEFAULT_TZ,
+    trigger_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the newest observation of every account; one state row per account."""
     spark = bank_balances.sparkSession
@@ -170,7 +180,7 @@ def stream_latest_bank_balance(
 
     # The state keeps each account's newest observation, so a later batch's row
     # for an account is never older than an earlier one.
-    return _start(latest, checkpoint, _append_handler(table), trigger_now=trigger_now)
+    return _start(latest, checkpoint, _append_handler(table, compact_every=compact_every), trigger_now=trigger_now)
 
 
 def read_latest_bank_balance(spark: SparkSession, out: str) -> DataFrame:
@@ -200,6 +210,7 @@ def stream_adjustment_rollup(
     tz: str = DEFAULT_TZ,
     lateness: timedelta = timedelta(hours=3),
     trigger_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep per-minute adjustment sums per merchant and description current."""
     spark = adjustments.sparkSession
@@ -216,7 +227,7 @@ def stream_adjustment_rollup(
     def named(batch: DataFrame) -> DataFrame:
         return batch.join(merchant_names(merchants), "merchant_id", "left")
 
-    return _start(groups, checkpoint, _append_handler(table, named), trigger_now=trigger_now)
+    return _start(groups, checkpoint, _append_handler(table, named, compact_every=compact_every), trigger_now=trigger_now)
 
 
 def read_adjustment_rollup(spark: SparkSession, out: str) -> DataFrame:
@@ -240,6 +251,7 @@ def stream_pix_minute_counts(
     checkpoint: str,
     lateness: timedelta = timedelta(days=2),
     trigger_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep per-merchant counts of paid PIX/PIXOUT payments per minute (UTC minute) current."""
     spark = payments.sparkSession
@@ -253,7 +265,7 @@ def stream_pix_minute_counts(
         .agg(F.count(F.lit(1)).alias("pix_count"))
         .select("merchant_id", F.col("w.start").alias("minute"), "pix_count")
     )
-    return _start(counts, checkpoint, _append_handler(table), trigger_now=trigger_now)
+    return _start(counts, checkpoint, _append_handler(table, compact_every=compact_every), trigger_now=trigger_now)
 
 
 def read_pix_minute_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -282,6 +294,7 @@ def stream_hourly_withdrawals(
     tz: str = DEFAULT_TZ,
     lateness: timedelta = timedelta(days=5),
     trigger_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep hourly withdrawal counts and volumes per merchant (by local settlement hour) current."""
     spark = payments.sparkSession
@@ -300,7 +313,7 @@ def stream_hourly_withdrawals(
     def named(batch: DataFrame) -> DataFrame:
         return batch.join(merchant_names(merchants), "merchant_id")
 
-    return _start(groups, checkpoint, _append_handler(table, named), trigger_now=trigger_now)
+    return _start(groups, checkpoint, _append_handler(table, named, compact_every=compact_every), trigger_now=trigger_now)
 
 
 def read_hourly_withdrawals(spark: SparkSession, out: str) -> DataFrame:
@@ -329,6 +342,7 @@ def stream_bank_balance_daily_range(
     tz: str = DEFAULT_TZ,
     lateness: timedelta = timedelta(hours=1),
     trigger_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep daily low, high, opening and closing balance per account current."""
     spark = bank_balances.sparkSession
@@ -349,7 +363,7 @@ def stream_bank_balance_daily_range(
         )
         .select("account", _day_of(F.col("w.start")).alias("day"), "observations", "min_balance", "max_balance", "open_balance", "close_balance")
     )
-    return _start(days, checkpoint, _append_handler(table), trigger_now=trigger_now)
+    return _start(days, checkpoint, _append_handler(table, compact_every=compact_every), trigger_now=trigger_now)
 
 
 def read_bank_balance_daily_range(spark: SparkSession, out: str) -> DataFrame:

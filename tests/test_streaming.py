@@ -262,3 +262,19 @@ def test_stream_minute_and_hour_rollups_restart(spark, merchants, scratch_dir):
         ("2024-02-14 09:00:00", 99, None): (None, 1, Decimal("2.00")),
         ("2024-02-14 06:01:00", 1, "refund"): ("Alpha", 1, Decimal("-3.00")),
     }
+
+
+def test_stream_rollup_with_compaction_every_batch(spark, merchants, scratch_dir):
+    out, chk = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    _drain_twice(
+        spark,
+        os.path.join(scratch_dir, "in"),
+        PAYMENTS,
+        "payments",
+        lambda src: jobs.stream_daily_payment_rollup(src, merchants, out, chk, compact_every=1),
+        PAYMENT_BATCHES[:2],
+        PAYMENT_BATCHES[2:],
+    )
+    allrows = spark.createDataFrame([r for b in PAYMENT_BATCHES for r in b], PAYMENTS)
+    want = rows_of_spark(ledger.backfill_daily_payment_rollup(allrows, merchants))
+    assert_same_rows(rows_of_spark(jobs.read_daily_payment_rollup(spark, out)), want, "compacted rollup")
