@@ -206,6 +206,16 @@ class KeyedLog:
         return self._latest().select([f.name for f in self.schema.fields])
 
     def compact(self) -> None:
+        """Fold logged batches into a new base version (version = last batch + 2).
+
+        A base that already covers the last batch is left alone, so a replayed
+        batch never rebuilds a version from itself.
+        """
         last = read_day_partitions(self.spark, self.log_path, self.stored).agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            self.base.replace(self._latest(), skip_empty=False, version=int(last) + 2)
+        if last is None:
+            return
+        target = int(last) + 2
+        current = self.base.current_version()
+        if current is not None and current >= target:
+            return
+        self.base.replace(self._latest(), skip_empty=False, version=target)

@@ -470,8 +470,12 @@ class PaymentState:
         last = read_day_partitions(self.spark, self.log_path, LOG_ROWS).agg(F.max("batch_id")).first()[0]
         if last is None:
             return
+        target = int(last) + 2
+        current = self.base.current_version()
+        if current is not None and current >= target:
+            return
         merged = latest_versions(self.base.read().unionByName(self.log()), keep_rank=True)
-        self.base.replace(merged.select(*CURRENT_STATE.fieldNames()), skip_empty=False, version=int(last) + 2)
+        self.base.replace(merged.select(*CURRENT_STATE.fieldNames()), skip_empty=False, version=target)
 
     def newest_change(self):
         """Greatest changed_at in the state (aware UTC), or None before any change."""
@@ -486,15 +490,23 @@ def seed_payment_state(payments: DataFrame, out: str) -> PaymentState:
 
 
 def stream_apply_payment_changes(
-    payment_changes: DataFrame, state: PaymentState, checkpoint: str, trigger_now: bool = True, on_batch=None
+    payment_changes: DataFrame,
+    state: PaymentState,
+    checkpoint: str,
+    trigger_now: bool = True,
+    on_batch=None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Append streamed payment changes to the state's change log; higher versions win on read.
 
-    ``on_batch(state, batch_id)`` runs after each batch is committed to the log.
+    ``on_batch(state, batch_id)`` runs after each batch is committed to the log;
+    ``compact_every=n`` folds the log into a new base every n batches.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.append(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            state.compact()
         if on_batch is not None:
             on_batch(state, batch_id)
 
@@ -513,6 +525,7 @@ def stream_merchant_indicators(
     checkpoint: str,
     tz: str = DEFAULT_TZ,
     trigger_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Apply streamed changes, then recompute and publish the stamped board at the batch's as_of.
 
@@ -528,7 +541,9 @@ def stream_merchant_indicators(
         rows = current.current(board_rows(end, tz))
         board.replace(stamp_indicator_board(rows, merchants, end, tz), skip_empty=False, version=batch_id + 1)
 
-    return stream_apply_payment_changes(payment_changes, state, checkpoint, trigger_now, on_batch=publish)
+    return stream_apply_payment_changes(
+        payment_changes, state, checkpoint, trigger_now, on_batch=publish, compact_every=compact_every
+    )
 
 
 def read_board(spark: SparkSession, board_out: str) -> DataFrame:

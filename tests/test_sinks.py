@@ -130,3 +130,17 @@ def test_csv_snapshot_round_trip(spark, scratch_dir):
     first = [f for f in os.listdir(table._version_path(table.current_version())) if f.endswith(".csv")]
     with open(os.path.join(table._version_path(table.current_version()), first[0]), encoding="utf-8") as fh:
         assert fh.readline().strip() == "merchant,balance,merchant_id"
+
+
+def test_keyed_log_compaction_is_safe_to_repeat(spark, scratch_dir):
+    from paysight.sinks.tables import KeyedLog
+
+    schema = spark.createDataFrame([], "k string, n bigint").schema
+    log = KeyedLog(spark, os.path.join(scratch_dir, "log"), schema, ["k"])
+    log.append(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    log.compact()
+    version = log.base.current_version()
+    log.append(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    log.compact()
+    assert log.base.current_version() == version
+    assert sorted(log.read().collect()) == [("a", 1), ("b", 2)]

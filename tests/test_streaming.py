@@ -150,7 +150,7 @@ def test_stream_apply_payment_changes_versions_out_of_order(spark, scratch_dir):
         os.path.join(scratch_dir, "in"),
         PAYMENT_CHANGES,
         "changes",
-        lambda src: jobs.stream_apply_payment_changes(src, state, chk),
+        lambda src: jobs.stream_apply_payment_changes(src, state, chk, compact_every=2),
         batches[:2],
         batches[2:],
     )
