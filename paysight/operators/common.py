@@ -3,12 +3,14 @@
 Payment extracts may store a payment more than once; copies agree in every
 column. Reports filter first and then keep one row per ``payment_id``: the
 filter is identical for all copies, so filtering before de-duplication is
-exact and shrinks the shuffle. The de-duplication shuffle is keyed by
-``payment_id`` and therefore never skewed, however hot a merchant is.
+exact and shrinks the shuffle. The de-duplication shuffle's key includes
+``payment_id``, so it is never skewed, however hot a merchant is.
 
 Reports aggregate per ``merchant_id`` before attaching names, so the join to
 ``merchants`` sees one row per merchant instead of one per payment. Spark's
 size estimate (and AQE at run time) decides whether that join broadcasts.
+Where raw payments must meet the merchant table before aggregating,
+``lookup_join`` checks the lookup's size and salts hot keys beyond it.
 """
 
 from __future__ import annotations
