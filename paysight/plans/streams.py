@@ -158,3 +158,29 @@ def _streamed_board_sql() -> str:
 
 # The stamped board over the fully merged change log at the newest change.
 STREAM_MERCHANT_INDICATORS_SQL = _streamed_board_sql()
+
+
+def _streamed_alerts_sql() -> str:
+    from paysight.operators.withdrawals import WITHDRAWAL_ANOMALY_ALERTS_SQL
+
+    clock = (
+        "(SELECT max(finalized_at) FROM payments"
+        " WHERE status = 'PAID' AND method = 'PIXOUT' AND finalized_at IS NOT NULL)"
+    )
+    # The batch alert statement is written for as_of 2024-02-14 20:30 UTC; each
+    # of its bounds becomes the same offset from the newest settlement.
+    bounds = {
+        "TIMESTAMPTZ '2024-02-14 20:30:00+00'": clock,
+        "TIMESTAMPTZ '2024-01-15 20:30:00+00'": f"({clock} - INTERVAL 720 HOUR)",
+        "TIMESTAMPTZ '2024-02-13 20:30:00+00'": f"({clock} - INTERVAL 24 HOUR)",
+        "TIMESTAMPTZ '2024-02-14 19:30:00+00'": f"({clock} - INTERVAL 1 HOUR)",
+        "TIMESTAMPTZ '2024-02-14 08:30:00+00'": f"({clock} - INTERVAL 12 HOUR)",
+    }
+    sql = WITHDRAWAL_ANOMALY_ALERTS_SQL
+    for literal, expression in bounds.items():
+        sql = sql.replace(literal, expression)
+    return f"SELECT a.*, {clock} AS as_of FROM ({sql}) a"
+
+
+# Alerts over the drained stream, at the newest settlement it read.
+STREAM_WITHDRAWAL_ALERTS_SQL = _streamed_alerts_sql()
