@@ -54,6 +54,11 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return conform(df, TABLES[name], name)
 
 
+def declared_columns(name: str) -> str:
+    """The declared columns of table ``name`` as a DDL column list, e.g. for JDBC ``customSchema``."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in TABLES[name].fields)
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
@@ -80,7 +85,7 @@ def read_jdbc(
         spark.read.format("jdbc")
         .option("url", url)
         .option("dbtable", table)
-        .option("customSchema", ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields))
+        .option("customSchema", declared_columns(name))
     )
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)

@@ -51,3 +51,16 @@ def test_partition_predicates_prune_while_listing(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(created_day" in plan and "(created_day" in plan
     want = ledger.daily_payment_rollup(raw.payments, raw.merchants)
     assert_same_rows(rows_of_spark(report), rows_of_spark(want), "pruned rollup")
+
+
+def test_declared_columns_round_trip_through_ddl(spark):
+    from pyspark.sql.types import StructType
+
+    from paysight.schemas import TABLES
+    from paysight.sources.tables import declared_columns
+
+    assert declared_columns("payments").startswith("payment_id BIGINT, merchant_id BIGINT, status STRING")
+    for name, schema in TABLES.items():
+        parsed = spark.createDataFrame([], declared_columns(name)).schema
+        assert isinstance(parsed, StructType)
+        assert [(f.name, f.dataType) for f in parsed.fields] == [(f.name, f.dataType) for f in schema.fields], name
