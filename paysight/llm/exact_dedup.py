@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from paysight.llm.common import lower_ascii, read, settle, whole_text
 from paysight.session import run_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without reserving space ahead in each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 LANDED = "digest binary, id long, locator string"
 
 
@@ -36,8 +39,9 @@ def _update_state(spark: SparkSession, folder: str) -> DataFrame:
     def append(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(table, f"batch={number}"))
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    for k, v in STATE_SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         query = (
             spark.readStream.schema(LANDED)
@@ -52,7 +56,8 @@ def _update_state(spark: SparkSession, folder: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     rows = spark.read.schema("digest binary, kept struct<id: long, locator: string>, copies long").parquet(table)
     # The count of a digest only grows, so its newest row is the one with the largest.
     return rows.groupBy("digest").agg(F.max(F.struct("copies", "kept")).alias("s")).select("digest", "s.copies", "s.kept")
