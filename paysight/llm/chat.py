@@ -56,13 +56,14 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
             raise ValueError("messages answer each other in a circle")
         jumps.append(jump)
         above = way.select("tree", F.col("node").alias("up"), F.col("up").alias("top"), F.col("steps").alias("more"), F.col("score").alias("extra"))
-        way = way.join(above, ["tree", "up"], "left").select(
+        farther = way.where("up is not null").join(above, ["tree", "up"], "left").select(
             "tree",
             "node",
             F.col("top").alias("up"),
             (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
             (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score"),
         )
+        way = way.where("up is null").select(farther.columns).union(farther)
         span *= 2
     answered = rows.select("tree", F.col("parent").alias("node")).where("node is not null")
     order = W.partitionBy("tree").orderBy(F.desc("score"), "node")
