@@ -104,7 +104,8 @@ def mix_plan(
     filled = filled.withColumn("shards", shards).where("slots > 0")
     runs = filled.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOTS_PER_ROW))))
     slot = F.explode(F.sequence(F.col("run") * SLOTS_PER_ROW, F.least("slots", (F.col("run") + 1) * SLOTS_PER_ROW) - 1))
-    drawn = runs.repartition("_source", "run").withColumn("slot", slot)
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = runs.repartition(tasks, "_source", "run").withColumn("slot", slot)
     pass_ = F.floor(F.col("slot") / F.col("blocks"))
     drawn = drawn.select(
         F.pmod(F.xxhash64("_source", "slot", F.lit(seed)), F.col("shards")).alias("shard"),
@@ -113,7 +114,8 @@ def mix_plan(
         permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("_source"), pass_).alias("_block"),
     )
     met = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
-    return drawn.join(pieces, met).select("shard", "place", "source", "block", "id", "start", "end")
+    # Both sides grow with the documents; the few rows that the slots come from must not make Spark broadcast them.
+    return drawn.hint("merge").join(pieces, met).select("shard", "place", "source", "block", "id", "start", "end")
 
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **options) -> DataFrame:
