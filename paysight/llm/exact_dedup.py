@@ -60,7 +60,11 @@ def _update_state(spark: SparkSession, folder: str) -> DataFrame:
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     rows = spark.read.schema("digest binary, kept struct<id: long, locator: string>, copies long").parquet(table)
     # The count of a digest only grows, so its newest row is the one with the largest.
-    return rows.groupBy("digest").agg(F.max(F.struct("copies", "kept")).alias("s")).select("digest", "s.copies", "s.kept")
+    newest = rows.groupBy("digest").agg(F.max(F.struct("copies", "kept")).alias("s"))
+    # Written, so that joins shuffle both their sides and a digest with many copies can be split.
+    latest = os.path.join(folder, os.path.basename(run_folder(spark, "latest")))
+    newest.select("digest", "s.copies", "s.kept").write.parquet(latest)
+    return spark.read.schema(rows.schema).parquet(latest)
 
 
 def duplicates(
@@ -89,7 +93,8 @@ def duplicates(
 
     # Full bytes: within a digest the least and the greatest text must be the same.
     hits = state.where("copies > 1").select("digest")
-    texts = rows.withColumn("digest", digest(F.col("text"))).join(hits, "digest", "left_semi")
+    # Dealt out anew by digest and id, so that no task gets all texts of a large group.
+    texts = rows.withColumn("digest", digest(F.col("text"))).join(hits, "digest", "left_semi").repartition("digest", "id")
     clashes = settle(texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a != b").select("digest"))
     if clashes.isEmpty():
         return found
