@@ -12,6 +12,7 @@ is left, the one that merging gives. Characters without a piece become bytes.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -69,7 +70,8 @@ class Pieces:
         self.lowest = min(self.scores[i] for i in self.ids.values()) - UNKNOWN_PENALTY
         self.automaton = ahocorasick.Automaton()
         for name, i in self.ids.items():
-            self.automaton.add_word(name, (len(name), i))
+            if not self.merges or self.merged(name) == [name]:
+                self.automaton.add_word(name, (len(name), i))
         self.automaton.make_automaton()
         self.spelled = [n.replace(SPACE, " ").encode() for n in self.names]
         for value, i in self.bytes.items():
@@ -92,12 +94,15 @@ class Pieces:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether merging leaves ``right`` as it is after ``left`` (-1: at the start)."""
-        if (left, right) not in self.pairs:
+        if left in (-1, self.unknown):
+            return True
+        known = self.pairs.get((left, right))
+        if known is None:
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
-            names = [self.names[i] for i in (left, right) if i >= 0]
-            self.pairs[left, right] = self.merged("".join(names)) == names
-        return self.pairs[left, right]
+            names = [self.names[left], self.names[right]]
+            known = self.pairs[left, right] = self.merged("".join(names)) == names
+        return known
 
     def segment(self, word: str) -> list[int]:
         """Ids of the best segmentation, in one pass over the word."""
@@ -111,7 +116,7 @@ class Pieces:
                 top = best[end - 1] + self.lowest
             for size, i in pieces:
                 score = best[end - size] + self.scores[i]
-                if score > top and (not self.merges or self.fits(last[end - size], i)):
+                if score > top and (not self.merges or self.may_follow(last[end - size], i)):
                     top, piece, begin = score, i, end - size
             best.append(top)
             last.append(piece)
@@ -125,9 +130,6 @@ class Pieces:
             at = start[at]
         return out[::-1]
 
-    def fits(self, left: int, right: int) -> bool:
-        return self.may_follow(-1, right) and (left in (-1, self.unknown) or self.may_follow(left, right))
-
     def packed(self, text: str) -> bytes:
         out = []
         for word in self.cut.findall(text):
@@ -157,6 +159,12 @@ class Pieces:
         return (data[1:] if data.startswith(b" ") else data).decode("utf-8", "replace")
 
 
+@functools.lru_cache(2)
+def pieces_of(model: bytes) -> Pieces:
+    """The vocabulary of a model, with the words it has seen: kept by a Python worker from task to task."""
+    return Pieces(model)
+
+
 def load(path: str | None = None) -> bytes:
     """The model file ``path``; by default the 32k BPE model in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
@@ -167,7 +175,7 @@ def encode(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column
     """``id``, ``tokens`` (piece ids) of every document; null and empty texts have none."""
 
     def work(batches):
-        pieces = Pieces(model)
+        pieces = pieces_of(model)
         for batch in batches:
             found = [pieces.encode(t) for t in batch.column(1).to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
@@ -182,7 +190,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """``id``, ``tokens``, ``text`` of encoded documents."""
 
     def work(batches):
-        pieces = Pieces(model)
+        pieces = pieces_of(model)
         for batch in batches:
             tokens = batch.column(1)
             flat, ends = tokens.flatten().to_numpy(), tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
