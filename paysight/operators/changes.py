@@ -119,15 +119,15 @@ def refund_rate_daily(
     """Per merchant and local day of creation: payments ever paid, how many are now refunded, and the share.
 
     Every version of a payment (extract row and changes up to as_of) is read
-    once: one aggregate per payment_id finds whether any version was PAID and
-    which version is current, then a second aggregate counts per merchant and
+    once: one aggregate per payment_id finds whether any version was PAID or
+    REFUNDED (a refunded payment was paid before) and which version is current, then a second aggregate counts per merchant and
     day. Unknown merchants are left out.
     """
     from paysight.functions.time import local_date
 
     candidates = change_candidates(payments, payment_changes, as_of)
     per_payment = candidates.groupBy("payment_id").agg(
-        F.max((F.col("status") == "PAID").cast("int")).alias("ever_paid"),
+        F.max(F.col("status").isin("PAID", "REFUNDED").cast("int")).alias("ever_paid"),
         F.max_by(
             F.struct("merchant_id", "status", "created_at"),
             F.struct("version", "source_rank", F.coalesce(F.unix_micros("changed_at"), F.lit(-1)).alias("t")),
@@ -160,7 +160,7 @@ WITH c AS (
 ), r AS (
   SELECT *, row_number() OVER (PARTITION BY payment_id
                                ORDER BY version DESC, source_rank DESC, changed_at DESC NULLS LAST) AS rn,
-         max(CASE WHEN status = 'PAID' THEN 1 ELSE 0 END) OVER (PARTITION BY payment_id) AS ever_paid
+         max(CASE WHEN status IN ('PAID', 'REFUNDED') THEN 1 ELSE 0 END) OVER (PARTITION BY payment_id) AS ever_paid
   FROM c
 ), d AS (
   SELECT merchant_id, CAST(timezone('America/Sao_Paulo', created_at) AS DATE) AS day,

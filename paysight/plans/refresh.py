@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from paysight.functions.time import DEFAULT_AS_OF, DEFAULT_TZ, format_local, local_datetime
 from paysight.operators import banking, indicators, ledger
+from paysight.session import run_folder
 from paysight.schemas import (
     ADJUSTMENT_ROLLUP,
     LATEST_BANK_BALANCES,
@@ -73,6 +74,13 @@ def _ledger_counts(pub: Published, day) -> list[DataFrame]:
         _count(pub.merchant_balances().read(), "merchant_balances"),
     ]
 
+def _aside(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed into a run folder, so that publishing it later only copies rows."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ledger_refresh(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Publish today's payment and adjustment rollups and the balance snapshot.
 
@@ -85,9 +93,13 @@ def ledger_refresh(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF
     adjustments = ledger.backoffice_adjustments(t.adjustments, t.merchants, as_of, tz)
     adjustments = adjustments.select(F.to_date(F.substring("minute", 1, 10)).alias("day"), *adjustments.columns)
     balances = ledger.merchant_balances(t.merchants)
-    write_day_partitions(rollup.select(*PAYMENT_ROLLUP.fieldNames()), pub.path("payment_rollup"))
-    write_day_partitions(adjustments.select(*ADJUSTMENT_ROLLUP.fieldNames()), pub.path("adjustment_rollup"))
-    pub.merchant_balances().replace(balances, skip_empty=True)
+    rollup = _aside(rollup.select(*PAYMENT_ROLLUP.fieldNames()), "payment-rollup")
+    adjustments = _aside(adjustments.select(*ADJUSTMENT_ROLLUP.fieldNames()), "adjustment-rollup")
+    version = pub.merchant_balances().replace(balances, skip_empty=True, publish=False)
+    write_day_partitions(rollup, pub.path("payment_rollup"))
+    write_day_partitions(adjustments, pub.path("adjustment_rollup"))
+    if version is not None:
+        pub.merchant_balances().publish(version)
     day = local_datetime(as_of, tz).date()
     return reduce(DataFrame.unionByName, _ledger_counts(pub, day))
 
@@ -123,10 +135,9 @@ def indicator_board_refresh(spark: SparkSession, root: str, out: str, as_of=DEFA
 def refresh_all_reports(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """One refresh cycle of every published report at a single as_of.
 
-    Two phases: every report is computed and written first (versioned tables
-    unpublished, then the day partitions), and only then are the versioned
-    tables published together. A failure anywhere raises before any
-    versioned table changes; a rerun rewrites the same results.
+    Two phases: every report is computed and written aside first, and only
+    then are the day partitions replaced and the versioned tables published. A failure anywhere raises before any
+    table changes; a rerun rewrites the same results.
     Returns (table_name, rows) for the five published tables.
     """
     t = Tables(spark, root)
@@ -140,8 +151,10 @@ def refresh_all_reports(spark: SparkSession, root: str, out: str, as_of=DEFAULT_
     rollup = ledger.daily_payment_rollup(t.payments, t.merchants, as_of, tz)
     adjustments = ledger.backoffice_adjustments(t.adjustments, t.merchants, as_of, tz)
     adjustments = adjustments.select(F.to_date(F.substring("minute", 1, 10)).alias("day"), *adjustments.columns)
-    write_day_partitions(rollup.select(*PAYMENT_ROLLUP.fieldNames()), pub.path("payment_rollup"))
-    write_day_partitions(adjustments.select(*ADJUSTMENT_ROLLUP.fieldNames()), pub.path("adjustment_rollup"))
+    rollup = _aside(rollup.select(*PAYMENT_ROLLUP.fieldNames()), "payment-rollup")
+    adjustments = _aside(adjustments.select(*ADJUSTMENT_ROLLUP.fieldNames()), "adjustment-rollup")
+    write_day_partitions(rollup, pub.path("payment_rollup"))
+    write_day_partitions(adjustments, pub.path("adjustment_rollup"))
     if balances_version is not None:
         balances_table.publish(balances_version)
     bank_table.publish(bank_version)

@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysight.schemas import ADJUSTMENTS, BANK_BALANCES, PAYMENT_CHANGES, PAYMENTS
 from paysight.session import run_folder
-from paysight.sources.tables import Tables
+from paysight.sinks.tables import is_folder
+from paysight.sources.tables import Tables, table_path
 from paysight.streaming import jobs
 
 
-def _source(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    return jobs.file_stream(spark, root, schema, pattern=f"{name}.parquet")
+def _source(spark: SparkSession, root: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over table ``name``, stored as one file or as a folder of part files; a missing table raises."""
+    path = table_path(root, name)
+    if is_folder(spark, path):
+        return jobs.file_stream(spark, path, schema, files_per_batch=files_per_batch)
+    return jobs.file_stream(spark, root, schema, pattern=os.path.basename(path), files_per_batch=files_per_batch)
 
 
 def _folders(spark: SparkSession, label: str) -> tuple[str, str]:

@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +24,13 @@ POINTER = "_CURRENT"
 
 
 def write_day_partitions(df: DataFrame, path: str, day_col: str = "day") -> None:
-    """Replace the ``day_col`` partitions present in ``df`` under ``path``; keep the others."""
+    """Replace the ``day_col`` partitions present in ``df`` under ``path``; keep the others.
+
+    Rows are brought together by day first, so a day gets few files, and a large day more than one.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(day_col))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)
@@ -52,6 +57,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; raises if there is nothing."""
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 class VersionedTable:
     """A table published as numbered versions behind a pointer file.
 
@@ -100,12 +111,20 @@ class VersionedTable:
         self._publish(version)
 
     def _publish(self, version: int) -> None:
+        # Written aside and renamed over the pointer, so a reader or a stop never meets a half-written one.
         fs, p = _hadoop_fs(self.spark, os.path.join(self.root, POINTER))
-        out = fs.create(p, True)
+        _, aside = _hadoop_fs(self.spark, os.path.join(self.root, f"{POINTER}.{uuid.uuid4().hex}"))
+        out = fs.create(aside, True)
         try:
             out.write(bytearray(f"{version}\n".encode()))
         finally:
             out.close()
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(
+            fs.makeQualified(aside), fs.makeQualified(p), overwrite
+        )
 
     def read(self, version: int | None = None) -> DataFrame:
         """The published version (or a given one); an empty frame before the first write."""

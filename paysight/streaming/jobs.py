@@ -425,9 +425,10 @@ class PaymentState:
     id (a replayed batch overwrites only that partition); nothing else is
     rewritten. The current row of a payment is resolved when read: the
     highest version wins, a change beats a base row of the same version.
-    ``current(base_filter)`` may drop base rows a reader would ignore anyway:
-    any change row of a payment outranks its base row, so filtering only the
-    base side never changes which row wins for the rows the reader keeps.
+    ``current(base_filter)`` may drop rows of the original extract a reader
+    would ignore anyway: any change row of a payment outranks them. Changes
+    that were folded into the base always stay, as they may outrank a lower
+    version that arrives late.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -462,7 +463,7 @@ class PaymentState:
     def current(self, base_filter: Column | None = None) -> DataFrame:
         base = self.base.read()
         if base_filter is not None:
-            base = base.where(base_filter)
+            base = base.where(base_filter | (F.col("source_rank") == 1))
         return latest_versions(base.unionByName(self.log())).select(*PAYMENT_COLUMNS)
 
     def compact(self) -> None:
