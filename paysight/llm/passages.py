@@ -69,6 +69,13 @@ def signatures(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as Parquet, which takes a third of a checkpoint's space."""
+    folder = run_folder(df.sparkSession, "passages")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _windows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``signature``, ``id``, ``start`` (first word) of each run of stretches with one signature."""
 
@@ -95,14 +102,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     of its 5-word shingles in common with the peer's. Touching stretches are one passage. Ids are
     not null and unique; null and short texts have no passages.
     """
-    # As Parquet: there are many windows, and columns take a third of the space.
-    folder = run_folder(docs.sparkSession, "passages")
-    _windows(docs, id_column, text_column).write.parquet(folder)
-    windows = docs.sparkSession.read.schema("signature long, id long, start int").parquet(folder)
+    windows = _stored(_windows(docs, id_column, text_column))
     first = F.min(F.struct("id", "start")).alias("first")
     shared = windows.groupBy("signature").agg(first, F.max("id").alias("last")).where("first.id < last")
     shared = shared.select("signature", F.col("first.id").alias("peer"), F.col("first.start").alias("at"))
-    pairs = settle(windows.join(shared, "signature").where("id != peer").select("id", "start", "peer", "at").distinct())
+    pairs = _stored(windows.join(shared, "signature").where("id != peer").select("id", "start", "peer", "at").distinct())
 
     # Both sides' shingles, fetched for the stretches in question only.
     places = pairs.select("id", "start").union(pairs.select("peer", "at")).distinct()
@@ -113,14 +117,14 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     def cut(batches):
         for batch in batches:
             for key, text, starts in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                hashes = shingle_hashes(text).view(np.int64)
+                hashes = shingle_hashes(text).astype(np.uint32).view(np.int32)  # half of each hash is enough to tell 46 apart
                 found = [np.unique(hashes[s : s + width]) for s in starts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(starts), pa.int64()), pa.array(starts, pa.int32()), pa.array(found, pa.list_(pa.int64()))], ["id", "start", "shingles"]
+                    [pa.array([key] * len(starts), pa.int64()), pa.array(starts, pa.int32()), pa.array(found, pa.list_(pa.int32()))], ["id", "start", "shingles"]
                 )
 
     joined = texts.join(wanted, F.col("id") == F.col("_id")).select("id", "text", "starts")
-    shingles = settle(joined.mapInArrow(cut, "id long, start int, shingles array<long>"))
+    shingles = _stored(joined.mapInArrow(cut, "id long, start int, shingles array<int>"))
     theirs = shingles.select(F.col("id").alias("peer"), F.col("start").alias("at"), F.col("shingles").alias("others"))
     common = F.size(F.array_intersect("shingles", "others"))
     alike = common / (F.size("shingles") + F.size("others") - common) >= ALIKE
