@@ -219,3 +219,47 @@ GROUP BY merchant_id
 ORDER BY merchant_id
 LIMIT 1000
 """
+
+
+def merchant_balance_drift(
+    merchants: DataFrame, opening_balances: DataFrame, payments: DataFrame, adjustments: DataFrame
+) -> DataFrame:
+    """Per merchant, the stored balance against the opening balance and all movements since; drift 0 means they add up.
+
+    Payments and adjustments are summed per merchant before they meet the
+    merchant table. Missing balances, amounts and rows count as 0.
+    """
+    from paysight.operators.common import FEE, PIX, PIXOUT, paid, unique_payments
+
+    rows = payments.where(paid((PIX, PIXOUT, FEE)) & ((F.col("method") != PIXOUT) | F.col("finalized_at").isNotNull()))
+    rows = unique_payments(rows.select("payment_id", "merchant_id", "method", "amount"))
+    moved = rows.select("merchant_id", F.when(F.col("method") == PIX, F.col("amount")).otherwise(-F.col("amount")).alias("amount"))
+    flows = moved.unionByName(adjustments.select("merchant_id", "amount")).groupBy("merchant_id").agg(F.sum("amount").alias("net"))
+    opening = opening_balances.select("merchant_id", F.col("balance").alias("opening"))
+    books = merchants.join(opening, "merchant_id", "left").join(flows, "merchant_id", "left")
+    zero = lambda column, kind: F.coalesce(F.col(column), F.lit(0)).cast(kind)
+    books = books.select(
+        "merchant_id",
+        "merchant",
+        zero("balance", "decimal(18,4)").alias("balance"),
+        zero("opening", "decimal(18,4)").alias("opening_balance"),
+        zero("net", "decimal(30,2)").alias("net_flow"),
+    )
+    return books.withColumn("drift", (F.col("balance") - F.col("opening_balance") - F.col("net_flow")).cast("decimal(32,4)"))
+
+
+MERCHANT_BALANCE_DRIFT_SQL = """
+WITH p AS (
+  SELECT DISTINCT payment_id, merchant_id, method, amount FROM payments
+  WHERE status = 'PAID' AND (method IN ('PIX', 'FEE') OR (method = 'PIXOUT' AND finalized_at IS NOT NULL))
+), f AS (
+  SELECT merchant_id, sum(amount) AS net FROM (
+    SELECT merchant_id, CASE WHEN method = 'PIX' THEN amount ELSE -amount END AS amount FROM p
+    UNION ALL SELECT merchant_id, amount FROM adjustments
+  ) m GROUP BY 1
+)
+SELECT m.merchant_id, m.merchant, coalesce(m.balance, 0) AS balance, coalesce(o.balance, 0) AS opening_balance,
+       CAST(coalesce(f.net, 0) AS DECIMAL(30,2)) AS net_flow,
+       CAST(coalesce(m.balance, 0) - coalesce(o.balance, 0) - coalesce(f.net, 0) AS DECIMAL(32,4)) AS drift
+FROM merchants m LEFT JOIN opening_balances o USING (merchant_id) LEFT JOIN f USING (merchant_id)
+"""

@@ -212,6 +212,12 @@ def merchant_net_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     return activity.merchant_net_flow_daily(t.payments, t.adjustments, t.merchants)
 
 
+def merchant_balance_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored balance of every merchant against its opening balance and all movements since."""
+    t = Tables(spark, root)
+    return ledger.merchant_balance_drift(t.merchants, t.opening_balances, t.payments, t.adjustments)
+
+
 def monthly_fee_revenue_history(spark: SparkSession, root: str) -> DataFrame:
     """Fee revenue per merchant for every local month of the history."""
     t = Tables(spark, root)

@@ -77,7 +77,10 @@ RAW_AMOUNTS = StructType(
     ]
 )
 
+OPENING_BALANCES = StructType([StructField("merchant_id", LongType()), StructField("balance", DecimalType(18, 4))])
+
 TABLES = {
+    "opening_balances": OPENING_BALANCES,
     "payments": PAYMENTS,
     "payment_changes": PAYMENT_CHANGES,
     "merchants": MERCHANTS,
