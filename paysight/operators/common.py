@@ -38,10 +38,15 @@ def between(col: str, start, end) -> Column:
     return (F.col(col) >= ts(start)) & (F.col(col) <= ts(end))
 
 
-# Session setting declaring that payment inputs hold one row per payment (for
-# example the table written by the conformed-payments job), so reports skip
-# their de-duplication shuffle. Off by default; never set it for raw extracts.
-DEDUPLICATED_SETTING = "paysight.payments.deduplicated"
+ONE_ROW_EACH = "one_row_per_payment"
+
+
+def declare_unique(payments: DataFrame) -> DataFrame:
+    """Mark this frame as holding one row per payment, so reports over it skip their de-duplication shuffle.
+
+    The mark is metadata of the frame's payment_id column; other inputs of the session are not affected.
+    """
+    return payments.withMetadata("payment_id", {ONE_ROW_EACH: True})
 
 
 def unique_payments(payments: DataFrame) -> DataFrame:
@@ -51,11 +56,11 @@ def unique_payments(payments: DataFrame) -> DataFrame:
     rows over any projection that keeps ``payment_id`` leaves one row per
     payment. ``distinct`` plans as a hash aggregate with map-side
     de-duplication; ``dropDuplicates`` on one key would need sort-based
-    ``first()`` over the string columns.
+    ``first()`` over the string columns. Frames from ``declare_unique`` stay as they are.
     """
     if "payment_id" not in payments.columns:
         raise ValueError("unique_payments needs the payment_id column")
-    if payments.sparkSession.conf.get(DEDUPLICATED_SETTING, "false").lower() == "true":
+    if payments.schema["payment_id"].metadata.get(ONE_ROW_EACH):
         return payments
     return payments.distinct()
 
@@ -87,16 +92,6 @@ def merchant_names(merchants: DataFrame) -> DataFrame:
     return merchants.select("merchant_id", "merchant")
 
 
-def with_merchant(df: DataFrame, merchants: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach the merchant name by merchant_id (inner drops unknown merchants)."""
-    return df.join(merchant_names(merchants), "merchant_id", how)
-
-
-def money_sum(col: str = "amount") -> Column:
-    """Exact decimal sum (decimal(18,2) input gives decimal(28,2)); null when all are null."""
-    return F.sum(col)
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double, null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -89,37 +89,37 @@ def validate_payments(payments: DataFrame, merchants: DataFrame) -> DataFrame:
 def adjustment_double_entries(adjustments: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Adjustments repeating an earlier one (same merchant, description, amount) within a minute.
 
-    Rows are bucketed by ``window_seconds``; each row is placed in its own
-    bucket and, as a candidate only, in the next one, so every earlier entry
-    within the window shares a partition with the row it may duplicate. The
-    earliest candidate comes from a range-framed ``min`` over (time, id),
-    and no pairs are materialised.
+    Time is cut into buckets of ``window_seconds``, so an earlier entry within
+    the window lies in the same bucket or in the one before. In the same bucket
+    every entry is near enough, and the bucket's first one is the earliest. In
+    the one before, a marker stands where the window begins, and the earliest
+    entry from there on is a running minimum from the bucket's end. Both take
+    one pass over a bucket, however many entries it holds.
     """
     span = window_seconds * 1_000_000
-    base = adjustments.where(F.col("merchant_id").isNotNull() & F.col("description").isNotNull()).select(
+    base = adjustments.dropna(subset=["merchant_id", "description", "amount", "created_at"]).select(
         "adjustment_id",
         "merchant_id",
         "description",
         "amount",
         F.unix_micros("created_at").alias("t"),
     )
-    placed = base.select(
-        "*",
-        F.explode(
-            F.array(
-                F.struct(F.floor(F.col("t") / span).alias("b"), F.lit(True).alias("own")),
-                F.struct((F.floor(F.col("t") / span) + 1).alias("b"), F.lit(False).alias("own")),
-            )
-        ).alias("p"),
-    ).select("adjustment_id", "merchant_id", "description", "amount", "t", "p.b", "p.own")
-    frame = (
-        Window.partitionBy("merchant_id", "description", "amount", "b")
-        .orderBy("t")
-        .rangeBetween(-span, 0)
+    places = F.array(
+        F.struct(F.col("t").alias("at"), F.lit(False).alias("marker")),
+        F.struct((F.col("t") - span).alias("at"), F.lit(True).alias("marker")),
     )
+    placed = base.select("*", F.inline(places)).withColumn("bucket", F.floor(F.col("at") / span))
+    bucket = Window.partitionBy("merchant_id", "description", "amount", "bucket")
+    from_end = bucket.orderBy(F.desc("at"), "marker").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     me = F.struct("t", "adjustment_id")
-    earliest = F.min(me).over(frame)
-    found = placed.select("*", earliest.alias("e")).where(F.col("own") & (F.col("e") < me))
+    entry = F.when(~F.col("marker"), me)
+    found = (
+        placed.select("*", F.min(entry).over(from_end).alias("next"), F.min(entry).over(bucket).alias("first"))
+        .withColumn("e", F.when(F.col("marker"), F.col("next")).otherwise(F.col("first")))
+        .where(F.col("e") < me)
+        .groupBy("adjustment_id", "merchant_id", "amount", "t")
+        .agg(F.min("e").alias("e"))
+    )
     return found.select(
         "adjustment_id",
         F.col("e.adjustment_id").alias("duplicate_of"),

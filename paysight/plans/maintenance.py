@@ -16,8 +16,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paysight.functions.time import DEFAULT_TZ
 from paysight.operators import changes, ledger, quality
+from paysight.operators.common import declare_unique
 from paysight.schemas import ADJUSTMENT_ROLLUP, PAYMENT_ROLLUP, PAYMENTS, RAW_AMOUNTS
-from paysight.sinks.tables import VersionedTable, read_day_partitions, write_day_partitions
+from paysight.sinks.tables import VersionedTable, read_day_partitions, write_day_partitions, written_aside
 from paysight.sources.tables import Tables, load_payments_conformed
 
 REJECTS = StructType([f for f in RAW_AMOUNTS.fields if f.name != "exported_at"])
@@ -40,25 +41,33 @@ def backfill_adjustment_rollup_job(spark: SparkSession, root: str, out: str, tz:
     return read_day_partitions(spark, path, ADJUSTMENT_ROLLUP)
 
 
+def conformed_payments(spark: SparkSession, out: str) -> VersionedTable:
+    """The conformed payment table under ``out``, stored by day of creation."""
+    return VersionedTable(spark, os.path.join(out, "payments_conformed"), PAYMENTS, day_of="created_at")
+
+
 def conformed_payments_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the payment extract with its declared schema, one row per payment."""
-    table = VersionedTable(spark, os.path.join(out, "payments_conformed"), PAYMENTS)
+    table = conformed_payments(spark, out)
     table.replace(load_payments_conformed(spark, root), skip_empty=False)
-    return table.read()
+    return declare_unique(table.read())
 
 
 def payment_state_job(spark: SparkSession, root: str, out: str, as_of=None) -> DataFrame:
     """Write the current row of every payment after the change log (up to as_of)."""
     t = Tables(spark, root)
-    table = VersionedTable(spark, os.path.join(out, "payments_current"), PAYMENTS)
+    table = VersionedTable(spark, os.path.join(out, "payments_current"), PAYMENTS, day_of="created_at")
     table.replace(changes.apply_payment_changes(t.payments, t.payment_changes, as_of), skip_empty=False)
     return table.read()
 
 
 def payment_validation_job(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write passing payments to a clean table and rule breaks to a quarantine table."""
+    """Write passing payments to a clean table and rule breaks to a quarantine table.
+
+    The checked payments are written once, and both tables are derived from them.
+    """
     t = Tables(spark, root)
-    checked = quality.payment_rule_breaks(t.payments, t.merchants)
+    checked = written_aside(quality.payment_rule_breaks(t.payments, t.merchants), "checked-payments")
     clean = VersionedTable(spark, os.path.join(out, "payments_clean"), PAYMENTS)
     quarantine = VersionedTable(spark, os.path.join(out, "payments_quarantine"), RULE_BREAKS)
     clean.replace(checked.where(F.size("rules") == 0).select(*PAYMENTS.fieldNames()), skip_empty=False)

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from paysight.functions.time import DEFAULT_AS_OF, DEFAULT_TZ, format_local, local_datetime
 from paysight.operators import banking, indicators, ledger
-from paysight.session import run_folder
 from paysight.schemas import (
     ADJUSTMENT_ROLLUP,
     LATEST_BANK_BALANCES,
@@ -33,7 +32,7 @@ from paysight.schemas import (
     REFRESH_LOG,
     STAMPED_BOARD,
 )
-from paysight.sinks.tables import VersionedTable, read_day_partitions, write_day_partitions
+from paysight.sinks.tables import VersionedTable, read_day_partitions, write_day_partitions, written_aside
 from paysight.sources.tables import Tables
 
 class Published:
@@ -74,12 +73,6 @@ def _ledger_counts(pub: Published, day) -> list[DataFrame]:
         _count(pub.merchant_balances().read(), "merchant_balances"),
     ]
 
-def _aside(df: DataFrame, label: str) -> DataFrame:
-    """``df`` computed into a run folder, so that publishing it later only copies rows."""
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def ledger_refresh(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Publish today's payment and adjustment rollups and the balance snapshot.
@@ -93,8 +86,8 @@ def ledger_refresh(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF
     adjustments = ledger.backoffice_adjustments(t.adjustments, t.merchants, as_of, tz)
     adjustments = adjustments.select(F.to_date(F.substring("minute", 1, 10)).alias("day"), *adjustments.columns)
     balances = ledger.merchant_balances(t.merchants)
-    rollup = _aside(rollup.select(*PAYMENT_ROLLUP.fieldNames()), "payment-rollup")
-    adjustments = _aside(adjustments.select(*ADJUSTMENT_ROLLUP.fieldNames()), "adjustment-rollup")
+    rollup = written_aside(rollup.select(*PAYMENT_ROLLUP.fieldNames()), "payment-rollup")
+    adjustments = written_aside(adjustments.select(*ADJUSTMENT_ROLLUP.fieldNames()), "adjustment-rollup")
     version = pub.merchant_balances().replace(balances, skip_empty=True, publish=False)
     write_day_partitions(rollup, pub.path("payment_rollup"))
     write_day_partitions(adjustments, pub.path("adjustment_rollup"))
@@ -118,6 +111,7 @@ def bank_snapshot_refresh(
     table.upsert_latest(latest, keys=["account"], order=["observed_at", "observation_id"])
     return table.read().drop("observed_at")
 
+
 def indicator_board_refresh(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Publish the stamped board in full and log the refresh; return the published board."""
     t = Tables(spark, root)
@@ -132,6 +126,7 @@ def indicator_board_refresh(spark: SparkSession, root: str, out: str, as_of=DEFA
     pub.refresh_log().replace(log, skip_empty=False)
     return published
 
+
 def refresh_all_reports(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """One refresh cycle of every published report at a single as_of.
 
@@ -151,8 +146,8 @@ def refresh_all_reports(spark: SparkSession, root: str, out: str, as_of=DEFAULT_
     rollup = ledger.daily_payment_rollup(t.payments, t.merchants, as_of, tz)
     adjustments = ledger.backoffice_adjustments(t.adjustments, t.merchants, as_of, tz)
     adjustments = adjustments.select(F.to_date(F.substring("minute", 1, 10)).alias("day"), *adjustments.columns)
-    rollup = _aside(rollup.select(*PAYMENT_ROLLUP.fieldNames()), "payment-rollup")
-    adjustments = _aside(adjustments.select(*ADJUSTMENT_ROLLUP.fieldNames()), "adjustment-rollup")
+    rollup = written_aside(rollup.select(*PAYMENT_ROLLUP.fieldNames()), "payment-rollup")
+    adjustments = written_aside(adjustments.select(*ADJUSTMENT_ROLLUP.fieldNames()), "adjustment-rollup")
     write_day_partitions(rollup, pub.path("payment_rollup"))
     write_day_partitions(adjustments, pub.path("adjustment_rollup"))
     if balances_version is not None:

@@ -3,8 +3,9 @@
 Each function takes a Spark session and the folder holding the input tables
 (``<name>.parquet``), reads them with their declared schemas and returns the
 report as a lazy DataFrame at the report defaults (as_of 2024-02-14 20:30 UTC,
-zone America/Sao_Paulo). Callers wanting other parameters call the operator
-functions directly.
+zone America/Sao_Paulo). Where the job is to write tables, they go to a new run
+folder beneath the shared checkpoint folder and are returned read back. Callers
+wanting other parameters or folders call the operators and jobs directly.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysight.operators import activity, banking, changes, indicators, ledger, quality, snapshots, withdrawals
 from paysight.functions.time import DEFAULT_AS_OF, instant
-from paysight.plans import refresh
+from paysight.plans import maintenance, refresh
 from paysight.session import run_folder
 from paysight.sources import tables
 from paysight.sources.tables import Tables
@@ -27,8 +28,7 @@ def daily_payment_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_daily_payment_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The daily paid-payment rollup of every local day of the history at once."""
-    t = Tables(spark, root)
-    return ledger.backfill_daily_payment_rollup(t.payments, t.merchants)
+    return maintenance.backfill_daily_payment_rollup_job(spark, root, run_folder(spark, "payment-rollup"))
 
 
 def backoffice_adjustments(spark: SparkSession, root: str) -> DataFrame:
@@ -39,8 +39,7 @@ def backoffice_adjustments(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_adjustment_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Adjustments of every local day per minute, merchant and description, uncapped."""
-    t = Tables(spark, root)
-    return ledger.backfill_adjustment_rollup(t.adjustments, t.merchants)
+    return maintenance.backfill_adjustment_rollup_job(spark, root, run_folder(spark, "adjustment-rollup"))
 
 
 def merchant_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -103,8 +102,7 @@ def merchant_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 def stamp_indicator_board(spark: SparkSession, root: str) -> DataFrame:
     """The board with its refresh time (local as_of, 'dd/MM/yyyy HH:mm:ss') on every row."""
-    t = Tables(spark, root)
-    return indicators.stamp_indicator_board(t.payments, t.merchants)
+    return refresh.indicator_board_refresh(spark, root, run_folder(spark, "stamped-board"))
 
 
 def hourly_withdrawals(spark: SparkSession, root: str) -> DataFrame:
@@ -250,8 +248,7 @@ def duplicate_payment_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_payments(spark: SparkSession, root: str) -> DataFrame:
     """One row per (payment_id, rule) a distinct payment breaks."""
-    t = Tables(spark, root)
-    return quality.validate_payments(t.payments, t.merchants)
+    return maintenance.payment_validation_job(spark, root, run_folder(spark, "validation"))
 
 
 def adjustment_double_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -280,14 +277,12 @@ def clean_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_amount_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Exported amounts whose text cannot be read as a number."""
-    t = Tables(spark, root)
-    return quality.raw_amount_rejects(t.raw_amounts)
+    return maintenance.raw_amount_quarantine_job(spark, root, run_folder(spark, "raw-amounts"))
 
 
 def apply_payment_changes(spark: SparkSession, root: str) -> DataFrame:
     """The current row of every payment after the changes committed up to as_of (None: all)."""
-    t = Tables(spark, root)
-    return changes.apply_payment_changes(t.payments, t.payment_changes)
+    return maintenance.payment_state_job(spark, root, run_folder(spark, "current-payments"))
 
 
 def board_point_in_time(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +299,7 @@ def payments_in_range(spark: SparkSession, root: str) -> DataFrame:
 
 def load_payments_conformed(spark: SparkSession, root: str) -> DataFrame:
     """The payment extract with its declared schema, one row per payment_id."""
-    return tables.load_payments_conformed(spark, root)
+    return maintenance.conformed_payments_job(spark, root, run_folder(spark, "conformed-payments"))
 
 
 def ledger_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -16,11 +16,20 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
+
+from paysight.functions.time import ts
+from paysight.session import run_folder
 
 POINTER = "_CURRENT"
+DAY_FOLDER = "utc_day"
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
 def write_day_partitions(df: DataFrame, path: str, day_col: str = "day") -> None:
@@ -45,6 +54,13 @@ def read_day_partitions(spark: SparkSession, path: str, schema: StructType) -> D
     return df.select([f.name for f in schema.fields])
 
 
+def written_aside(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed into a run folder, so that publishing it later only copies rows."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -68,24 +84,37 @@ class VersionedTable:
 
     Versions are Parquet by default; ``fmt="csv"`` writes CSV files with a
     header row for spreadsheet users (read back with the declared schema).
+    ``day_of`` names an instant column by whose UTC day the rows are stored, in
+    order of time, so ``between`` reads only the files of the days asked for.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet", day_of: str | None = None
+    ):
         if fmt not in ("parquet", "csv"):
             raise ValueError("fmt must be 'parquet' or 'csv'")
         self.spark = spark
         self.root = root
         self.schema = schema
         self.fmt = fmt
+        self.day_of = day_of
 
     def _write(self, df: DataFrame, path: str) -> None:
+        if self.day_of:
+            df = df.withColumn(DAY_FOLDER, utc_day(F.col(self.day_of))).hint("rebalance", F.col(DAY_FOLDER))
+            df = df.sortWithinPartitions(DAY_FOLDER, self.day_of)
         writer = df.write.mode("overwrite").format(self.fmt)
+        if self.day_of:
+            writer = writer.partitionBy(DAY_FOLDER)
         if self.fmt == "csv":
             writer = writer.option("header", "true")
         writer.save(path)
 
     def _load(self, path: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).format(self.fmt)
+        schema = StructType([*self.schema.fields])
+        if self.day_of:
+            schema = schema.add(DAY_FOLDER, DateType())
+        reader = self.spark.read.schema(schema).format(self.fmt)
         if self.fmt == "csv":
             reader = reader.option("header", "true")
         return reader.load(path)
@@ -134,6 +163,15 @@ class VersionedTable:
         df = self._load(self._version_path(version))
         return df.select([f.name for f in self.schema.fields])
 
+    def between(self, start, end) -> DataFrame:
+        """Published rows whose ``day_of`` column lies in [start, end]; files of other days are not read."""
+        version = self.current_version()
+        if version is None:
+            return self.read()
+        days = F.col(DAY_FOLDER).between(utc_day(ts(start)), utc_day(ts(end)))
+        rows = self._load(self._version_path(version)).where(days & F.col(self.day_of).between(ts(start), ts(end)))
+        return rows.select([f.name for f in self.schema.fields])
+
     def replace(
         self, df: DataFrame, skip_empty: bool = True, version: int | None = None, publish: bool = True
     ) -> int | None:

@@ -414,8 +414,8 @@ CURRENT_STATE = StructType(
     ]
 )
 
-
 LOG_ROWS = StructType([*CURRENT_STATE.fields, StructField("batch_id", LongType())])
+CLOCK = StructType([StructField("newest", TimestampType())])
 
 
 class PaymentState:
@@ -434,7 +434,8 @@ class PaymentState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.base = VersionedTable(spark, os.path.join(root, "base"), CURRENT_STATE)
+        self.base = VersionedTable(spark, os.path.join(root, "base"), CURRENT_STATE, day_of="created_at")
+        self.clock = VersionedTable(spark, os.path.join(root, "clock"), CLOCK)
         self.log_path = os.path.join(root, "log")
 
     def seed(self, payments: DataFrame) -> "PaymentState":
@@ -453,6 +454,9 @@ class PaymentState:
             *PAYMENT_COLUMNS, "version", F.lit(1).cast("bigint").alias("source_rank"), "changed_at"
         ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         write_day_partitions(rows, self.log_path, "batch_id")
+        written = read_day_partitions(self.spark, self.log_path, LOG_ROWS).where(F.col("batch_id") == batch_id)
+        times = self.clock.read().unionByName(written.select(F.col("changed_at").alias("newest")))
+        self.clock.replace(times.agg(F.max("newest").alias("newest")), skip_empty=False)
 
     def log(self) -> DataFrame:
         """Change rows not yet folded into the base (base version v covers batches up to v - 2)."""
@@ -479,10 +483,11 @@ class PaymentState:
         self.base.replace(merged.select(*CURRENT_STATE.fieldNames()), skip_empty=False, version=target)
 
     def newest_change(self):
-        """Greatest changed_at in the state (aware UTC), or None before any change."""
-        logged = max_instant(read_day_partitions(self.spark, self.log_path, LOG_ROWS), "changed_at")
-        based = max_instant(self.base.read(), "changed_at")
-        return max((t for t in (logged, based) if t is not None), default=None)
+        """Greatest changed_at appended so far (aware UTC), or None before any change.
+
+        Each batch carries it forward in a table of one row, so no batch looks through the state for it.
+        """
+        return max_instant(self.clock.read(), "newest")
 
 
 def seed_payment_state(payments: DataFrame, out: str) -> PaymentState:

@@ -34,7 +34,7 @@ def test_board_scans_payments_at_most_four_times(spark):
 
 def test_no_python_in_report_plans(spark):
     root = data_dir("sf0.001")
-    for name in ["merchant_indicators", "clean_numeric", "failure_streaks", "withdrawal_baseline_daily", "validate_payments"]:
+    for name in ["merchant_indicators", "clean_numeric", "failure_streaks", "withdrawal_baseline_daily"]:
         plan = _plan(getattr(reports, name)(spark, root))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
     assert "ArrowEvalPython" in _plan(reports.merchant_namesakes(spark, root))

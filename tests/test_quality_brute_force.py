@@ -7,8 +7,11 @@ import unicodedata
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from paysight.operators import quality, withdrawals
-from paysight.schemas import MERCHANTS, PAYMENTS
+from paysight.schemas import ADJUSTMENTS, MERCHANTS, PAYMENTS
+from tests.compare import physical_plan
 
 T0 = datetime(2024, 2, 14, 12, 0, tzinfo=timezone.utc)
 
@@ -88,6 +91,36 @@ def test_adjustment_double_entries_bucket_edges(spark):
     assert got == [(2, 1, 2.0), (3, 2, 59.0), (7, 6, 0.0)]
 
 
+def test_adjustment_double_entries_in_bulk(spark):
+    """Entries of one merchant close together equal a comparison of all pairs; repeated times and bucket edges included."""
+    micros = [(i * 7_919_000) % 300_000_000 for i in range(120)] + [0, 0, 60_000_000, 120_000_000, 120_000_000]
+    base = datetime(2024, 2, 14, 12, tzinfo=timezone.utc)
+    rows = [(i, 7, "refund", Decimal(i % 3), base + timedelta(microseconds=t)) for i, t in enumerate(micros)]
+    df = spark.createDataFrame(rows, ADJUSTMENTS)
+    expected = {}
+    for i, _, _, amount, at in rows:
+        earlier = [
+            (when, j) for j, _, _, a, when in rows
+            if a == amount and (when, j) < (at, i) and at - when <= timedelta(seconds=60)
+        ]
+        if earlier:
+            expected[i] = min(earlier)[1]
+    got = quality.adjustment_double_entries(df).collect()
+    assert len(got) == len(expected)
+    assert {r.adjustment_id: r.duplicate_of for r in got} == expected
+
+
+def test_adjustment_double_entries_take_one_pass(spark):
+    """40,000 entries of one merchant within a minute, without a frame that moves with each of them."""
+    one = spark.range(0, 40_000, numPartitions=1).selectExpr(
+        "id as adjustment_id", "7L as merchant_id", "'refund' as description", "cast(5 as decimal(18,2)) as amount",
+        "timestamp_micros(1707912000000000 + id * 1000) as created_at",
+    )
+    found = quality.adjustment_double_entries(one)
+    assert "RangeFrame" not in physical_plan(found)
+    assert tuple(found.agg(F.count("*"), F.max("duplicate_of")).first()) == (39_999, 0)
+
+
 def test_approximate_quantiles_within_rank_band(spark):
     import math
 

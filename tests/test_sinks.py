@@ -4,6 +4,7 @@ Merchant names, accounts and amounts in the built rows are made up for the tests
 """
 
 import os
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from paysight.plans import maintenance
 from paysight.schemas import MERCHANT_BALANCES, PAYMENT_ROLLUP
 from paysight.sinks.tables import VersionedTable, read_day_partitions, write_day_partitions
-from tests.compare import data_dir
+from tests.compare import data_dir, physical_plan
 
 
 def _rollup(spark, rows):
@@ -87,7 +88,6 @@ def test_failed_refresh_cycle_publishes_nothing(spark, scratch_dir):
 
 def test_reports_over_conformed_payments_can_skip_deduplication(spark, scratch_dir):
     from paysight.operators import indicators
-    from paysight.operators.common import DEDUPLICATED_SETTING
     from paysight.sources.tables import Tables
     from tests.compare import assert_same_rows, rows_of_spark
 
@@ -95,16 +95,55 @@ def test_reports_over_conformed_payments_can_skip_deduplication(spark, scratch_d
     t = Tables(spark, root)
     want = rows_of_spark(indicators.merchant_indicators(t.payments, t.merchants))
     conformed = maintenance.conformed_payments_job(spark, root, scratch_dir)
-    spark.conf.set(DEDUPLICATED_SETTING, "true")
-    try:
-        board = indicators.merchant_indicators(conformed, t.merchants)
-        plan = board._jdf.queryExecution().executedPlan().toString()
-        assert_same_rows(rows_of_spark(board), want, "conformed board")
-    finally:
-        spark.conf.set(DEDUPLICATED_SETTING, "false")
-    import re
-
-    assert not re.search(r"HashAggregate\(keys=\[[^\]]*payment_id", plan)
+    board = indicators.merchant_indicators(conformed, t.merchants)
+    assert_same_rows(rows_of_spark(board), want, "conformed board")
+    per_payment = r"HashAggregate\(keys=\[[^\]]*payment_id"
+    assert not re.search(per_payment, physical_plan(board))
+    # The raw extract in the same session still has its repeated rows removed.
+    assert re.search(per_payment, physical_plan(indicators.merchant_indicators(t.payments, t.merchants)))
+
+
+def test_one_day_of_conformed_payments_reads_only_its_files(spark, scratch_dir):
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    root, day = data_dir("sf0.001"), ("2024-02-10 00:00:00", "2024-02-10 23:59:59.999999")
+    everything = maintenance.conformed_payments_job(spark, root, scratch_dir)
+    found = maintenance.conformed_payments(spark, scratch_dir).between(*day)
+    want = everything.where(f"created_at between timestamp '{day[0]}' and timestamp '{day[1]}'")
+    assert found.count() > 0
+    assert_same_rows(rows_of_spark(found), rows_of_spark(want), "one day")
+    assert "PartitionFilters: [isnotnull(utc_day" in physical_plan(found)
+    assert {f.split("utc_day=")[1][:10] for f in found.inputFiles()} >= {"2024-02-10"}
+    files = spark.read.parquet(os.path.join(scratch_dir, "payments_conformed", "version=000000000001"))
+    assert files.where("utc_day <> to_date(created_at)").isEmpty()
+
+
+def test_an_empty_board_keeps_its_refresh_time(spark, scratch_dir):
+    from paysight.plans import refresh
+    from paysight.schemas import MERCHANTS, PAYMENTS
+
+    root = os.path.join(scratch_dir, "in")
+    spark.createDataFrame([], PAYMENTS).write.parquet(os.path.join(root, "payments.parquet"))
+    spark.createDataFrame([], MERCHANTS).write.parquet(os.path.join(root, "merchants.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    assert refresh.indicator_board_refresh(spark, root, out).isEmpty()
+    log = refresh.Published(spark, out).refresh_log().read().collect()
+    assert [(r.table_name, r.refreshed_at, r.rows) for r in log] == [("merchant_indicators", "14/02/2024 17:30:00", 0)]
+
+
+def test_jobs_write_the_same_tables_again(spark, scratch_dir):
+    """A rerun replaces what it wrote: quarantine, clean payments, rollups and current state."""
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    root = data_dir("sf0.001")
+    jobs = [
+        maintenance.payment_validation_job, maintenance.raw_amount_quarantine_job, maintenance.payment_state_job,
+        maintenance.backfill_daily_payment_rollup_job, maintenance.backfill_adjustment_rollup_job,
+    ]
+    for job in jobs:
+        first = rows_of_spark(job(spark, root, scratch_dir))
+        assert first[1]
+        assert_same_rows(rows_of_spark(job(spark, root, scratch_dir)), first, job.__name__)
 
 
 def test_keyed_log_replay_and_compaction(spark, scratch_dir):
