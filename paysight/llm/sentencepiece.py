@@ -16,6 +16,7 @@ import functools
 import os
 import re
 import struct
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -29,7 +30,8 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE, BPE = 1, 2, 4, 6, 2
 UNKNOWN_PENALTY = 10.0
-REMEMBERED = 1 << 19  # words, and pairs of pieces, that a task keeps the answer for
+REMEMBERED = 1 << 18  # words, and pairs of pieces, that a worker keeps the answer for: some 100 MB
+ROWS_AT_ONCE = 500
 
 
 def fields(message: bytes):
@@ -80,6 +82,7 @@ class Pieces:
         crossed = any(SPACE in n.lstrip(SPACE) or ("\n" in n and len(n) > 1) for n in self.ids)
         self.cut = re.compile("(?s).+" if crossed else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -111,13 +114,14 @@ class Pieces:
             ends[end].append(piece)
         best, last, start = [0.0], [-1], [0]
         for end, pieces in enumerate(ends, 1):
-            top, piece, begin = -np.inf, self.unknown, end - 1
-            if not any(size == 1 for size, _ in pieces):
-                top = best[end - 1] + self.lowest
+            top, piece, begin, known = -np.inf, self.unknown, end - 1, False
             for size, i in pieces:
+                known = known or size == 1
                 score = best[end - size] + self.scores[i]
                 if score > top and (not self.merges or self.may_follow(last[end - size], i)):
                     top, piece, begin = score, i, end - size
+            if not known and best[end - 1] + self.lowest >= top:
+                top, piece, begin = best[end - 1] + self.lowest, self.unknown, end - 1
             best.append(top)
             last.append(piece)
             start.append(begin)
@@ -135,9 +139,10 @@ class Pieces:
         for word in self.cut.findall(text):
             ids = self.words.get(word)
             if ids is None:
-                if len(self.words) >= REMEMBERED:
-                    self.words.clear()
-                ids = self.words[word] = np.array(self.segment(word), np.int32).tobytes()
+                if 2 * len(self.words) >= REMEMBERED:  # words not seen since the last time are forgotten
+                    self.words, self.older = {}, self.words
+                ids = self.older.get(word) or array("i", self.segment(word)).tobytes()
+                self.words[word] = ids
             out.append(ids)
         return b"".join(out)
 
@@ -159,6 +164,13 @@ class Pieces:
         return (data[1:] if data.startswith(b" ") else data).decode("utf-8", "replace")
 
 
+def small(batches):
+    """The same rows in batches of few, as tokens and texts of a whole batch would fill a worker's memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 @functools.lru_cache(2)
 def pieces_of(model: bytes) -> Pieces:
     """The vocabulary of a model, with the words it has seen: kept by a Python worker from task to task."""
@@ -176,8 +188,8 @@ def encode(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column
 
     def work(batches):
         pieces = pieces_of(model)
-        for batch in batches:
-            found = [pieces.encode(t) for t in batch.column(1).to_pylist()]
+        for batch in small(batches):
+            found = [pieces.encode(t.as_py()) for t in batch.column(1)]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             tokens = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *found]))
             yield pa.RecordBatch.from_arrays([batch.column(0), tokens], ["id", "tokens"])
@@ -191,7 +203,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def work(batches):
         pieces = pieces_of(model)
-        for batch in batches:
+        for batch in small(batches):
             tokens = batch.column(1)
             flat, ends = tokens.flatten().to_numpy(), tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
             texts = [pieces.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])]
