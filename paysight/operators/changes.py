@@ -55,6 +55,75 @@ def apply_payment_changes(payments: DataFrame, payment_changes: DataFrame, as_of
     return latest_versions(change_candidates(payments, payment_changes, as_of)).select(*PAYMENT_COLUMNS)
 
 
+def existing_payments(payments: DataFrame, payment_changes: DataFrame, payment_deletions: DataFrame) -> DataFrame:
+    """The current row of every payment that wasn't removed, or was restored by a higher version since."""
+    state = latest_versions(change_candidates(payments, payment_changes))
+    removed = payment_deletions.groupBy("payment_id").agg(F.max("version").alias("removed_version"))
+    gone = (state["payment_id"] == removed["payment_id"]) & (F.col("removed_version") >= F.col("version"))
+    return state.join(removed, gone, "left_anti").select(*PAYMENT_COLUMNS)
+
+
+def payment_history(payments: DataFrame, payment_changes: DataFrame, payment_deletions: DataFrame) -> DataFrame:
+    """Every version of every payment with the time it was valid.
+
+    A version ends when the next one comes, or when the payment is removed: a removal ends the
+    highest version that isn't above its own, and the earliest removal of a version counts. Rows
+    without ``valid_to`` are the payments that exist now. Removals of unknown payments are ignored.
+    Everything about a payment is brought together once, by payment_id.
+    """
+    versions = change_candidates(payments, payment_changes).withColumn("removal", F.lit(False))
+    removals = payment_deletions.select("payment_id", "version", "deleted_at", F.lit(True).alias("removal"))
+    events = versions.unionByName(removals, allowMissingColumns=True).repartition("payment_id")
+    copies = Window.partitionBy("payment_id", "version", "removal").orderBy(F.desc("source_rank"), "changed_at", "deleted_at")
+    events = events.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    valid_from = F.coalesce("changed_at", "created_at")
+
+    order = Window.partitionBy("payment_id").orderBy("version", "removal")
+    so_far, later = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(1, Window.unboundedFollowing)
+    is_version = ~F.col("removal")
+    events = events.select(
+        "*",
+        valid_from.alias("valid_from"),
+        F.last(F.when(is_version, F.col("version")), ignorenulls=True).over(so_far).alias("ends"),
+        F.first(F.when(is_version, valid_from), ignorenulls=True).over(later).alias("replaced_at"),
+    )
+    removed_at = F.min("deleted_at").over(Window.partitionBy("payment_id", "ends"))
+    return (
+        events.withColumn("removed_at", removed_at)
+        .where(is_version)
+        .select(
+            "payment_id",
+            "version",
+            *PAYMENT_COLUMNS[1:],
+            "valid_from",
+            F.coalesce("removed_at", "replaced_at").alias("valid_to"),
+            F.col("removed_at").isNotNull().alias("deleted"),
+        )
+    )
+
+
+PAYMENT_HISTORY_SQL = """
+WITH v AS (
+  SELECT DISTINCT payment_id, version, merchant_id, status, method, provider, amount, created_at, finalized_at,
+         changed_at AS valid_from
+  FROM payment_changes
+  UNION ALL
+  SELECT DISTINCT payment_id, 1, merchant_id, status, method, provider, amount, created_at, finalized_at, created_at
+  FROM payments WHERE payment_id NOT IN (SELECT payment_id FROM payment_changes WHERE version = 1)
+), e AS (
+  SELECT d.payment_id, d.deleted_at, max(v.version) AS version
+  FROM (SELECT DISTINCT * FROM payment_deletions) d
+  JOIN v ON v.payment_id = d.payment_id AND v.version <= d.version
+  GROUP BY d.payment_id, d.version, d.deleted_at
+), g AS (SELECT payment_id, version, min(deleted_at) AS deleted_at FROM e GROUP BY 1, 2)
+SELECT v.payment_id, v.version, v.merchant_id, v.status, v.method, v.provider, v.amount, v.created_at, v.finalized_at,
+       v.valid_from,
+       coalesce(g.deleted_at, lead(v.valid_from) OVER (PARTITION BY v.payment_id ORDER BY v.version)) AS valid_to,
+       g.deleted_at IS NOT NULL AS deleted
+FROM v LEFT JOIN g ON g.payment_id = v.payment_id AND g.version = v.version
+"""
+
+
 def board_point_in_time(
     payments: DataFrame,
     payment_changes: DataFrame,

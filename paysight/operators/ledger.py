@@ -66,6 +66,49 @@ def backfill_daily_payment_rollup(payments: DataFrame, merchants: DataFrame, tz:
     return _rollup_by_name(p, merchants, tz)
 
 
+def rollup_differences(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Groups whose count or volume differs between two rollups, with both values.
+
+    A group that one of them lacks has count 0 and volume null there. Null names and providers are
+    groups like any other.
+    """
+    old = published.select(*ROLLUP_KEYS, F.col("payment_count").alias("old_count"), F.col("volume").alias("old_volume"))
+    new = corrected.select(*ROLLUP_KEYS, F.col("payment_count").alias("new_count"), F.col("volume").alias("new_volume"))
+    both = old.unionByName(new, allowMissingColumns=True).groupBy(*ROLLUP_KEYS).agg(
+        F.coalesce(F.max("old_count"), F.lit(0)).alias("old_count"),
+        F.max("old_volume").alias("old_volume"),
+        F.coalesce(F.max("new_count"), F.lit(0)).alias("new_count"),
+        F.max("new_volume").alias("new_volume"),
+    )
+    same = (F.col("old_count") == F.col("new_count")) & F.col("old_volume").eqNullSafe(F.col("new_volume"))
+    return both.where(~same)
+
+
+RESTATE_PAYMENT_ROLLUP_SQL = """
+WITH c AS (
+  SELECT payment_id, merchant_id, status, method, provider, amount, created_at, 1 AS version, 0 AS source_rank FROM payments
+  UNION ALL
+  SELECT payment_id, merchant_id, status, method, provider, amount, created_at, version, 1 FROM payment_changes
+), s AS (
+  SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY version DESC, source_rank DESC) AS rn FROM c
+), g AS (SELECT payment_id, max(version) AS removed FROM payment_deletions GROUP BY 1),
+p AS (
+  SELECT 0 AS new, payment_id, merchant_id, method, provider, amount, created_at FROM payments WHERE status = 'PAID'
+  UNION
+  SELECT 1, s.payment_id, merchant_id, method, provider, amount, created_at FROM s LEFT JOIN g ON g.payment_id = s.payment_id
+  WHERE rn = 1 AND status = 'PAID' AND coalesce(removed < version, true)
+), r AS (
+  SELECT CAST(timezone('America/Sao_Paulo', created_at) AS DATE) AS day, merchant, provider, method,
+         CAST(count(*) FILTER (WHERE new = 0) AS BIGINT) AS old_count,
+         CAST(sum(amount) FILTER (WHERE new = 0) AS DECIMAL(28,2)) AS old_volume,
+         CAST(count(*) FILTER (WHERE new = 1) AS BIGINT) AS new_count,
+         CAST(sum(amount) FILTER (WHERE new = 1) AS DECIMAL(28,2)) AS new_volume
+  FROM p JOIN merchants m ON m.merchant_id = p.merchant_id GROUP BY 1, 2, 3, 4
+)
+SELECT * FROM r WHERE old_count != new_count OR old_volume IS DISTINCT FROM new_volume
+"""
+
+
 def _adjustment_groups(adjustments: DataFrame, merchants: DataFrame, tz: str) -> DataFrame:
     """Adjustments summed per local minute, merchant_id and description, named."""
     groups = adjustments.groupBy(

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from paysight.functions.time import DEFAULT_TZ
 from paysight.operators import changes, ledger, quality
 from paysight.operators.common import declare_unique
-from paysight.schemas import ADJUSTMENT_ROLLUP, PAYMENT_ROLLUP, PAYMENTS, RAW_AMOUNTS
+from paysight.schemas import ADJUSTMENT_ROLLUP, PAYMENT_HISTORY, PAYMENT_ROLLUP, PAYMENTS, RAW_AMOUNTS
 from paysight.sinks.tables import VersionedTable, read_day_partitions, write_day_partitions, written_aside
 from paysight.sources.tables import Tables, load_payments_conformed
 
@@ -33,6 +33,37 @@ def backfill_daily_payment_rollup_job(spark: SparkSession, root: str, out: str,
     return read_day_partitions(spark, path, PAYMENT_ROLLUP)
 
 
+def restate_payment_rollup_job(spark: SparkSession, root: str, out: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Correct the published payment rollup after payments changed or were removed; every group that changes.
+
+    Only days with a difference are written. A day whose payments are all gone becomes an empty
+    partition. The differences are computed aside first, so the table isn't read while it is written;
+    over a table that is right already there are none, and nothing is written.
+    """
+    t = Tables(spark, root)
+    path = os.path.join(out, "payment_rollup")
+    published = read_day_partitions(spark, path, PAYMENT_ROLLUP)
+    existing = declare_unique(changes.existing_payments(t.payments, t.payment_changes, t.payment_deletions))
+    corrected = written_aside(ledger.backfill_daily_payment_rollup(existing, t.merchants, tz), "corrected-rollup")
+    changed = written_aside(ledger.rollup_differences(published, corrected), "rollup-differences")
+
+    days = changed.select("day").distinct()
+    filled = corrected.join(days, "day", "left_semi")
+    write_day_partitions(filled, path)
+    for row in days.join(filled, "day", "left_anti").collect():
+        nothing = spark.createDataFrame([], StructType([f for f in PAYMENT_ROLLUP.fields if f.name != "day"]))
+        nothing.write.mode("overwrite").parquet(os.path.join(path, f"day={row['day']}"))
+    return changed
+
+
+def payment_history_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write every version of every payment with the time it was valid, stored by the day it began."""
+    t = Tables(spark, root)
+    table = VersionedTable(spark, os.path.join(out, "payment_history"), PAYMENT_HISTORY, day_of="valid_from")
+    table.replace(changes.payment_history(t.payments, t.payment_changes, t.payment_deletions), skip_empty=False)
+    return table.read()
+
+
 def backfill_adjustment_rollup_job(spark: SparkSession, root: str, out: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Rebuild the uncapped adjustment rollup of every local day into day partitions."""
     t = Tables(spark, root)

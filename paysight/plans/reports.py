@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import activity, banking, changes, indicators, ledger, quality, snapshots, withdrawals
+from paysight.operators import activity, banking, changes, indicators, ledger, quality, snapshots, statements, withdrawals
 from paysight.functions.time import DEFAULT_AS_OF, instant
 from paysight.plans import maintenance, refresh
 from paysight.session import run_folder
@@ -216,6 +216,36 @@ def merchant_balance_drift(spark: SparkSession, root: str) -> DataFrame:
     return ledger.merchant_balance_drift(t.merchants, t.opening_balances, t.payments, t.adjustments)
 
 
+def merchant_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Every movement of every merchant's money with the balance after it."""
+    t = Tables(spark, root)
+    return statements.merchant_statement(t.payments, t.adjustments, t.opening_balances, t.merchants)
+
+
+def payout_reserve_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """For every hour with withdrawals, whether the payout reserve held enough for the next 24 hours."""
+    t = Tables(spark, root)
+    return statements.payout_reserve_coverage(t.payments, t.bank_balances)
+
+
+def exported_balance_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant's newest balance in the external balance sheet against the stored one."""
+    t = Tables(spark, root)
+    return statements.exported_balance_check(t.raw_amounts, t.merchants)
+
+
+def payment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every payment with the time it was valid."""
+    return maintenance.payment_history_job(spark, root, run_folder(spark, "payment-history"))
+
+
+def restate_payment_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the payment rollup of the extract, correct it by later changes and removals; the groups that change."""
+    out = run_folder(spark, "restated-rollup")
+    maintenance.backfill_daily_payment_rollup_job(spark, root, out)
+    return maintenance.restate_payment_rollup_job(spark, root, out)
+
+
 def monthly_fee_revenue_history(spark: SparkSession, root: str) -> DataFrame:
     """Fee revenue per merchant for every local month of the history."""
     t = Tables(spark, root)

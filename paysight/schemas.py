@@ -4,6 +4,7 @@ All times are instants (``TimestampType``); money is exact decimal.
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -79,7 +80,12 @@ RAW_AMOUNTS = StructType(
 
 OPENING_BALANCES = StructType([StructField("merchant_id", LongType()), StructField("balance", DecimalType(18, 4))])
 
+PAYMENT_DELETIONS = StructType(
+    [StructField("payment_id", LongType()), StructField("version", LongType()), StructField("deleted_at", TimestampType())]
+)
+
 TABLES = {
+    "payment_deletions": PAYMENT_DELETIONS,
     "opening_balances": OPENING_BALANCES,
     "payments": PAYMENTS,
     "payment_changes": PAYMENT_CHANGES,
@@ -107,6 +113,17 @@ PAYMENT_ROLLUP = StructType(
     ]
 )
 
+PAYMENT_HISTORY = StructType(
+    [
+        PAYMENTS["payment_id"],
+        StructField("version", LongType()),
+        *PAYMENTS.fields[1:],
+        StructField("valid_from", TimestampType()),
+        StructField("valid_to", TimestampType()),
+        StructField("deleted", BooleanType()),
+    ]
+)
+
 ADJUSTMENT_ROLLUP = StructType(
     [
         StructField("day", DateType()),

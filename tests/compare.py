@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLE_NAMES = ["payments", "payment_changes", "merchants", "adjustments", "bank_balances", "raw_amounts", "opening_balances"]
+TABLE_NAMES = ["payments", "payment_changes", "merchants", "adjustments", "bank_balances", "raw_amounts", "opening_balances", "payment_deletions"]
 
 
 def data_dir(scale: str) -> str:
