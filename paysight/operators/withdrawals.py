@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.functions.time import (
@@ -31,7 +31,7 @@ from paysight.functions.time import (
     trunc_wall,
     ts,
 )
-from paysight.operators.common import merchant_names, ratio, withdrawals
+from paysight.operators.common import PIXOUT, merchant_names, paid, ratio, unique_payments, withdrawals
 
 THIRTY_DAYS = timedelta(days=30)
 GRAINS = ("1h", "12h", "1d")
@@ -175,6 +175,28 @@ def withdrawal_anomaly_alerts(
     )
 
 
+def hourly_withdrawal_levels(payments: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Withdrawn volume of every merchant and UTC hour, against its hours of the 30 days up to then.
+
+    Hours without a withdrawal don't count. The running mean and deviation see one row for each
+    merchant and hour, however many withdrawals it had.
+    """
+    rows = payments.where(paid(PIXOUT) & F.col("finalized_at").isNotNull())
+    rows = unique_payments(rows.select("payment_id", "merchant_id", "amount", "finalized_at"))
+    hours = rows.groupBy("merchant_id", F.floor(F.unix_seconds("finalized_at") / 3600).alias("h"))
+    hours = hours.agg(F.sum("amount").cast("decimal(28,2)").alias("volume"))
+    month = Window.partitionBy("merchant_id").orderBy("h").rangeBetween(1 - 30 * 24, 0)
+    volume = F.col("volume").cast("double")
+    levels = hours.select(
+        "merchant_id",
+        F.timestamp_seconds(F.col("h") * 3600).alias("hour"),
+        "volume",
+        F.avg(volume).over(month).alias("mean_1h_volume"),
+        F.stddev_samp(volume).over(month).alias("std_1h_volume"),
+    )
+    return levels.join(merchant_names(merchants), "merchant_id")
+
+
 def withdrawal_settlement_latency(
     payments: DataFrame, merchants: DataFrame, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ, accuracy: int = 10000
 ) -> DataFrame:

@@ -105,7 +105,7 @@ def stream_merchant_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_withdrawal_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Raise withdrawal anomaly alerts as withdrawals stream in."""
+    """One alert for each merchant and hour with unusually large withdrawals."""
     out, chk = _folders(spark, "stream-withdrawal-alerts")
     src = _source(spark, root, "payments", PAYMENTS)
     jobs.run(jobs.stream_withdrawal_alerts(src, Tables(spark, root).merchants, out, chk))
@@ -165,27 +165,19 @@ def _streamed_board_sql() -> str:
 STREAM_MERCHANT_INDICATORS_SQL = _streamed_board_sql()
 
 
-def _streamed_alerts_sql() -> str:
-    from paysight.operators.withdrawals import WITHDRAWAL_ANOMALY_ALERTS_SQL
-
-    clock = (
-        "(SELECT max(finalized_at) FROM payments"
-        " WHERE status = 'PAID' AND method = 'PIXOUT' AND finalized_at IS NOT NULL)"
-    )
-    # The batch alert statement is written for as_of 2024-02-14 20:30 UTC; each
-    # of its bounds becomes the same offset from the newest settlement.
-    bounds = {
-        "TIMESTAMPTZ '2024-02-14 20:30:00+00'": clock,
-        "TIMESTAMPTZ '2024-01-15 20:30:00+00'": f"({clock} - INTERVAL 720 HOUR)",
-        "TIMESTAMPTZ '2024-02-13 20:30:00+00'": f"({clock} - INTERVAL 24 HOUR)",
-        "TIMESTAMPTZ '2024-02-14 19:30:00+00'": f"({clock} - INTERVAL 1 HOUR)",
-        "TIMESTAMPTZ '2024-02-14 08:30:00+00'": f"({clock} - INTERVAL 12 HOUR)",
-    }
-    sql = WITHDRAWAL_ANOMALY_ALERTS_SQL
-    for literal, expression in bounds.items():
-        sql = sql.replace(literal, expression)
-    return f"SELECT a.*, {clock} AS as_of FROM ({sql}) a"
-
-
-# Alerts over the drained stream, at the newest settlement it read.
-STREAM_WITHDRAWAL_ALERTS_SQL = _streamed_alerts_sql()
+STREAM_WITHDRAWAL_ALERTS_SQL = """
+WITH w AS (
+  SELECT DISTINCT payment_id, merchant_id, amount, finalized_at FROM payments
+  WHERE status = 'PAID' AND method = 'PIXOUT' AND finalized_at IS NOT NULL
+), h AS (
+  SELECT merchant_id, date_trunc('hour', finalized_at) AS hour, CAST(sum(amount) AS DECIMAL(28,2)) AS volume FROM w GROUP BY 1, 2
+), l AS (
+  SELECT *, avg(CAST(volume AS DOUBLE)) OVER month AS mean_1h_volume,
+         stddev_samp(CAST(volume AS DOUBLE)) OVER month AS std_1h_volume
+  FROM h WINDOW month AS (PARTITION BY merchant_id ORDER BY hour RANGE BETWEEN INTERVAL 719 HOUR PRECEDING AND CURRENT ROW)
+)
+SELECT l.merchant_id, m.merchant, hour, volume, mean_1h_volume, std_1h_volume,
+       (CAST(volume AS DOUBLE) - mean_1h_volume) / std_1h_volume AS z_score
+FROM l JOIN merchants m ON m.merchant_id = l.merchant_id
+WHERE std_1h_volume > 0 AND (CAST(volume AS DOUBLE) - mean_1h_volume) / std_1h_volume > 3
+"""

@@ -32,16 +32,17 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
-def write_day_partitions(df: DataFrame, path: str, day_col: str = "day") -> None:
-    """Replace the ``day_col`` partitions present in ``df`` under ``path``; keep the others.
+def write_day_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions by ``columns`` (default: day) present in ``df`` under ``path``; keep the others.
 
     Rows are brought together by day first, so a day gets few files, and a large day more than one.
     """
+    columns = columns or ("day",)
     (
-        df.hint("rebalance", F.col(day_col))
+        df.hint("rebalance", *map(F.col, columns))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
+        .partitionBy(*columns)
         .parquet(path)
     )
 

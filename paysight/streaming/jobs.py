@@ -50,9 +50,9 @@ from paysight.operators.common import PIX_METHODS, PIXOUT, lookup_join, merchant
 from paysight.operators.indicators import board_rows, stamp_indicator_board
 from paysight.operators.ledger import ROLLUP_KEYS
 from paysight.operators.quality import payment_rule_breaks
-from paysight.operators.withdrawals import withdrawal_anomaly_alerts
+from paysight.operators.withdrawals import hourly_withdrawal_levels
 from paysight.schemas import PAYMENT_COLUMNS, PAYMENT_ROLLUP, PAYMENTS, STAMPED_BOARD
-from paysight.sinks.tables import KeyedLog, VersionedTable, read_day_partitions, write_day_partitions
+from paysight.sinks.tables import KeyedLog, VersionedTable, read_day_partitions, utc_day, write_day_partitions
 
 TOTAL = DecimalType(28, 2)
 
@@ -558,52 +558,52 @@ def read_board(spark: SparkSession, board_out: str) -> DataFrame:
 
 # --- withdrawal alerts --------------------------------------------------------------
 
-ALERTS = StructType(
+WITHDRAWAL_LOG = StructType([*PAYMENTS.fields, StructField("batch_id", LongType()), StructField("settled", DateType())])
+LEVELS = StructType(
     [
         StructField("merchant_id", LongType()),
-        StructField("merchant", StringType()),
-        StructField("withdrawn_1h", TOTAL),
+        StructField("hour", TimestampType()),
+        StructField("volume", TOTAL),
         StructField("mean_1h_volume", DoubleType()),
         StructField("std_1h_volume", DoubleType()),
-        StructField("z_score", DoubleType()),
-        StructField("as_of", TimestampType()),
+        StructField("merchant", StringType()),
     ]
 )
 
 
 def stream_withdrawal_alerts(
-    payments: DataFrame,
-    merchants: DataFrame,
-    out: str,
-    checkpoint: str,
-    tz: str = DEFAULT_TZ,
-    k: float = 3.0,
-    trigger_now: bool = True,
+    payments: DataFrame, merchants: DataFrame, out: str, checkpoint: str, trigger_now: bool = True
 ) -> StreamingQuery:
-    """Raise withdrawal anomaly alerts as withdrawals stream in.
+    """Keep the level of every merchant's hourly withdrawals current, from which ``read_alerts`` tells the unusual hours.
 
-    Paid withdrawals are appended to a log partitioned by batch id (a replay
-    rewrites only its own partition). After each batch the alerts are
-    recomputed at as_of = the newest settlement read, from the logged
-    withdrawals of the last 30 days (copies removed on read), and published
-    in full.
+    Paid withdrawals are logged by batch and day of settlement (a replay rewrites only its own
+    partitions). A batch changes the levels of its own days and of the 30 days after them, so only
+    these are computed anew, from the withdrawals of the 30 days before on. An hour keeps its alert
+    for good, unless late withdrawals change what was usual; how the input is split into batches
+    makes no difference.
     """
     spark = payments.sparkSession
-    log_path = os.path.join(out, "withdrawals")
-    alerts = VersionedTable(spark, os.path.join(out, "alerts"), ALERTS)
+    log_path, levels_path = os.path.join(out, "withdrawals"), os.path.join(out, "levels")
+    month = timedelta(days=30)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(paid(PIXOUT) & F.col("finalized_at").isNotNull()).select(*PAYMENT_COLUMNS)
-        write_day_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), log_path, "batch_id")
-        logged = read_day_partitions(spark, log_path, PAYMENTS)
-        end = max_instant(logged, "finalized_at")
-        if end is None:
+        new = new.withColumn("settled", utc_day(F.col("finalized_at"))).withColumn("batch_id", F.lit(batch_id))
+        write_day_partitions(new, log_path, "batch_id", "settled")
+        logged = read_day_partitions(spark, log_path, WITHDRAWAL_LOG)
+        first, last = logged.where(F.col("batch_id") == batch_id).agg(F.min("settled"), F.max("settled")).first()
+        if first is None:
             return
-        found = withdrawal_anomaly_alerts(logged, merchants, end, tz, k).withColumn("as_of", F.lit(end))
-        alerts.replace(found, skip_empty=False, version=batch_id + 1)
+        near = logged.where(F.col("settled").between(first - month, last + month))
+        levels = hourly_withdrawal_levels(near, merchants).withColumn("day", utc_day(F.col("hour")))
+        write_day_partitions(levels.where(F.col("day") >= F.lit(first)), levels_path)
 
     return _start(payments, checkpoint, handle, mode="append", trigger_now=trigger_now)
 
 
-def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, os.path.join(out, "alerts"), ALERTS).read()
+def read_alerts(spark: SparkSession, out: str, k: float = 3.0) -> DataFrame:
+    """One alert for each merchant and hour whose withdrawals exceed the mean by more than ``k`` deviations."""
+    levels = read_day_partitions(spark, os.path.join(out, "levels"), LEVELS)
+    score = (F.col("volume").cast("double") - F.col("mean_1h_volume")) / F.col("std_1h_volume")
+    unusual = levels.where(F.col("std_1h_volume") > 0).withColumn("z_score", score).where(F.col("z_score") > k)
+    return unusual.select("merchant_id", "merchant", "hour", "volume", "mean_1h_volume", "std_1h_volume", "z_score")

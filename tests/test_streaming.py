@@ -173,29 +173,28 @@ def test_stream_merchant_indicators_equals_batch(spark):
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), "streamed board")
 
 
-def test_stream_withdrawal_alerts_fire_like_batch(spark, merchants, scratch_dir):
-    from paysight.operators import withdrawals
-
-    base = [
+def test_withdrawal_alerts_last_and_do_not_depend_on_batches(spark, merchants, scratch_dir):
+    usual = [
         _pay(100 + i, 1, "PAID", "PIXOUT", T0 - timedelta(days=3), T0 - timedelta(hours=5 + i), amount=str(10 + 5 * (i % 3)))
         for i in range(20)
     ]
     spike = [_pay(200, 1, "PAID", "PIXOUT", T0 - timedelta(days=1), T0 - timedelta(minutes=10), amount="5000.00")]
-    out, chk = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
-    _drain_twice(
-        spark,
-        os.path.join(scratch_dir, "in"),
-        PAYMENTS,
-        "payments",
-        lambda src: jobs.stream_withdrawal_alerts(src, merchants, out, chk),
-        [base[:10], base[10:]],
-        [spike, spike],
-    )
-    got = jobs.read_alerts(spark, out).drop("as_of")
-    allrows = spark.createDataFrame(base + spike, PAYMENTS)
-    want = withdrawals.withdrawal_anomaly_alerts(allrows, merchants, T0 - timedelta(minutes=10))
-    assert_same_rows(rows_of_spark(got), rows_of_spark(want), "alerts")
-    assert [r.merchant_id for r in got.collect()] == [1]
+    later = [_pay(300 + i, 1, "PAID", "PIXOUT", T0, T0 + timedelta(days=20 * i, hours=1), amount="12.00") for i in range(4)]
+    found = []
+    for number, (first, second) in enumerate([([usual, spike], [spike, later]), ([later + spike], [usual[:7], usual[7:]])]):
+        out, chk = os.path.join(scratch_dir, f"t{number}"), os.path.join(scratch_dir, f"c{number}")
+        _drain_twice(
+            spark,
+            os.path.join(scratch_dir, f"in{number}"),
+            PAYMENTS,
+            "payments",
+            lambda src: jobs.stream_withdrawal_alerts(src, merchants, out, chk),
+            first,
+            second,
+        )
+        found.append(rows_of_spark(jobs.read_alerts(spark, out)))
+    assert_same_rows(*found, "alerts")
+    assert [(r[0], r[2], r[3]) for r in found[0][1]] == [(1, "2024-02-14 11:00:00", 5000.0)]
 
 
 def test_payment_state_compaction_keeps_results(spark, scratch_dir):
