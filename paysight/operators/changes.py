@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.functions.time import DEFAULT_TZ, instant, ts
+from paysight.operators.common import declare_unique
 from paysight.operators.indicators import board_rows, board_sql, merchant_indicators
 from paysight.schemas import PAYMENT_COLUMNS
 
@@ -124,6 +125,19 @@ FROM v LEFT JOIN g ON g.payment_id = v.payment_id AND g.version = v.version
 """
 
 
+def board_payments(payments: DataFrame, payment_changes: DataFrame, as_of=POINT_IN_TIME, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The payments that the indicator board at a past instant reads, as they stood then; one row each.
+
+    Extract rows outside the board's periods are dropped before versions are
+    resolved: a change row always outranks the extract row of its payment,
+    so dropping extract rows the board would ignore never changes the winner
+    of a row it keeps. Change rows are all considered.
+    """
+    relevant = payments.where(board_rows(as_of, tz))
+    state = latest_versions(change_candidates(relevant, payment_changes, as_of)).select(*PAYMENT_COLUMNS)
+    return declare_unique(state.where(board_rows(as_of, tz)))
+
+
 def board_point_in_time(
     payments: DataFrame,
     payment_changes: DataFrame,
@@ -133,14 +147,10 @@ def board_point_in_time(
 ) -> DataFrame:
     """The indicator board replayed at a past instant from the payment state as it stood then.
 
-    Extract rows outside the board's periods are dropped before versions are
-    resolved: a change row always outranks the extract row of its payment,
-    so dropping extract rows the board would ignore never changes the winner
-    of a row it keeps. Change rows are all kept.
+    The board reads its payments three times. A job saves resolving them each time by writing
+    ``board_payments`` first.
     """
-    relevant = payments.where(board_rows(as_of, tz))
-    state = latest_versions(change_candidates(relevant, payment_changes, as_of)).select(*PAYMENT_COLUMNS)
-    return merchant_indicators(state, merchants, as_of, tz)
+    return merchant_indicators(board_payments(payments, payment_changes, as_of, tz), merchants, as_of, tz)
 
 
 APPLY_PAYMENT_CHANGES_SQL = """

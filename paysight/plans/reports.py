@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paysight.operators import activity, banking, changes, indicators, ledger, quality, snapshots, statements, withdrawals
 from paysight.functions.time import DEFAULT_AS_OF, instant
 from paysight.plans import maintenance, refresh
+from paysight.operators.common import declare_unique
 from paysight.session import run_folder
+from paysight.sinks.tables import written_aside
 from paysight.sources import tables
 from paysight.sources.tables import Tables
 
@@ -318,7 +320,8 @@ def apply_payment_changes(spark: SparkSession, root: str) -> DataFrame:
 def board_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     """The indicator board replayed at a past instant from the payment state as it stood then."""
     t = Tables(spark, root)
-    return changes.board_point_in_time(t.payments, t.payment_changes, t.merchants)
+    state = declare_unique(written_aside(changes.board_payments(t.payments, t.payment_changes), "board-payments"))
+    return indicators.merchant_indicators(state, t.merchants, changes.POINT_IN_TIME)
 
 
 def payments_in_range(spark: SparkSession, root: str) -> DataFrame:
