@@ -6,7 +6,8 @@ name, class and id, its depth and its siblings. Gradient-boosted trees, trained
 on pages whose elements declare what they are, judge whether an element belongs
 to the article. Decoding goes from the root down: an element that is judged
 furniture closes its whole subtree, so no menu inside an article and no article
-inside a menu can contradict it.
+inside a menu can contradict it. An element with most of the page's text outside
+links is never furniture, whatever its names say: layouts are named after their parts.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins
 CLOSES_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
+BLOCKS = frozenset("p pre blockquote li td h1 h2 h3 h4 h5 h6".split())
 SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"li": {"ul", "ol", "menu"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
 # Words in tag names, classes, ids and roles that tell what an element is for.
@@ -53,6 +55,7 @@ class Node:
     children: list = field(default_factory=list)  # elements and texts in page order
     chars: int = 0
     linked: int = 0
+    free: int = 0  # characters that are shown and not linked
     tags: int = 1
     depth: int = 0
     place: int = 0
@@ -68,13 +71,21 @@ class Tree(HTMLParser):
         self.feed(html)
         self.close()
         for node in reversed(self.nodes):
+            node.free += sum(len(c.strip()) for c in node.children if isinstance(c, str))
             if node.tag == "a":
                 node.linked = node.chars
+            if node.tag == "a" or node.tag in HIDDEN:
+                node.free = 0
             if node.parent:
+                node.parent.free += node.free
                 node.parent.chars += node.chars
                 node.parent.linked += node.linked
                 node.parent.tags += node.tags
 
+    def mostly(self, node: Node) -> bool:
+        """Whether the element holds most of the page's text outside links."""
+        return 2 * node.free > self.root.free
+
     def _leave(self, tags, stop=()) -> None:
         node = self.at
         while node.parent and node.tag not in tags:
@@ -191,30 +202,41 @@ class BoostedTrees:
 def declared(tree: Tree) -> list[tuple[Node, int]]:
     """Elements with a label from what they or the elements around them declare: article (1) or furniture (0).
 
-    Elements between those, such as the page itself, hold both and have no label.
+    Elements between those, such as the page itself, hold both and have no label. Where no article is
+    marked outside furniture, the innermost element with most of the text counts as one, single blocks
+    such as paragraphs aside.
     """
-    out, known = [], {id(tree.root): None}
-    for node in tree.nodes[1:]:
-        label = known[id(node.parent)]
-        if label != 0 and node.names & set(FURNITURE):
-            label = 0
-        elif label is None and node.tag in ("article", "main"):
-            label = 1
-        known[id(node)] = label
-        if label is not None and node.tag not in HIDDEN and node.chars:
-            out.append((node, label))
-    return out
+    furniture = inherited(tree, lambda node: bool(node.names & set(FURNITURE)) and not tree.mostly(node))
+    starts = {id(n) for n in tree.nodes if n.tag in ("article", "main") and n.chars and id(n) not in furniture}
+    starts = starts or {id(n) for n in [n for n in tree.nodes if tree.mostly(n) and n.tag not in INLINE | BLOCKS][-1:]}
+    article = inherited(tree, lambda node: id(node) in starts)
+    shown = [n for n in tree.nodes[1:] if n.tag not in HIDDEN and n.chars]
+    return [(n, int(id(n) not in furniture)) for n in shown if id(n) in furniture or id(n) in article]
+
+
+def inherited(tree: Tree, holds) -> set[int]:
+    """Identities of the elements for which ``holds`` is true, and of all elements in them."""
+    found = set()
+    for node in tree.nodes:
+        if id(node.parent) in found or holds(node):
+            found.add(id(node))
+    return found
 
 
 def fit(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", most_pages: int = 400) -> BoostedTrees:
-    """Train on the declared elements of at most ``most_pages`` pages, chosen by a hash of their id.
+    """Train on the declared elements of at most ``most_pages`` pages, chosen by a hash of their id."""
+    rows = pages.select(F.col(id_column).alias("_id"), F.col(html_column).alias("_html")).where("_html is not null")
+    sample = rows.orderBy(F.xxhash64("_id"), "_id").limit(most_pages).collect()
+    return trained([example for r in sample for example in declared(Tree(r["_html"]))])
+
+
+def trained(elements: list[tuple[Node, int]]) -> BoostedTrees:
+    """Trees that tell the labelled elements apart.
 
     Half of the examples lose the features that come from names, so that the trees also learn what articles
     look like where nothing is declared. Without examples of both sorts every element counts as article.
     """
-    rows = pages.select(F.col(id_column).alias("_id"), F.col(html_column).alias("_html")).where("_html is not null")
-    sample = rows.orderBy(F.xxhash64("_id"), "_id").limit(most_pages).collect()
-    examples = [(features(node), label) for r in sample for node, label in declared(Tree(r["_html"]))]
+    examples = [(features(node), label) for node, label in elements]
     if len({label for _, label in examples}) < 2:
         return BoostedTrees(base=1.0)
     x, y = np.array([f for f, _ in examples], float), np.array([label for _, label in examples], float)
@@ -226,12 +248,18 @@ def fit(pages: DataFrame, id_column: str = "page_id", html_column: str = "html",
 def main_text(html: str, model: BoostedTrees) -> str:
     """The article's blocks in page order, one to a line; white space within a block is one space.
 
-    Where elements are marked as the article, only they are read. Inline elements follow the block they are in.
+    Where elements outside furniture are marked as the article, only they are read. Inline elements
+    without a telling name follow the block they are in.
     """
     tree = Tree(html)
-    judged = [n for n in tree.nodes if n.tag not in INLINE and n.tag not in HIDDEN]
+    judged = [n for n in tree.nodes if n.tag not in HIDDEN and (n.tag not in INLINE or n.names)]
     scores = dict(zip(map(id, judged), model.score(np.array([features(n) for n in judged], float)))) if judged else {}
-    marked = [n for n in tree.nodes if n.tag in ("article", "main") and n.chars]
+
+    def rejected(node):
+        return node.parent is not None and node.tag not in ("article", "main") and scores.get(id(node), 0) < 0 and not tree.mostly(node)
+
+    furniture = inherited(tree, lambda node: bool(node.names & set(FURNITURE)) and rejected(node))
+    marked = [n for n in tree.nodes if n.tag in ("article", "main") and n.chars and id(n) not in furniture]
     blocks, words = [], []
 
     def end_block():
@@ -253,8 +281,7 @@ def main_text(html: str, model: BoostedTrees) -> str:
             words.append(" ")
         elif item.tag not in HIDDEN:
             starts = item.tag in ("article", "main")
-            closed = item.parent is not None and not starts and (bool(item.names & set(FURNITURE)) or (inside and item.tag not in INLINE and scores[id(item)] < 0))
-            if closed:
+            if id(item) in furniture or (inside and rejected(item)):
                 continue
             if item.tag not in INLINE:
                 end_block()

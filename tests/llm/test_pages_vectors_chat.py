@@ -25,6 +25,20 @@ def test_main_text_of_an_article(spark):
     assert found[30] == found[31] == "" and len(found) == 33
 
 
+def test_main_text_in_named_wrappers_and_beside_teasers():
+    # Made-up pages: a layout named after its side bar, and teasers that are marked as articles.
+    text = "<h1>Title {n}</h1><p>The first paragraph tells what happened by the river that day.</p><p>The second one says why it did.</p>"
+    menu = '<nav><a href="/">Home</a> <a href="/x">More</a></nav>'
+    aside = '<aside class="sidebar"><article><a href="/1">Other news</a> of the day</article><article>Short teaser</article></aside>'
+    wrapped = f'{menu}<div class="layout has-sidebar"><article>{text}</article>{aside}</div><footer>About us</footer>'
+    plain = f'{menu}<div class="page"><div>{text}</div>{aside}</div><footer>About us</footer>'
+    wanted = "Title 7\nThe first paragraph tells what happened by the river that day.\nThe second one says why it did."
+    for kinds in ([wrapped], [plain], [wrapped, plain], [PAGE, wrapped, plain]):
+        examples = [e for n in range(60) for kind in kinds for e in pages.declared(pages.Tree(kind.format(n=n)))]
+        model = pages.trained(examples)
+        assert [pages.main_text(kind.format(n=7), model) for kind in (wrapped, plain)] == [wanted] * 2, kinds
+
+
 def test_links_of_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(60, 16))
