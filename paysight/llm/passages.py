@@ -8,8 +8,9 @@ shortest passage count, so there are few.
 
 Over the stretches of that length, the windows of several functions are cut
 where any of them changes. Stretches in different documents that agree in the
-smallest hashes of a group of functions are very likely alike. Each is compared
-with one that stands for all of them, shingle by shingle, before it is reported.
+smallest hashes of a group of functions are very likely alike. Two runs of such
+stretches are laid over each other at the shingle with the smallest hash, and
+each stretch in their overlap is compared before it is reported.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from paysight.session import run_folder
 
 SHINGLE, PASSAGE, ALIKE = 5, 50, 0.8  # words, words, share of common shingles
 GROUPS, TOGETHER = 2, 2  # signatures for each stretch, hash functions in each
+WIDTH = PASSAGE - SHINGLE + 1  # shingles in a stretch
+PLACE = np.uint64((1 << 24) - 1)  # the low bits of a hash give way to the shingle's place
 MULTIPLIERS = np.random.default_rng(9).integers(1, 1 << 63, GROUPS * TOGETHER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -53,22 +56,41 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def signatures(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each group of functions, where its smallest hashes change, and their joint signature from there on."""
-    width = PASSAGE - SHINGLE + 1
-    if len(hashes) < width:
+def signatures(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each group of functions its runs of stretches with one joint signature.
+
+    A run has the signature, its first and last stretch, and the place of the first function's smallest
+    shingle: in copies of a passage it is the same shingle, whatever stands around them.
+    """
+    if len(hashes) < WIDTH:
         return []
-    out = []
+    out, places = [], np.arange(len(hashes), dtype=np.uint64) & PLACE
     for group in range(GROUPS):
-        joint = np.zeros(len(hashes) - width + 1, np.uint64)
-        for factor in MULTIPLIERS[group * TOGETHER : (group + 1) * TOGETHER]:
+        joint = np.zeros(len(hashes) - WIDTH + 1, np.uint64)
+        for factor in MULTIPLIERS[group * TOGETHER : (group + 1) * TOGETHER][::-1]:
             mixed = (hashes ^ (hashes >> np.uint64(32))) * factor
-            joint = (joint ^ smallest(mixed ^ (mixed >> np.uint64(32)), width)) * np.uint64(0xD6E8FEB86659FD93)
+            least = smallest((mixed ^ (mixed >> np.uint64(32))) & ~PLACE | places, WIDTH)
+            joint = (joint ^ (least & ~PLACE)) * np.uint64(0xD6E8FEB86659FD93)
+            joint ^= joint >> np.uint64(32)
         starts = np.concatenate([[0], np.flatnonzero(joint[1:] != joint[:-1]) + 1])
-        out.append((starts, joint[starts] ^ np.uint64(group)))
+        stops = np.append(starts[1:], len(joint)) - 1
+        anchors = starts + ((least[starts] - starts.astype(np.uint64)) & PLACE).astype(np.int64)
+        out.append((joint[starts] ^ np.uint64(group), starts, stops, anchors))
     return out
 
 
+def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the stretches that start at each place of two equally long rows of shingles are alike."""
+    found = np.convolve(a == b, np.ones(WIDTH, int), "valid") == WIDTH
+    rest = np.flatnonzero(~found)
+    if len(rest):
+        views = [np.lib.stride_tricks.sliding_window_view(x, WIDTH)[rest] for x in (a, b)]
+        count = lambda x: 1 + (np.diff(np.sort(x, 1), axis=1) != 0).sum(1)
+        one, other, either = count(views[0]), count(views[1]), count(np.concatenate(views, 1))
+        found[rest] = one + other - either >= ALIKE * either
+    return found
+
+
 def _stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder as Parquet, which takes a third of a checkpoint's space."""
     folder = run_folder(df.sparkSession, "passages")
@@ -76,22 +98,61 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _windows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``signature``, ``id``, ``start`` (first word) of each run of stretches with one signature."""
+def _windows(docs: DataFrame) -> DataFrame:
+    """``signature``, ``id``, ``start``, ``stop``, ``anchor`` of each run of stretches with one signature."""
 
     def work(batches):
         for batch in batches:
             found = [
-                (joint.view(np.int64), np.full(len(starts), key), starts.astype(np.int32))
+                (joint.view(np.int64), np.full(len(starts), key), *(x.astype(np.int32) for x in (starts, stops, anchors)))
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                for starts, joint in signatures(shingle_hashes(text))
+                for joint, starts, stops, anchors in signatures(shingle_hashes(text))
             ]
             if found:
                 columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns, ["signature", "id", "start"])
+                yield pa.RecordBatch.from_arrays(columns, ["signature", "id", "start", "stop", "anchor"])
+
+    return docs.mapInArrow(work, "signature long, id long, start int, stop int, anchor int")
+
+
+def _shingles(docs: DataFrame) -> DataFrame:
+    """``id``, ``shingles`` (half of each hash, which is enough to tell those of two stretches apart)."""
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).cast("binary").alias("text"))
-    return rows.mapInArrow(work, "signature long, id long, start int")
+    def work(batches):
+        for batch in batches:
+            made = [shingle_hashes(text).astype("<u4").tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], ["id", "shingles"])
+
+    return docs.mapInArrow(work, "id long, shingles binary")
+
+
+def _verified(runs: DataFrame, others: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``id``, ``start``, ``stop``, ``peer``: stretches of ``runs`` and ``others`` that are alike, seen from both sides."""
+    theirs = others.select("signature", F.col("id").alias("peer"), *[F.col(c).alias(f"_{c}") for c in ("start", "stop", "anchor")])
+    shift = F.col("_anchor") - F.col("anchor")
+    pairs = runs.join(theirs, "signature").where("id != peer").select(
+        "id", "peer", shift.alias("shift"), F.greatest("start", F.col("_start") - shift).alias("low"), F.least("stop", F.col("_stop") - shift).alias("high")
+    )
+    # Runs of one pair of documents that lie near each other are compared in one go.
+    near = pairs.where("low <= high").groupBy("id", "peer", "shift", F.floor(F.col("low") / 256).alias("near"))
+    pairs = near.agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("near")
+    cut = lambda first: F.substring("shingles", 4 * first + 1, 4 * (F.col("high") - F.col("low") + WIDTH))
+    own = pairs.join(shingles, "id").select(*pairs.columns, cut(F.col("low")).alias("own"))
+    both = own.join(shingles.withColumnRenamed("id", "peer"), "peer")
+    both = both.select("id", "peer", "shift", "low", "own", cut(F.col("low") + F.col("shift")).alias("other"))
+
+    def compare(batches):
+        for batch in batches:
+            out = []
+            for key, peer, shift, low, own, other in zip(*(column.to_pylist() for column in batch.columns)):
+                edges = np.diff(alike(np.frombuffer(own, "<u4"), np.frombuffer(other, "<u4")).astype(np.int8), prepend=0, append=0)
+                for start, stop in zip(np.flatnonzero(edges > 0) + low, np.flatnonzero(edges < 0) + low - 1):
+                    out += [(key, start, stop, peer), (peer, start + shift, stop + shift, key)]
+            columns = zip(*out) if out else [[]] * 4
+            types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "start", "stop", "peer"])
+
+    return settle(both.mapInArrow(compare, "id long, start int, stop int, peer long"))
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -102,42 +163,23 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     of its 5-word shingles in common with the peer's. Touching stretches are one passage. Ids are
     not null and unique; null and short texts have no passages.
     """
-    windows = _stored(_windows(docs, id_column, text_column))
-    first = F.min(F.struct("id", "start")).alias("first")
-    shared = windows.groupBy("signature").agg(first, F.max("id").alias("last")).where("first.id < last")
-    shared = shared.select("signature", F.col("first.id").alias("peer"), F.col("first.start").alias("at"))
-    pairs = _stored(windows.join(shared, "signature").where("id != peer").select("id", "start", "peer", "at").distinct())
-
-    # Both sides' shingles, fetched for the stretches in question only.
-    places = pairs.select("id", "start").union(pairs.select("peer", "at")).distinct()
-    wanted = places.groupBy("id").agg(F.sort_array(F.collect_list("start")).alias("starts")).withColumnRenamed("id", "_id")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).cast("binary").alias("text"))
-    width = PASSAGE - SHINGLE + 1
-
-    def cut(batches):
-        for batch in batches:
-            for key, text, starts in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                hashes = shingle_hashes(text).astype(np.uint32).view(np.int32)  # half of each hash is enough to tell 46 apart
-                found = [np.unique(hashes[s : s + width]) for s in starts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(starts), pa.int64()), pa.array(starts, pa.int32()), pa.array(found, pa.list_(pa.int32()))], ["id", "start", "shingles"]
-                )
-
-    joined = texts.join(wanted, F.col("id") == F.col("_id")).select("id", "text", "starts")
-    shingles = _stored(joined.mapInArrow(cut, "id long, start int, shingles array<int>"))
-    theirs = shingles.select(F.col("id").alias("peer"), F.col("start").alias("at"), F.col("shingles").alias("others"))
-    common = F.size(F.array_intersect("shingles", "others"))
-    alike = common / (F.size("shingles") + F.size("others") - common) >= ALIKE
-    true = settle(pairs.join(shingles, ["id", "start"]).join(theirs, ["peer", "at"]).where(alike).select("id", "start", "peer", "at"))
-
+    windows = _stored(_windows(texts))
+    shared = windows.groupBy("signature").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    runs = _stored(windows.join(shared.select("signature"), "signature"))
+    shingles = _stored(_shingles(texts.join(runs.select("id").distinct(), "id").select("id", "text")))
+    run = F.struct("id", "start", "stop", "anchor")
+    first = runs.groupBy("signature").agg(F.min(run).alias("first")).select("signature", "first.*")
+    found = _verified(runs, first, shingles)
+    true = found.select("id", "start", (F.col("stop") + PASSAGE).alias("end"), "peer")
     groups = connected_components(true.select(F.col("id").alias("a"), F.col("peer").alias("b")))
-    sides = true.select("id", "start", "peer").union(true.select("peer", "at", "id")).groupBy("id", "start").agg(F.min("peer").alias("peer"))
 
     # Stretches that touch or overlap are one passage.
-    order = W.partitionBy("id").orderBy("start")
-    apart = F.coalesce(F.col("start") > F.lag("start").over(order) + PASSAGE, F.lit(False))
-    parts = sides.withColumn("apart", apart.cast("int")).withColumn("part", F.sum("apart").over(order))
-    merged = parts.groupBy("id", "part").agg(F.min("start").alias("start"), (F.max("start") + PASSAGE).alias("end"), F.min("peer").alias("peer"))
+    order = W.partitionBy("id").orderBy("start", "end", "peer")
+    reached = F.max("end").over(order.rowsBetween(W.unboundedPreceding, -1))
+    parts = true.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(False)).cast("int"))
+    parts = parts.withColumn("part", F.sum("apart").over(order.rowsBetween(W.unboundedPreceding, 0)))
+    merged = parts.groupBy("id", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("peer").alias("peer"))
     return merged.join(groups, F.col("id") == F.col("node")).select("id", "start", "end", "peer", "component")
 
 

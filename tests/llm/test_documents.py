@@ -168,6 +168,23 @@ def test_shared_passages_are_found(spark):
     assert abs(at["start"] - 30) <= 6 and abs(at["end"] - 110) <= 6
 
 
+def test_short_passages_between_different_texts_are_found_whole(spark):
+    rng = random.Random(5)
+    fresh = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    texts, wanted = [], {}
+    for i in range(60):
+        passage = fresh(50 + i % 11)
+        for _ in range(2):
+            before = rng.randint(20, 90)
+            wanted[len(texts)] = (before, before + 50 + i % 11)
+            texts.append(f"{fresh(before)} {passage} {fresh(rng.randint(20, 90))}")
+    rows = {r["id"]: r for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert {i: r["peer"] for i, r in rows.items()} == {i: i ^ 1 for i in wanted}
+    # The words next to a passage may belong to it, as a fifth of the shingles may differ.
+    assert all(r["start"] <= wanted[i][0] and wanted[i][1] <= r["end"] for i, r in rows.items())
+    assert all(r["start"] >= wanted[i][0] - 5 and r["end"] <= wanted[i][1] + 5 for i, r in rows.items())
+
+
 def test_operators_take_empty_tables(spark):
     docs = documents(spark, [])
     assert exact_dedup.duplicates(docs).count() == 0
