@@ -169,8 +169,23 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     runs = _stored(windows.join(shared.select("signature"), "signature"))
     shingles = _stored(_shingles(texts.join(runs.select("id").distinct(), "id").select("id", "text")))
     run = F.struct("id", "start", "stop", "anchor")
-    first = runs.groupBy("signature").agg(F.min(run).alias("first")).select("signature", "first.*")
-    found = _verified(runs, first, shingles)
+    sizes = settle(runs.groupBy("signature").count())
+    # Every run is compared with one that stands for its signature, and those that are like none so far
+    # with more and more others, at last with all.
+    left, found, standing = runs, None, 1
+    while True:
+        largest = left.select("signature").distinct().join(sizes, "signature").agg(F.max("count")).first()[0] or 0
+        others = runs
+        if largest > standing:
+            part = F.pmod(F.xxhash64("id", "start"), F.lit(standing))
+            others = runs.groupBy("signature", part.alias("part")).agg(F.min(run).alias("first")).select("signature", "first.*")
+        new = _verified(left, others, shingles)
+        found = new if found is None else found.union(new)
+        if largest <= standing:
+            break
+        met = new.select(F.col("id").alias("_id"), F.col("start").alias("_start"), F.col("stop").alias("_stop"))
+        left = settle(left.join(met, (F.col("id") == F.col("_id")) & (F.col("_start") <= F.col("stop")) & (F.col("_stop") >= F.col("start")), "left_anti"))
+        standing *= 16
     true = found.select("id", "start", (F.col("stop") + PASSAGE).alias("end"), "peer")
     groups = connected_components(true.select(F.col("id").alias("a"), F.col("peer").alias("b")))
 

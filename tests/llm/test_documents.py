@@ -185,6 +185,20 @@ def test_short_passages_between_different_texts_are_found_whole(spark):
     assert all(r["start"] >= wanted[i][0] - 5 and r["end"] <= wanted[i][1] + 5 for i, r in rows.items())
 
 
+def test_copies_are_found_behind_earlier_variants(spark):
+    rng = random.Random(6)
+    fresh = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    texts, copies = [], []
+    for _ in range(12):
+        passage = fresh(50)
+        # Parts too short to be alike, which have most signatures of the whole.
+        texts += [" ".join(fresh(60) + passage[at : at + 38] + fresh(60)) for at in (0, 4, 8, 12)]
+        copies += [" ".join(fresh(60) + passage + fresh(60)) for _ in range(2)]
+    found = {(r["id"], r["peer"]) for r in passages.repeated_passages(documents(spark, texts + copies)).collect()}
+    first = len(texts)
+    assert found == {(first + i, first + (i ^ 1)) for i in range(len(copies))}
+
+
 def test_operators_take_empty_tables(spark):
     docs = documents(spark, [])
     assert exact_dedup.duplicates(docs).count() == 0
