@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from paysight.llm.common import read, settle, whole_text
+from paysight.llm.common import read, whole_text
 from paysight.llm.graph import connected_components
 from paysight.session import run_folder
 
 SHINGLE, PASSAGE, ALIKE = 5, 50, 0.8  # words, words, share of common shingles
-GROUPS, TOGETHER = 2, 2  # signatures for each stretch, hash functions in each
+GROUPS, TOGETHER = 5, 2  # signatures for each stretch, hash functions in each: under 1% of pairs at the limit share none
 WIDTH = PASSAGE - SHINGLE + 1  # shingles in a stretch
 PLACE = np.uint64((1 << 24) - 1)  # the low bits of a hash give way to the shingle's place
 MULTIPLIERS = np.random.default_rng(9).integers(1, 1 << 63, GROUPS * TOGETHER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,6 +81,11 @@ def signatures(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndar
 
 def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the stretches that start at each place of two equally long rows of shingles are alike."""
+    sets = [len(np.unique(x)) for x in (a, b, np.concatenate([a, b]))]
+    # No stretch has fewer different shingles than its width less all repeats, so too few common ones rule all out.
+    fewest = 2 * WIDTH - (len(a) + len(b) - sets[0] - sets[1])
+    if (1 + ALIKE) * (sets[0] + sets[1] - sets[2]) < ALIKE * fewest:
+        return np.zeros(len(a) - WIDTH + 1, bool)
     found = np.convolve(a == b, np.ones(WIDTH, int), "valid") == WIDTH
     rest = np.flatnonzero(~found)
     if len(rest):
@@ -126,13 +131,11 @@ def _shingles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "id long, shingles binary")
 
 
-def _verified(runs: DataFrame, others: DataFrame, shingles: DataFrame) -> DataFrame:
-    """``id``, ``start``, ``stop``, ``peer``: stretches of ``runs`` and ``others`` that are alike, seen from both sides."""
-    theirs = others.select("signature", F.col("id").alias("peer"), *[F.col(c).alias(f"_{c}") for c in ("start", "stop", "anchor")])
-    shift = F.col("_anchor") - F.col("anchor")
-    pairs = runs.join(theirs, "signature").where("id != peer").select(
-        "id", "peer", shift.alias("shift"), F.greatest("start", F.col("_start") - shift).alias("low"), F.least("stop", F.col("_stop") - shift).alias("high")
-    )
+def _verified(runs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``id``, ``start``, ``stop``, ``peer``: stretches of each run and its ``other`` that are alike, seen from both sides."""
+    shift = F.col("other.anchor") - F.col("anchor")
+    low, high = F.greatest("start", F.col("other.start") - shift), F.least("stop", F.col("other.stop") - shift)
+    pairs = runs.where("id != other.id").select("id", F.col("other.id").alias("peer"), shift.alias("shift"), low.alias("low"), high.alias("high"))
     # Runs of one pair of documents that lie near each other are compared in one go.
     near = pairs.where("low <= high").groupBy("id", "peer", "shift", F.floor(F.col("low") / 256).alias("near"))
     pairs = near.agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("near")
@@ -152,7 +155,7 @@ def _verified(runs: DataFrame, others: DataFrame, shingles: DataFrame) -> DataFr
             types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "start", "stop", "peer"])
 
-    return settle(both.mapInArrow(compare, "id long, start int, stop int, peer long"))
+    return _stored(both.mapInArrow(compare, "id long, start int, stop int, peer long"))
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -164,28 +167,31 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     not null and unique; null and short texts have no passages.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).cast("binary").alias("text"))
-    windows = _stored(_windows(texts))
-    shared = windows.groupBy("signature").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    runs = _stored(windows.join(shared.select("signature"), "signature"))
-    shingles = _stored(_shingles(texts.join(runs.select("id").distinct(), "id").select("id", "text")))
+    shingles = _stored(_shingles(texts))
+    # Both uses of the runs read all columns, so that Spark deals them out by signature only once.
     run = F.struct("id", "start", "stop", "anchor")
-    sizes = settle(runs.groupBy("signature").count())
+    windows = _windows(texts).repartition("signature")
+    shared = windows.groupBy("signature").agg(F.min(run).alias("other"), F.max("id").alias("last"), F.count("*").alias("size"))
+    runs = _stored(windows.join(shared.where("other.id < last").drop("last"), "signature"))
+
     # Every run is compared with one that stands for its signature, and those that are like none so far
     # with more and more others, at last with all.
-    left, found, standing = runs, None, 1
+    left, standing = runs.drop("other"), 1
+    found = new = _verified(runs, shingles)
     while True:
-        largest = left.select("signature").distinct().join(sizes, "signature").agg(F.max("count")).first()[0] or 0
-        others = runs
-        if largest > standing:
-            part = F.pmod(F.xxhash64("id", "start"), F.lit(standing))
-            others = runs.groupBy("signature", part.alias("part")).agg(F.min(run).alias("first")).select("signature", "first.*")
-        new = _verified(left, others, shingles)
-        found = new if found is None else found.union(new)
+        met = new.select(F.col("id").alias("_id"), F.col("start").alias("_start"), F.col("stop").alias("_stop"))
+        touches = (F.col("id") == F.col("_id")) & (F.col("_start") <= F.col("stop")) & (F.col("_stop") >= F.col("start"))
+        left = _stored(left.join(met, touches, "left_anti"))
+        largest = left.agg(F.max("size")).first()[0] or 0
         if largest <= standing:
             break
-        met = new.select(F.col("id").alias("_id"), F.col("start").alias("_start"), F.col("stop").alias("_stop"))
-        left = settle(left.join(met, (F.col("id") == F.col("_id")) & (F.col("_start") <= F.col("stop")) & (F.col("_stop") >= F.col("start")), "left_anti"))
         standing *= 16
+        others = runs.select("signature", run.alias("other"))
+        if largest > standing:
+            part = F.pmod(F.xxhash64("other.id", "other.start"), F.lit(standing))
+            others = others.groupBy("signature", part.alias("part")).agg(F.min("other").alias("other")).drop("part")
+        new = _verified(left.join(others, "signature"), shingles)
+        found = found.union(new)
     true = found.select("id", "start", (F.col("stop") + PASSAGE).alias("end"), "peer")
     groups = connected_components(true.select(F.col("id").alias("a"), F.col("peer").alias("b")))
 

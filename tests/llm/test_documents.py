@@ -199,6 +199,20 @@ def test_copies_are_found_behind_earlier_variants(spark):
     assert found == {(first + i, first + (i ^ 1)) for i in range(len(copies))}
 
 
+def test_nearly_all_alike_stretches_share_a_signature():
+    rng = random.Random(7)
+    shared, total = 0, 0
+    while total < 2000:
+        one = [f"w{rng.randrange(10**9)}" for _ in range(passages.PASSAGE)]
+        other = list(one)
+        other[rng.randrange(len(one))] = "other"
+        a, b = (passages.shingle_hashes(" ".join(words).encode()) for words in (one, other))
+        if 0.8 <= len(np.intersect1d(a, b)) / len(np.union1d(a, b)) <= 0.9:
+            total += 1
+            shared += any(x[0][0] == y[0][0] for x, y in zip(passages.signatures(a), passages.signatures(b)))
+    assert shared / total > 0.985, shared / total
+
+
 def test_operators_take_empty_tables(spark):
     docs = documents(spark, [])
     assert exact_dedup.duplicates(docs).count() == 0
