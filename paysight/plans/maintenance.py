@@ -12,10 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructField, StructType
 
 from paysight.functions.time import DEFAULT_TZ
-from paysight.operators import changes, ledger, quality
+from paysight.operators import changes, ledger, quality, usage
 from paysight.operators.common import declare_unique
 from paysight.schemas import ADJUSTMENT_ROLLUP, PAYMENT_HISTORY, PAYMENT_ROLLUP, PAYMENTS, RAW_AMOUNTS
 from paysight.sinks.tables import VersionedTable, read_day_partitions, write_day_partitions, written_aside
@@ -24,6 +24,18 @@ from paysight.sources.tables import Tables, load_payments_conformed
 REJECTS = StructType([f for f in RAW_AMOUNTS.fields if f.name != "exported_at"])
 RULE_BREAKS = StructType([StructField("payment_id", LongType()), StructField("rule", StringType())])
 
+DAY_SKETCHES = StructType([StructField("day", DateType()), StructField("merchants", BinaryType())])
+
+
+def active_merchants_job(spark: SparkSession, root: str, out: str, tz: str = DEFAULT_TZ, days=usage.HISTORY_DAYS) -> DataFrame:
+    """Write each day's merchant summary to its own partition, then count any period from the summaries alone.
+
+    A rerun over some days' payments replaces only the summaries of these days.
+    """
+    path = os.path.join(out, "merchant_sketches")
+    write_day_partitions(usage.daily_merchant_sketches(Tables(spark, root).payments, tz), path)
+    return usage.active_merchants_any_period(read_day_partitions(spark, path, DAY_SKETCHES), days)
+
 
 def backfill_daily_payment_rollup_job(spark: SparkSession, root: str, out: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Rebuild the paid-payment rollup of every local day into day partitions."""

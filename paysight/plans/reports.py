@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import activity, banking, changes, indicators, ledger, quality, snapshots, statements, withdrawals
+from paysight.operators import (
+    activity, banking, changes, funds, indicators, ledger, names, quality, reliability, snapshots, statements, usage, withdrawals,
+)
 from paysight.functions.time import DEFAULT_AS_OF, instant
 from paysight.plans import maintenance, refresh
 from paysight.operators.common import declare_unique
@@ -370,3 +372,46 @@ def refund_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per merchant and local day of creation: payments ever paid, how many are now refunded, and the share."""
     t = Tables(spark, root)
     return changes.refund_rate_daily(t.payments, t.payment_changes, t.merchants)
+
+
+def withdrawal_funding(spark: SparkSession, root: str) -> DataFrame:
+    """Which incoming money paid for each withdrawal, first in, first out."""
+    t = Tables(spark, root)
+    moved = funds.money_moved(t.payments, t.adjustments, t.opening_balances, t.merchants)
+    return funds.withdrawal_funding(written_aside(moved, "money-moved"))
+
+
+def merchant_max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """The deepest fall of each merchant's balance and when it happened."""
+    t = Tables(spark, root)
+    return funds.merchant_max_drawdown(t.payments, t.adjustments, t.opening_balances, t.merchants)
+
+
+def provider_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Begin and end of phases with a raised failure rate at each provider."""
+    return reliability.provider_outages(Tables(spark, root).payments)
+
+
+def settlement_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of payments settled within some hours, per method, open ones taken into account."""
+    return reliability.settlement_survival(Tables(spark, root).payments)
+
+
+def payment_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant's busy spells, separated by pauses that are long for that merchant."""
+    return usage.payment_sessions(Tables(spark, root).payments)
+
+
+def payment_volume_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Paid volume by local day, provider and method, with every subtotal and the grand total."""
+    return usage.payment_volume_cube(Tables(spark, root).payments)
+
+
+def active_merchants_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Different active merchants in any range of days, from daily summaries that are written first."""
+    return maintenance.active_merchants_job(spark, root, run_folder(spark, "active-merchants"))
+
+
+def merchant_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of merchant names that differ by at most two characters."""
+    return names.merchant_name_matches(Tables(spark, root).merchants)

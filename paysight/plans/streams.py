@@ -12,11 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.schemas import ADJUSTMENTS, BANK_BALANCES, PAYMENT_CHANGES, PAYMENTS
+from paysight.operators.changes import PAYMENT_HISTORY_SQL
+from paysight.schemas import ADJUSTMENTS, BANK_BALANCES, PAYMENT_CHANGES, PAYMENT_DELETIONS, PAYMENTS
 from paysight.session import run_folder
 from paysight.sinks.tables import is_folder
 from paysight.sources.tables import Tables, table_path
-from paysight.streaming import jobs
+from paysight.streaming import jobs, timeouts
 
 
 def _source(spark: SparkSession, root: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -112,6 +113,15 @@ def stream_withdrawal_alerts(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_alerts(spark, out)
 
 
+def stream_pending_timeouts(spark: SparkSession, root: str, as_of=timeouts.CHANGES_END) -> DataFrame:
+    """Alerts for payments that stayed pending for more than an hour, as they stand at ``as_of``."""
+    out, chk = _folders(spark, "stream-pending-timeouts")
+    tables = {"payments": PAYMENTS, "payment_changes": PAYMENT_CHANGES, "payment_deletions": PAYMENT_DELETIONS}
+    events = timeouts.payment_events(*[_source(spark, root, name, schema) for name, schema in tables.items()])
+    jobs.run(timeouts.stream_pending_timeouts(events, out, chk))
+    return timeouts.read_pending_timeouts(spark, out, as_of)
+
+
 STREAM_LATEST_BANK_BALANCE_SQL = """
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY account ORDER BY observed_at DESC, observation_id DESC) AS rn
@@ -181,3 +191,11 @@ SELECT l.merchant_id, m.merchant, hour, volume, mean_1h_volume, std_1h_volume,
 FROM l JOIN merchants m ON m.merchant_id = l.merchant_id
 WHERE std_1h_volume > 0 AND (CAST(volume AS DOUBLE) - mean_1h_volume) / std_1h_volume > 3
 """
+
+STREAM_PENDING_TIMEOUTS_SQL = f"""
+SELECT payment_id, version, merchant_id, method, amount, valid_from AS pending_since,
+       valid_from + INTERVAL 1 HOUR AS timed_out_at
+FROM ({PAYMENT_HISTORY_SQL}) h
+WHERE status = 'PENDING' AND valid_from + INTERVAL 1 HOUR <= TIMESTAMPTZ '2024-02-16 03:00:00+00'
+  AND (valid_to IS NULL OR valid_to > valid_from + INTERVAL 1 HOUR)
+"""

@@ -4,12 +4,14 @@ import os
 
 import pytest
 
-from paysight.operators import activity, banking, changes, indicators, ledger, quality, snapshots, statements, withdrawals
+from paysight.operators import (
+    activity, banking, changes, funds, indicators, ledger, quality, reliability, snapshots, statements, usage, withdrawals,
+)
 from paysight.plans import refresh, reports
 from paysight.sources import tables
 from tests.compare import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
-MODULES = [activity, banking, changes, indicators, ledger, quality, snapshots, statements, withdrawals, tables, refresh]
+MODULES = [activity, banking, changes, indicators, ledger, quality, snapshots, statements, withdrawals, tables, refresh, funds, reliability, usage]
 CASES = sorted(
     (name[: -len("_SQL")].lower(), getattr(module, name))
     for module in MODULES

@@ -17,6 +17,7 @@ CASES = {
     "stream_apply_payment_changes": changes.APPLY_PAYMENT_CHANGES_SQL,
     "stream_merchant_indicators": streams.STREAM_MERCHANT_INDICATORS_SQL,
     "stream_withdrawal_alerts": streams.STREAM_WITHDRAWAL_ALERTS_SQL,
+    "stream_pending_timeouts": streams.STREAM_PENDING_TIMEOUTS_SQL,
 }
 
 
