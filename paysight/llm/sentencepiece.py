@@ -71,9 +71,18 @@ class Pieces:
         self.bytes = {int(self.names[i][1:-1], 16): i for i, kind in enumerate(kinds) if kind == BYTE}
         self.lowest = min(self.scores[i] for i in self.ids.values()) - UNKNOWN_PENALTY
         self.automaton = ahocorasick.Automaton()
+        self.halves: dict[str, tuple[str, str]] = {}  # what a piece is merged from
         for name, i in self.ids.items():
             if not self.merges or self.merged(name) == [name]:
                 self.automaton.add_word(name, (len(name), i))
+        rank = lambda name: -self.scores[self.ids[name]] if name in self.halves else -np.inf
+        # Pieces that don't come after all that they are merged from, such as runs of white space with one score.
+        self.unordered: set[str] = set()
+        for name in sorted(self.halves, key=len):
+            halves = self.halves[name]
+            if rank(name) <= max(map(rank, halves)) or not self.unordered.isdisjoint(halves):
+                self.unordered.add(name)
+        self.edges: tuple[dict[str, list], dict[str, list]] = {}, {}
         self.automaton.make_automaton()
         self.spelled = [n.replace(SPACE, " ").encode() for n in self.names]
         for value, i in self.bytes.items():
@@ -83,7 +92,7 @@ class Pieces:
         self.cut = re.compile("(?s).+" if crossed else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first, until no pair is a piece."""
@@ -93,22 +102,82 @@ class Pieces:
             if not found:
                 return parts
             at = min(found)[1]
+            if len(parts) == 2:
+                self.halves[text] = parts[0], parts[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
+    def edge(self, name: str, side: int) -> list[tuple[str, float]]:
+        """What stands at one end of a piece (0: left, 1: right) while it is merged, each with the rank that ends it."""
+        known = self.edges[side].get(name)
+        if known is None:
+            parts = [(name, np.inf)]
+            while parts[-1][0] in self.halves:
+                last = parts[-1][0]
+                parts.append((self.halves[last][side], -self.scores[self.ids[last]]))
+            known = self.edges[side][name] = parts[::-1]
+        return known
+
+    def kept_apart(self, left: str, right: str) -> bool:
+        """Whether merging ``left + right`` never joins what meets at their border.
+
+        A pair there is merged if its turn comes before either part is merged with its own side; of equals the left one is first.
+        """
+        if left in self.unordered or right in self.unordered:
+            return self.merged(left + right) == [left, right]
+        ends, starts, i, j = self.edge(left, 1), self.edge(right, 0), 0, 0
+        while True:
+            (one, one_until), (other, other_until) = ends[i], starts[j]
+            joined = self.ids.get(one + other)
+            if joined is not None and -self.scores[joined] < one_until and -self.scores[joined] <= other_until:
+                return False
+            if one_until == other_until == np.inf:
+                return True
+            if one_until <= other_until:
+                i += 1
+            else:
+                j += 1
+
     def may_follow(self, left: int, right: int) -> bool:
         """Whether merging leaves ``right`` as it is after ``left`` (-1: at the start)."""
         if left in (-1, self.unknown):
             return True
-        known = self.pairs.get((left, right))
+        known = self.pairs.get(left << 32 | right)
         if known is None:
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
-            names = [self.names[left], self.names[right]]
-            known = self.pairs[left, right] = self.merged("".join(names)) == names
+            known = self.pairs[left << 32 | right] = self.kept_apart(self.names[left], self.names[right])
         return known
 
     def segment(self, word: str) -> list[int]:
         """Ids of the best segmentation, in one pass over the word."""
+        last, start = self.merged_ends(word) if self.merges else self.scored_ends(word)
+        out, at = [], len(word)
+        while at:
+            if last[at] == self.unknown and self.bytes:
+                out += [self.bytes[b] for b in reversed(word[start[at] : at].encode())]
+            else:
+                out.append(last[at])
+            at = start[at]
+        return out[::-1]
+
+    def merged_ends(self, word: str) -> tuple[list[int], list[int]]:
+        """For each position the piece that ends there, and where it begins.
+
+        Only one piece may end at a position, whatever its score, so the first that may follow is it.
+        """
+        last, start = [self.unknown] * (len(word) + 1), list(range(-1, len(word)))
+        last[0], pairs, found = -1, self.pairs, -1
+        for end, (size, i) in self.automaton.iter(word):
+            if end == found:
+                continue
+            left = last[end + 1 - size]
+            known = pairs.get(left << 32 | i)
+            if known or (known is None and self.may_follow(left, i)):
+                last[end + 1], start[end + 1], found = i, end + 1 - size, end
+        return last, start
+
+    def scored_ends(self, word: str) -> tuple[list[int], list[int]]:
+        """For each position the last piece of the segmentation up to there with the highest sum of scores, and where it begins."""
         ends: list[list[tuple[int, int]]] = [[] for _ in word]
         for end, piece in self.automaton.iter(word):
             ends[end].append(piece)
@@ -118,21 +187,14 @@ class Pieces:
             for size, i in pieces:
                 known = known or size == 1
                 score = best[end - size] + self.scores[i]
-                if score > top and (not self.merges or self.may_follow(last[end - size], i)):
+                if score > top:
                     top, piece, begin = score, i, end - size
             if not known and best[end - 1] + self.lowest >= top:
                 top, piece, begin = best[end - 1] + self.lowest, self.unknown, end - 1
             best.append(top)
             last.append(piece)
             start.append(begin)
-        out, at = [], len(word)
-        while at:
-            if last[at] == self.unknown and self.bytes:
-                out += [self.bytes[b] for b in reversed(word[start[at] : at].encode())]
-            else:
-                out.append(last[at])
-            at = start[at]
-        return out[::-1]
+        return last, start
 
     def packed(self, text: str) -> bytes:
         out = []
