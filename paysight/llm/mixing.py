@@ -74,8 +74,8 @@ def mix_plan(
 ) -> DataFrame:
     """What the mix takes from each document: one row for each piece of a document in each filled slot.
 
-    ``shard``, ``place`` (order within the shard), ``source``, ``block``, ``id``, ``start`` and
-    ``end`` (words of the document, end exclusive). A source's last block may be short.
+    ``shard``, ``place`` (order within the shard), ``offset`` (order within the block), ``source``, ``block``, ``id``,
+    ``start`` and ``end`` (words of the document, end exclusive). A source's last block may be short.
     """
     full = sizes.where("size > 0")
     chunks = math.isqrt(max(full.count() - 1, 0)) + 1
@@ -93,6 +93,7 @@ def mix_plan(
         "source",
         "block",
         "id",
+        F.greatest(F.lit(0), F.col("at") - F.col("block") * block_words).alias("offset"),
         F.greatest(F.lit(0), F.col("block") * block_words - F.col("at")).alias("start"),
         F.least("size", (F.col("block") + 1) * block_words - F.col("at")).alias("end"),
     )
@@ -115,38 +116,39 @@ def mix_plan(
     )
     met = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
     # Both sides grow with the documents; the few rows that the slots come from must not make Spark broadcast them.
-    return drawn.hint("merge").join(pieces, met).select("shard", "place", "source", "block", "id", "start", "end")
+    return drawn.hint("merge").join(pieces, met).select("shard", "place", "offset", "source", "block", "id", "start", "end")
 
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **options) -> DataFrame:
-    """The mixed texts: one row for each piece of a document in the mix, with the document's other columns.
+    """The mixed texts in their order: one row for each piece of a document in the mix, with the document's columns.
 
-    The text is replaced by the piece; ``_shard``, ``_place`` and ``_start`` order the pieces.
-    Documents without words have nothing to take, so none of their rows are in the mix.
+    The text is replaced by the piece. A shard's pieces follow one another in one partition, so a written table
+    keeps the order. Documents without words have nothing to take, so none of their rows are in the mix. Columns may
+    have any name.
     """
     sizes = settle(word_counts(docs, id_column, text_column, source_column))
     plan = mix_plan(sizes, source_targets(sizes), **options)
-    piece = F.struct("shard", "place", "start", "end")
-    plan = plan.groupBy(F.col("id").alias("_id")).agg(F.collect_list(piece).alias("_pieces"))
-    joined = docs.join(plan, docs[id_column] == plan["_id"])
+    plan = plan.groupBy("id").agg(F.collect_list(F.struct("shard", "place", "offset", "start", "end")).alias("pieces"))
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    joined = whole.join(plan, F.col("doc")[id_column] == F.col("id"))
     # The words are split once for each document: they are bound before the pieces are cut.
     cut = F.flatten(
         F.transform(
-            F.array(F.regexp_extract_all(text_column, F.lit(SPACED_WORD), F.lit(0))),
+            F.array(F.regexp_extract_all(F.col("doc")[text_column], F.lit(SPACED_WORD), F.lit(0))),
             lambda words: F.transform(
-                "_pieces",
+                "pieces",
                 lambda p: F.struct(
-                    p["shard"].alias("_shard"),
-                    p["place"].alias("_place"),
-                    p["start"].alias("_start"),
-                    F.array_join(F.slice(words, p["start"].cast("int") + 1, (p["end"] - p["start"]).cast("int")), "").alias("_text"),
+                    p["shard"].alias("shard"),
+                    p["place"].alias("place"),
+                    p["offset"].alias("offset"),
+                    F.array_join(F.slice(words, p["start"].cast("int") + 1, (p["end"] - p["start"]).cast("int")), "").alias("text"),
                 ),
             ),
         )
     )
-    rows = joined.select(*[F.col(c) for c in docs.columns], F.explode(cut).alias("_cut")).select("*", "_cut.*")
-    kept = [F.col("_text").alias(c) if c == text_column else F.col(c) for c in docs.columns]
-    return rows.select(*kept, "_shard", "_place", "_start")
+    rows = joined.select("doc", F.explode(cut).alias("piece"))
+    rows = rows.repartition(F.col("piece.shard")).sortWithinPartitions("piece.shard", "piece.place", "piece.offset")
+    return rows.select(*[(F.col("piece.text") if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def document_shares(spark: SparkSession, root: str) -> DataFrame:

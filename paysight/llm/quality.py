@@ -68,8 +68,10 @@ class ByteNetwork:
 
 
 def padded(data: bytes) -> np.ndarray:
+    """The bytes of a text, with zeros at its end so that the last filter position reaches the last byte."""
     text = np.frombuffer(data, np.uint8)
-    return text if len(text) >= WIDTH else np.concatenate([text, np.zeros(WIDTH - len(text), np.uint8)])
+    missing = max(WIDTH - len(text), -len(text) % STRIDE)
+    return np.concatenate([text, np.zeros(missing, np.uint8)]) if missing else text
 
 
 def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, batch: int = 32, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
