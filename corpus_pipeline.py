@@ -1,6 +1,9 @@
 """Prepare a training corpus: filter, remove duplicates, mix the sources and tokenise.
 
 Each stage is written as a table in the shared checkpoint folder before the next one reads it.
+Null and empty texts pass through as the operators define: the classifier scores them like any other, all of them
+are copies of one another, and the mix takes nothing from them. Repeated rows go as exact duplicates.
+Empty tables give empty tables, and documents may have further columns of any name.
 """
 
 from __future__ import annotations
@@ -31,8 +34,8 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of documents that make up the mix, with the columns of documents."""
-    return mixing.mix(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """The pieces of documents that make up the mix, in its order, with the columns of documents."""
+    return mixing.mix(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenised_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
