@@ -17,7 +17,7 @@ from paysight.schemas import ADJUSTMENTS, BANK_BALANCES, PAYMENT_CHANGES, PAYMEN
 from paysight.session import run_folder
 from paysight.sinks.tables import is_folder
 from paysight.sources.tables import Tables, table_path
-from paysight.streaming import jobs, timeouts
+from paysight.streaming import frequent, jobs, timeouts
 
 
 def _source(spark: SparkSession, root: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -122,6 +122,13 @@ def stream_pending_timeouts(spark: SparkSession, root: str, as_of=timeouts.CHANG
     return timeouts.read_pending_timeouts(spark, out, as_of)
 
 
+def stream_top_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent descriptions of back-office adjustments, with bounds for their counts."""
+    out, chk = _folders(spark, "stream-top-descriptions")
+    jobs.run(frequent.stream_top_descriptions(_source(spark, root, "adjustments", ADJUSTMENTS), out, chk))
+    return frequent.read_top_descriptions(spark, out)
+
+
 STREAM_LATEST_BANK_BALANCE_SQL = """
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY account ORDER BY observed_at DESC, observation_id DESC) AS rn

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from paysight.functions.time import ts
+from paysight.functions.time import UTC, instant, ts
 from paysight.session import run_folder
 
 POINTER = "_CURRENT"
@@ -80,6 +81,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    fs, p = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 class VersionedTable:
     """A table published as numbered versions behind a pointer file.
 
@@ -99,6 +105,7 @@ class VersionedTable:
         self.schema = schema
         self.fmt = fmt
         self.day_of = day_of
+        self.published: dict[int, datetime] = {}  # versions that this object published and that are still stored
 
     def _write(self, df: DataFrame, path: str) -> None:
         if self.day_of:
@@ -136,9 +143,24 @@ class VersionedTable:
         finally:
             stream.close()
 
-    def publish(self, version: int) -> None:
-        """Make ``version`` the published table."""
+    def publish(self, version: int, at=None) -> None:
+        """Make ``version`` the published table; ``at`` is the time that counts for ``clean_up``, by default now."""
         self._publish(version)
+        self.published[version] = instant(at) if at is not None else datetime.now(UTC)
+
+    def clean_up(self, keep: timedelta = timedelta(days=7), as_of=None) -> list[int]:
+        """Delete versions published more than ``keep`` before ``as_of`` (by default now); returns their numbers.
+
+        The published version and the newest one always stay. Only versions that this object wrote are deleted, so
+        a long-running job looks after its own; what earlier runs left is for the storage's owner to delete.
+        """
+        limit = (instant(as_of) if as_of is not None else datetime.now(UTC)) - keep
+        needed = {self.current_version(), max(self.published, default=None)}
+        old = sorted(version for version, at in self.published.items() if at < limit and version not in needed)
+        for version in old:
+            _remove(self.spark, self._version_path(version))
+            del self.published[version]
+        return old
 
     def _publish(self, version: int) -> None:
         # Written aside and renamed over the pointer, so a reader or a stop never meets a half-written one.
@@ -174,7 +196,7 @@ class VersionedTable:
         return rows.select([f.name for f in self.schema.fields])
 
     def replace(
-        self, df: DataFrame, skip_empty: bool = True, version: int | None = None, publish: bool = True
+        self, df: DataFrame, skip_empty: bool = True, version: int | None = None, publish: bool = True, published_at=None
     ) -> int | None:
         """Write ``df`` as a new version of the whole table and publish it.
 
@@ -191,7 +213,7 @@ class VersionedTable:
         if skip_empty and self._load(path).isEmpty():
             return None
         if publish:
-            self._publish(version)
+            self.publish(version, published_at)
         return version
 
     def upsert_latest(
@@ -222,10 +244,27 @@ class VersionedTable:
             winners = merged.dropDuplicates(keys)
         self._write(winners, self._version_path(version))
         if publish:
-            self._publish(version)
+            self.publish(version)
         return version
 
 
+class FoldedParts:
+    """The partitions of a change log that this object wrote, so that it can delete those a base table covers."""
+
+    def __init__(self, spark: SparkSession, log_path: str):
+        self.spark = spark
+        self.log_path = log_path
+        self.batches: set[int] = set()
+
+    def clean_up(self, covered: int) -> list[int]:
+        """Delete own partitions of batches up to ``covered``; returns their numbers."""
+        old = sorted(batch for batch in self.batches if batch <= covered)
+        for batch in old:
+            _remove(self.spark, os.path.join(self.log_path, f"batch_id={batch}"))
+        self.batches.difference_update(old)
+        return old
+
+
 class KeyedLog:
     """A keyed table kept as an append-only log of row versions, resolved on read.
 
@@ -246,10 +285,20 @@ class KeyedLog:
         self.stored = StructType([*schema.fields, StructField("batch_id", LongType())])
         self.base = VersionedTable(spark, os.path.join(root, "base"), self.stored)
         self.log_path = os.path.join(root, "log")
+        self.parts = FoldedParts(spark, self.log_path)
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         rows = df.select([f.name for f in self.schema.fields]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         write_day_partitions(rows, self.log_path, "batch_id")
+        self.parts.batches.add(batch_id)
+
+    def clean_up(self, keep: timedelta = timedelta(days=7), as_of=None) -> None:
+        """Delete what compaction left behind: parts of the log that the base covers, and bases older than ``keep``.
+
+        A reader that began before the last compaction may still need the parts, so call this some time after it.
+        """
+        self.parts.clean_up((self.base.current_version() or 1) - 2)
+        self.base.clean_up(keep, as_of)
 
     def _rows(self) -> DataFrame:
         covered = (self.base.current_version() or 1) - 2

@@ -52,7 +52,7 @@ from paysight.operators.ledger import ROLLUP_KEYS
 from paysight.operators.quality import payment_rule_breaks
 from paysight.operators.withdrawals import hourly_withdrawal_levels
 from paysight.schemas import PAYMENT_COLUMNS, PAYMENT_ROLLUP, PAYMENTS, STAMPED_BOARD
-from paysight.sinks.tables import KeyedLog, VersionedTable, read_day_partitions, utc_day, write_day_partitions
+from paysight.sinks.tables import FoldedParts, KeyedLog, VersionedTable, read_day_partitions, utc_day, write_day_partitions
 
 TOTAL = DecimalType(28, 2)
 
@@ -437,6 +437,13 @@ class PaymentState:
         self.base = VersionedTable(spark, os.path.join(root, "base"), CURRENT_STATE, day_of="created_at")
         self.clock = VersionedTable(spark, os.path.join(root, "clock"), CLOCK)
         self.log_path = os.path.join(root, "log")
+        self.parts = FoldedParts(spark, self.log_path)
+
+    def clean_up(self, keep: timedelta = timedelta(days=7)) -> None:
+        """Delete what this object wrote and no reader needs: log parts that the base covers, and versions older than ``keep``."""
+        self.parts.clean_up((self.base.current_version() or 1) - 2)
+        self.base.clean_up(keep)
+        self.clock.clean_up(keep)
 
     def seed(self, payments: DataFrame) -> "PaymentState":
         if self.base.current_version() is None:
@@ -454,6 +461,7 @@ class PaymentState:
             *PAYMENT_COLUMNS, "version", F.lit(1).cast("bigint").alias("source_rank"), "changed_at"
         ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         write_day_partitions(rows, self.log_path, "batch_id")
+        self.parts.batches.add(batch_id)
         written = read_day_partitions(self.spark, self.log_path, LOG_ROWS).where(F.col("batch_id") == batch_id)
         times = self.clock.read().unionByName(written.select(F.col("changed_at").alias("newest")))
         self.clock.replace(times.agg(F.max("newest").alias("newest")), skip_empty=False)
@@ -532,11 +540,13 @@ def stream_merchant_indicators(
     tz: str = DEFAULT_TZ,
     trigger_now: bool = True,
     compact_every: int | None = None,
+    keep: timedelta = timedelta(days=1),
 ) -> StreamingQuery:
     """Apply streamed changes, then recompute and publish the stamped board at the batch's as_of.
 
     as_of is the greatest changed_at read so far. The board reads only the
-    base rows inside its own periods plus the change log.
+    base rows inside its own periods plus the change log. Boards that this query published
+    more than ``keep`` ago are deleted.
     """
     board = VersionedTable(state.spark, board_out, STAMPED_BOARD)
 
@@ -546,6 +556,7 @@ def stream_merchant_indicators(
             return
         rows = current.current(board_rows(end, tz))
         board.replace(stamp_indicator_board(rows, merchants, end, tz), skip_empty=False, version=batch_id + 1)
+        board.clean_up(keep)
 
     return stream_apply_payment_changes(
         payment_changes, state, checkpoint, trigger_now, on_batch=publish, compact_every=compact_every
