@@ -176,16 +176,16 @@ def withdrawal_anomaly_alerts(
 
 
 def hourly_withdrawal_levels(payments: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Withdrawn volume of every merchant and UTC hour, against its hours of the 30 days up to then.
+    """Withdrawn volume of every merchant and UTC hour, against its hours of the 30 days before.
 
-    Hours without a withdrawal don't count. The running mean and deviation see one row for each
+    The hour itself isn't part of what is usual, or a merchant with few of them could never stand out. Hours without a withdrawal don't count. The running mean and deviation see one row for each
     merchant and hour, however many withdrawals it had.
     """
     rows = payments.where(paid(PIXOUT) & F.col("finalized_at").isNotNull())
     rows = unique_payments(rows.select("payment_id", "merchant_id", "amount", "finalized_at"))
     hours = rows.groupBy("merchant_id", F.floor(F.unix_seconds("finalized_at") / 3600).alias("h"))
     hours = hours.agg(F.sum("amount").cast("decimal(28,2)").alias("volume"))
-    month = Window.partitionBy("merchant_id").orderBy("h").rangeBetween(1 - 30 * 24, 0)
+    month = Window.partitionBy("merchant_id").orderBy("h").rangeBetween(-30 * 24, -1)
     volume = F.col("volume").cast("double")
     levels = hours.select(
         "merchant_id",

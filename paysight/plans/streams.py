@@ -191,7 +191,7 @@ WITH w AS (
 ), l AS (
   SELECT *, avg(CAST(volume AS DOUBLE)) OVER month AS mean_1h_volume,
          stddev_samp(CAST(volume AS DOUBLE)) OVER month AS std_1h_volume
-  FROM h WINDOW month AS (PARTITION BY merchant_id ORDER BY hour RANGE BETWEEN INTERVAL 719 HOUR PRECEDING AND CURRENT ROW)
+  FROM h WINDOW month AS (PARTITION BY merchant_id ORDER BY hour RANGE BETWEEN INTERVAL 720 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING)
 )
 SELECT l.merchant_id, m.merchant, hour, volume, mean_1h_volume, std_1h_volume,
        (CAST(volume AS DOUBLE) - mean_1h_volume) / std_1h_volume AS z_score

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from paysight.operators import funds, names, reliability, usage
+from paysight.operators import funds, names, reliability, usage, withdrawals
 from paysight.plans import maintenance, reports
 from paysight.schemas import PAYMENTS
 from paysight.sources.tables import Tables
@@ -134,3 +134,12 @@ def test_pause_of_just_the_limit_keeps_a_session(spark):
     rows = [(i, 1, "PAID", "PIX", None, None, START + timedelta(minutes=m), None) for i, m in enumerate(minutes)]
     found = usage.payment_sessions(spark.createDataFrame([*rows, rows[0]], PAYMENTS), factor=1.5)
     assert sorted(r.payment_count for r in found.collect()) == [2, 5]
+
+
+def test_a_merchant_with_few_withdrawal_hours_can_stand_out(spark):
+    volumes = [10, 12, 11, 9, 1000]
+    rows = [(i, 1, "PAID", "PIXOUT", None, Decimal(v), START, START + timedelta(hours=i)) for i, v in enumerate(volumes)]
+    merchants = spark.createDataFrame([(1, "a")], "merchant_id long, merchant string")
+    levels = withdrawals.hourly_withdrawal_levels(spark.createDataFrame(rows, PAYMENTS), merchants).orderBy("hour").collect()
+    assert levels[0].mean_1h_volume is None and levels[-1].mean_1h_volume == 10.5
+    assert (1000 - 10.5) / levels[-1].std_1h_volume > 3
