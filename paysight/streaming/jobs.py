@@ -425,10 +425,9 @@ class PaymentState:
     id (a replayed batch overwrites only that partition); nothing else is
     rewritten. The current row of a payment is resolved when read: the
     highest version wins, a change beats a base row of the same version.
-    ``current(base_filter)`` may drop rows of the original extract a reader
-    would ignore anyway: any change row of a payment outranks them. Changes
-    that were folded into the base always stay, as they may outrank a lower
-    version that arrives late.
+    ``current(base_filter)`` may drop base rows a reader would ignore anyway.
+    Changes that were folded into the base stay if the log has newer rows of
+    their payments, as they may outrank a lower version that arrives late.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -473,10 +472,12 @@ class PaymentState:
         return rows.where(F.col("batch_id") > covered).select(*CURRENT_STATE.fieldNames())
 
     def current(self, base_filter: Column | None = None) -> DataFrame:
-        base = self.base.read()
+        base, log = self.base.read(), self.log()
         if base_filter is not None:
-            base = base.where(base_filter | (F.col("source_rank") == 1))
-        return latest_versions(base.unionByName(self.log())).select(*PAYMENT_COLUMNS)
+            wanted = F.coalesce(base_filter, F.lit(False))
+            others = base.where(~wanted & (F.col("source_rank") == 1)).join(log.select("payment_id"), "payment_id", "left_semi")
+            base = base.where(wanted).unionByName(others)
+        return latest_versions(base.unionByName(log)).select(*PAYMENT_COLUMNS)
 
     def compact(self) -> None:
         """Fold the logged changes into a new base version; later reads skip those log partitions."""

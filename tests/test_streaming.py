@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysight.operators import banking, changes, indicators, ledger, quality
 from paysight.plans import streams
@@ -277,3 +278,18 @@ def test_stream_rollup_with_compaction_every_batch(spark, merchants, scratch_dir
     allrows = spark.createDataFrame([r for b in PAYMENT_BATCHES for r in b], PAYMENTS)
     want = rows_of_spark(ledger.backfill_daily_payment_rollup(allrows, merchants))
     assert_same_rows(rows_of_spark(jobs.read_daily_payment_rollup(spark, out)), want, "compacted rollup")
+
+
+def test_filtered_state_holds_only_wanted_and_changed_payments(spark, scratch_dir):
+    old, new = T0 - timedelta(days=40), T0
+    state = jobs.seed_payment_state(spark.createDataFrame([_pay(i, 1, "PENDING", "PIX", old) for i in range(4)], PAYMENTS), scratch_dir)
+
+    def change(pid, version, status, created):
+        row = dict(zip(PAYMENTS.fieldNames(), _pay(pid, 1, status, "PIX", created)), version=version, changed_at=T0)
+        return tuple(row[name] for name in PAYMENT_CHANGES.fieldNames())
+
+    state.append(spark.createDataFrame([change(1, 3, "PAID", old), change(2, 2, "PAID", old), change(9, 1, "PAID", new)], PAYMENT_CHANGES), 0)
+    state.compact()
+    state.append(spark.createDataFrame([change(1, 2, "EXPIRED", old)], PAYMENT_CHANGES), 1)  # late, and outranked
+    recent = state.current(F.col("created_at") >= F.lit(T0)).collect()
+    assert sorted((r.payment_id, r.status) for r in recent) == [(1, "PAID"), (9, "PAID")]
