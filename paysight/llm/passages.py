@@ -1,16 +1,14 @@
 """Passages that repeat, exactly or nearly, across documents.
 
-A hash function over word shingles gives every stretch of text a smallest hash.
-The stretches for which one shingle is the smallest form a compact window: from
-after the last smaller hash before it to before the next one after it, that is,
-its subtree in the Cartesian tree of the hashes. Only windows as long as the
-shortest passage count, so there are few.
-
-Over the stretches of that length, the windows of several functions are cut
-where any of them changes. Stretches in different documents that agree in the
-smallest hashes of a group of functions are very likely alike. Two runs of such
-stretches are laid over each other at the shingle with the smallest hash, and
-each stretch in their overlap is compared before it is reported.
+Two stretches of 50 words with 0.8 of their 5-word shingles in common differ in about one place, so
+they have a run of 25 words or more in common. A hash over the 12-word shingles gives each run of 25 words
+a smallest one. The runs for which one shingle is the smallest form a compact window: from after the
+last smaller hash before it to before the next one after it, that is, its subtree in the Cartesian tree of the
+hashes. Copies of a run fall into windows of the same shingle, whatever stands around them.
+
+A common run also goes on for 7 words or more on one side of that shingle, so documents meet only
+where they agree in it and in the words next to it on that side. Windows of two documents at one distance
+are joined into intervals, and each stretch in them is compared before it is reported.
 """
 
 from __future__ import annotations
@@ -27,21 +25,24 @@ from paysight.llm.graph import connected_components
 from paysight.session import run_folder
 
 SHINGLE, PASSAGE, ALIKE = 5, 50, 0.8  # words, words, share of common shingles
-GROUPS, TOGETHER = 5, 2  # signatures for each stretch, hash functions in each: under 1% of pairs at the limit share none
 WIDTH = PASSAGE - SHINGLE + 1  # shingles in a stretch
+COMMON, ANCHOR = PASSAGE // 2, 12  # words in a row that alike stretches share, words of the shingles that mark them
+BESIDE = (COMMON - ANCHOR + 1) // 2  # words that a common run has on one side of its mark at least
+PART = 512  # shingles; texts are compared in parts of about this size
+CELL = 8  # words; places of passages already found are kept in cells of this size
 PLACE = np.uint64((1 << 24) - 1)  # the low bits of a hash give way to the shingle's place
-MULTIPLIERS = np.random.default_rng(9).integers(1, 1 << 63, GROUPS * TOGETHER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def shingle_hashes(text: bytes) -> np.ndarray:
-    """Hash of the shingle that starts at each word (A-Z lower-cased); none if the text has fewer words."""
-    words = text.lower().split()
-    if len(words) < SHINGLE:
-        return np.empty(0, np.uint64)
-    each = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
-    out = np.zeros(len(words) - SHINGLE + 1, np.uint64)
-    for i in range(SHINGLE):
-        out = (out ^ each[i : i + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """Hash of each word (A-Z lower-cased)."""
+    return np.array([xxhash.xxh64_intdigest(w) for w in text.lower().split()], np.uint64)
+
+
+def shingle_hashes(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """Hash of the shingle of ``size`` words that starts at each word; none if there are fewer words."""
+    out = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for i in range(size if len(out) else 0):
+        out = (out ^ words[i : i + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return out
 
@@ -56,44 +57,54 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def signatures(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each group of functions its runs of stretches with one joint signature.
+def marks(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shingle of each compact window: its hash, its place, and hashes of the words before and after it.
 
-    A run has the signature, its first and last stretch, and the place of the first function's smallest
-    shingle: in copies of a passage it is the same shingle, whatever stands around them.
+    The last two are 0 where the text has fewer than ``BESIDE`` words on that side.
     """
-    if len(hashes) < WIDTH:
-        return []
-    out, places = [], np.arange(len(hashes), dtype=np.uint64) & PLACE
-    for group in range(GROUPS):
-        joint = np.zeros(len(hashes) - WIDTH + 1, np.uint64)
-        for factor in MULTIPLIERS[group * TOGETHER : (group + 1) * TOGETHER][::-1]:
-            mixed = (hashes ^ (hashes >> np.uint64(32))) * factor
-            least = smallest((mixed ^ (mixed >> np.uint64(32))) & ~PLACE | places, WIDTH)
-            joint = (joint ^ (least & ~PLACE)) * np.uint64(0xD6E8FEB86659FD93)
-            joint ^= joint >> np.uint64(32)
-        starts = np.concatenate([[0], np.flatnonzero(joint[1:] != joint[:-1]) + 1])
-        stops = np.append(starts[1:], len(joint)) - 1
-        anchors = starts + ((least[starts] - starts.astype(np.uint64)) & PLACE).astype(np.int64)
-        out.append((joint[starts] ^ np.uint64(group), starts, stops, anchors))
-    return out
+    hashes = shingle_hashes(words, ANCHOR)
+    if len(words) < PASSAGE:
+        return hashes[:0], *[np.empty(0, np.int32)] * 3
+    least = smallest(hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64), COMMON - ANCHOR + 1)
+    places = (least[np.concatenate([[True], least[1:] != least[:-1]])] & PLACE).astype(np.int32)
+    # Where a few words are repeated over and over, only the first and last of many equal marks are needed.
+    turns = np.concatenate([[True], hashes[places[1:]] != hashes[places[:-1]], [True]])
+    places = places[turns[1:] | turns[:-1]]
+    near = np.pad(shingle_hashes(words, BESIDE).astype(np.uint32).view(np.int32) | 1, (BESIDE, ANCHOR + BESIDE))
+    return hashes[places], places, near[places], near[places + ANCHOR + BESIDE]
+
 
+def _sums(marked: np.ndarray) -> np.ndarray:
+    """How many places of each stretch are marked."""
+    total = np.concatenate([[0], np.cumsum(marked)])
+    return total[WIDTH:] - total[:-WIDTH]
 
-def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether the stretches that start at each place of two equally long rows of shingles are alike."""
-    sets = [len(np.unique(x)) for x in (a, b, np.concatenate([a, b]))]
-    # No stretch has fewer different shingles than its width less all repeats, so too few common ones rule all out.
-    fewest = 2 * WIDTH - (len(a) + len(b) - sets[0] - sets[1])
-    if (1 + ALIKE) * (sets[0] + sets[1] - sets[2]) < ALIKE * fewest:
-        return np.zeros(len(a) - WIDTH + 1, bool)
-    found = np.convolve(a == b, np.ones(WIDTH, int), "valid") == WIDTH
-    rest = np.flatnonzero(~found)
-    if len(rest):
-        views = [np.lib.stride_tricks.sliding_window_view(x, WIDTH)[rest] for x in (a, b)]
-        count = lambda x: 1 + (np.diff(np.sort(x, 1), axis=1) != 0).sum(1)
-        one, other, either = count(views[0]), count(views[1]), count(np.concatenate(views, 1))
-        found[rest] = one + other - either >= ALIKE * either
-    return found
+
+def alike(a: np.ndarray, b: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Whether the stretches that start at each place of ``a`` and ``b`` are alike.
+
+    Both hold the shingles of many pairs of texts, one after the other; ``pair`` numbers them. A stretch lies within one pair.
+    """
+    if len(a) < WIDTH:
+        return np.zeros(len(a), bool)
+    whole = pair[WIDTH - 1 :] == pair[: len(pair) - WIDTH + 1]
+    found = whole & (_sums(a == b) == WIDTH)
+    # Different shingles of a stretch that the other text lacks altogether: where there are too many, the rest need no comparison.
+    one, other = (np.unique(pair.astype(np.uint64) << np.uint64(32) | x, return_index=True) for x in (a, b))
+    lacking = []
+    for (own, first), (theirs, _) in ((one, other), (other, one)):
+        alone = np.zeros(len(a), bool)
+        alone[first[~np.isin(own, theirs, assume_unique=True)]] = True
+        lacking.append(_sums(alone))
+    most = (1 - ALIKE) * (WIDTH - np.maximum(*lacking)) + 1e-6
+    rest = np.flatnonzero(whole & ~found & (ALIKE * (lacking[0] + lacking[1]) <= most))
+    views = [np.lib.stride_tricks.sliding_window_view(x, WIDTH) for x in (a, b)]
+    count = lambda x: 1 + (np.diff(np.sort(x, 1), axis=1) != 0).sum(1)
+    for some in np.split(rest, range(1 << 14, len(rest), 1 << 14)):
+        left, right = (view[some] for view in views)
+        either = count(np.concatenate([left, right], 1))
+        found[some] = count(left) + count(right) - either >= ALIKE * either
+    return np.pad(found, (0, WIDTH - 1))
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -103,21 +114,21 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _windows(docs: DataFrame) -> DataFrame:
-    """``signature``, ``id``, ``start``, ``stop``, ``anchor`` of each run of stretches with one signature."""
+def _marks(docs: DataFrame) -> DataFrame:
+    """``mark``, ``id``, ``place``, ``before``, ``after`` of each compact window."""
 
     def work(batches):
         for batch in batches:
             found = [
-                (joint.view(np.int64), np.full(len(starts), key), *(x.astype(np.int32) for x in (starts, stops, anchors)))
+                (mark.view(np.int64), np.full(len(mark), key), *rest)
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                for joint, starts, stops, anchors in signatures(shingle_hashes(text))
+                for mark, *rest in [marks(word_hashes(text))]
             ]
             if found:
                 columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns, ["signature", "id", "start", "stop", "anchor"])
+                yield pa.RecordBatch.from_arrays(columns, ["mark", "id", "place", "before", "after"])
 
-    return docs.mapInArrow(work, "signature long, id long, start int, stop int, anchor int")
+    return docs.mapInArrow(work, "mark long, id long, place int, before int, after int")
 
 
 def _shingles(docs: DataFrame) -> DataFrame:
@@ -125,37 +136,100 @@ def _shingles(docs: DataFrame) -> DataFrame:
 
     def work(batches):
         for batch in batches:
-            made = [shingle_hashes(text).astype("<u4").tobytes() for text in batch.column(1).to_pylist()]
+            made = [shingle_hashes(word_hashes(text)).astype("<u4").tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], ["id", "shingles"])
 
     return docs.mapInArrow(work, "id long, shingles binary")
 
 
-def _verified(runs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """``id``, ``start``, ``stop``, ``peer``: stretches of each run and its ``other`` that are alike, seen from both sides."""
-    shift = F.col("other.anchor") - F.col("anchor")
-    low, high = F.greatest("start", F.col("other.start") - shift), F.least("stop", F.col("other.stop") - shift)
-    pairs = runs.where("id != other.id").select("id", F.col("other.id").alias("peer"), shift.alias("shift"), low.alias("low"), high.alias("high"))
-    # Runs of one pair of documents that lie near each other are compared in one go.
+def _meetings(docs: DataFrame) -> DataFrame:
+    """``meeting``, ``id``, ``place``: marks that several documents have with the same words before or after them."""
+    # Both uses of the marks read all columns, so that Spark deals them out only once.
+    found = _marks(docs).repartition("mark")
+    shared = found.groupBy("mark").agg(F.min("id").alias("first"), F.max(F.struct("id", "place", "before", "after")).alias("last"))
+    found = _stored(found.join(shared.where("first < last.id").select("mark"), "mark"))
+    sides = F.array(*(F.when(F.col(c) != 0, F.xxhash64("mark", F.lit(c), c)) for c in ("before", "after")))
+    found = found.select(F.explode(sides).alias("meeting"), "id", "place").where("meeting is not null")
+    shared = found.groupBy("meeting").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return _stored(found.join(shared.select("meeting"), "meeting"))
+
+
+def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``id``, ``start``, ``stop``, ``peer``: alike stretches around the meetings of ``id`` and ``other``, seen from both sides."""
+    shift = F.col("other.place") - F.col("place")
+    low = F.greatest(F.col("place") + ANCHOR - PASSAGE, -shift, F.lit(0))
+    pairs = pairs.select("id", F.col("other.id").alias("peer"), shift.alias("shift"), low.alias("low"), F.col("place").alias("high"))
+    # Meetings of one pair of documents that lie near each other are compared in one go.
     near = pairs.where("low <= high").groupBy("id", "peer", "shift", F.floor(F.col("low") / 256).alias("near"))
-    pairs = near.agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("near")
-    cut = lambda first: F.substring("shingles", 4 * first + 1, 4 * (F.col("high") - F.col("low") + WIDTH))
-    own = pairs.join(shingles, "id").select(*pairs.columns, cut(F.col("low")).alias("own"))
+    near = near.agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("near")
+    # So are intervals at different distances, which texts with repeats have many of: each part of a text is sent once.
+    there = F.col("low") + F.col("shift")
+    parts = near.groupBy("id", "peer", F.floor(F.col("low") / PART).alias("part"), F.floor(there / PART).alias("there"))
+    pairs = parts.agg(
+        F.min("low").alias("own_at"),
+        F.max("high").alias("own_to"),
+        F.min(there).alias("other_at"),
+        F.max(F.col("high") + F.col("shift")).alias("other_to"),
+        F.collect_list("low").alias("low"),
+        F.collect_list("high").alias("high"),
+        F.collect_list("shift").alias("shift"),
+    )
+    pairs = _stored(pairs.drop("part", "there"))
+    cut = lambda side: F.substring("shingles", 4 * F.col(f"{side}_at") + 1, 4 * (F.col(f"{side}_to") - F.col(f"{side}_at") + WIDTH))
+    own = pairs.join(shingles, "id").select(*pairs.columns, cut("own").alias("own"))
     both = own.join(shingles.withColumnRenamed("id", "peer"), "peer")
-    both = both.select("id", "peer", "shift", "low", "own", cut(F.col("low") + F.col("shift")).alias("other"))
-
-    def compare(batches):
-        for batch in batches:
-            out = []
-            for key, peer, shift, low, own, other in zip(*(column.to_pylist() for column in batch.columns)):
-                edges = np.diff(alike(np.frombuffer(own, "<u4"), np.frombuffer(other, "<u4")).astype(np.int8), prepend=0, append=0)
-                for start, stop in zip(np.flatnonzero(edges > 0) + low, np.flatnonzero(edges < 0) + low - 1):
-                    out += [(key, start, stop, peer), (peer, start + shift, stop + shift, key)]
-            columns = zip(*out) if out else [[]] * 4
-            types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "start", "stop", "peer"])
-
-    return _stored(both.mapInArrow(compare, "id long, start int, stop int, peer long"))
+    both = both.select("id", "peer", "own_at", "other_at", "low", "high", "shift", "own", cut("other").alias("other"))
+    return _stored(both.mapInArrow(_compare, "id long, start int, stop int, peer long"))
+
+
+def _compare(batches):
+    """Alike stretches of each pair of parts, as rows of both texts."""
+    for batch in batches:
+        waiting, size = [], 0
+        for key, peer, own_at, other_at, lows, highs, shifts, own, other in zip(*(column.to_pylist() for column in batch.columns)):
+            own, other = np.frombuffer(own, "<u4"), np.frombuffer(other, "<u4")
+            for low, high, shift in zip(lows, highs, shifts):
+                a = own[low - own_at : high - own_at + WIDTH]
+                b = other[low + shift - other_at : high + shift - other_at + WIDTH]
+                length = min(len(a), len(b))
+                if length >= WIDTH:
+                    waiting.append((key, peer, low, shift, length, a[:length], b[:length]))
+                    size += length
+            if size > 1 << 20:
+                yield _compared(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield _compared(waiting)
+
+
+def _compared(waiting: list[tuple]) -> pa.RecordBatch:
+    keys, peers, lows, shifts, lengths, a, b = zip(*waiting)
+    pair = np.repeat(np.arange(len(lengths)), lengths)
+    edges = np.diff(alike(np.concatenate(a), np.concatenate(b), pair).astype(np.int8), prepend=0, append=0)
+    first, last = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0) - 1
+    of = pair[first]
+    offset = np.array(lows)[of] - (np.cumsum(lengths) - lengths)[of]
+    key, peer, shift, start, stop = np.array(keys)[of], np.array(peers)[of], np.array(shifts)[of], first + offset, last + offset
+    columns = [(key, peer), (start, start + shift), (stop, stop + shift), (peer, key)]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(columns, types)], ["id", "start", "stop", "peer"])
+
+
+def _groups(found: DataFrame) -> DataFrame:
+    return connected_components(found.select(F.col("id").alias("a"), F.col("peer").alias("b")))
+
+
+def _unsettled(meetings: DataFrame, found: DataFrame, groups: DataFrame) -> DataFrame:
+    """Meetings whose documents are not all in one group yet, with the ``group`` of each.
+
+    A document whose words there are in no passage so far counts as a group of its own.
+    """
+    cells = F.sequence(F.floor(F.col("start") / CELL), F.floor((F.col("stop") + PASSAGE - ANCHOR) / CELL))
+    known = found.select("id", F.explode(cells).alias("cell")).distinct().join(groups.withColumnRenamed("node", "id"), "id")
+    placed = meetings.drop("group").withColumn("cell", F.floor(F.col("place") / CELL)).join(known, ["id", "cell"], "left")
+    placed = _stored(placed.select("meeting", "id", "place", F.coalesce("component", -1 - F.col("id")).alias("group")))
+    apart = placed.groupBy("meeting").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b")
+    return _stored(placed.join(apart.select("meeting"), "meeting"))
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -163,39 +237,29 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     ``peer`` is a document that has the passage, too, and ``component`` the smallest id among the
     documents that share passages, directly or through others. A passage has 50 words or more and at least 0.8
-    of its 5-word shingles in common with the peer's. Touching stretches are one passage. Ids are
-    not null and unique; null and short texts have no passages.
+    of its 5-word shingles in common with the peer's. Touching stretches are one passage. Where one text
+    repeats a few words far longer than the other, its ends count and its middle may not. Ids are not null and unique;
+    null and short texts have no passages.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).cast("binary").alias("text"))
-    shingles = _stored(_shingles(texts))
-    # Both uses of the runs read all columns, so that Spark deals them out by signature only once.
-    run = F.struct("id", "start", "stop", "anchor")
-    windows = _windows(texts).repartition("signature")
-    shared = windows.groupBy("signature").agg(F.min(run).alias("other"), F.max("id").alias("last"), F.count("*").alias("size"))
-    runs = _stored(windows.join(shared.where("other.id < last").drop("last"), "signature"))
-
-    # Every run is compared with one that stands for its signature, and those that are like none so far
-    # with more and more others, at last with all.
-    left, standing = runs.drop("other"), 1
-    found = new = _verified(runs, shingles)
-    while True:
-        met = new.select(F.col("id").alias("_id"), F.col("start").alias("_start"), F.col("stop").alias("_stop"))
-        touches = (F.col("id") == F.col("_id")) & (F.col("_start") <= F.col("stop")) & (F.col("_stop") >= F.col("start"))
-        left = _stored(left.join(met, touches, "left_anti"))
-        largest = left.agg(F.max("size")).first()[0] or 0
-        if largest <= standing:
-            break
-        standing *= 16
-        others = runs.select("signature", run.alias("other"))
-        if largest > standing:
-            part = F.pmod(F.xxhash64("other.id", "other.start"), F.lit(standing))
-            others = others.groupBy("signature", part.alias("part")).agg(F.min("other").alias("other")).drop("part")
-        new = _verified(left.join(others, "signature"), shingles)
-        found = found.union(new)
-    true = found.select("id", "start", (F.col("stop") + PASSAGE).alias("end"), "peer")
-    groups = connected_components(true.select(F.col("id").alias("a"), F.col("peer").alias("b")))
+    left = _meetings(texts)
+    shingles = _stored(_shingles(texts).join(_stored(left.select("id").distinct()), "id", "left_semi"))
+
+    # Every document is compared with one that stands for the meeting, and those that are still in different
+    # groups with up to 16 others, at last with all.
+    member = F.struct(F.xxhash64("id").alias("order"), "id", "place", "group")
+    left, found = left.withColumn("group", -1 - F.col("id")), None
+    for others in (1, 16, None):
+        part = F.col("id") if others is None else F.pmod(F.xxhash64("id", F.lit(others)), F.lit(others))
+        standing = left.groupBy("meeting", part.alias("part")).agg(F.min(member).alias("other")).drop("part")
+        new = _verified(left.join(standing, "meeting").where("group != other.group and id != other.id"), shingles)
+        found = new if found is None else found.union(new)
+        groups = _groups(found)
+        if others:
+            left = _unsettled(left, found, groups)
 
     # Stretches that touch or overlap are one passage.
+    true = found.select("id", "start", (F.col("stop") + PASSAGE).alias("end"), "peer")
     order = W.partitionBy("id").orderBy("start", "end", "peer")
     reached = F.max("end").over(order.rowsBetween(W.unboundedPreceding, -1))
     parts = true.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(False)).cast("int"))

@@ -199,18 +199,62 @@ def test_copies_are_found_behind_earlier_variants(spark):
     assert found == {(first + i, first + (i ^ 1)) for i in range(len(copies))}
 
 
-def test_nearly_all_alike_stretches_share_a_signature():
+def test_alike_stretches_share_a_mark_and_the_words_beside_it():
     rng = random.Random(7)
-    shared, total = 0, 0
-    while total < 2000:
+    total = 0
+    while total < 1000:
         one = [f"w{rng.randrange(10**9)}" for _ in range(passages.PASSAGE)]
         other = list(one)
         other[rng.randrange(len(one))] = "other"
-        a, b = (passages.shingle_hashes(" ".join(words).encode()) for words in (one, other))
-        if 0.8 <= len(np.intersect1d(a, b)) / len(np.union1d(a, b)) <= 0.9:
+        around = [[f"w{rng.randrange(10**9)}" for _ in range(30)] for _ in range(4)]
+        words = [passages.word_hashes(" ".join(w).encode()) for w in (one, other)]
+        if len(np.intersect1d(*map(passages.shingle_hashes, words))) >= 0.8 * len(np.union1d(*map(passages.shingle_hashes, words))):
             total += 1
-            shared += any(x[0][0] == y[0][0] for x, y in zip(passages.signatures(a), passages.signatures(b)))
-    assert shared / total > 0.985, shared / total
+            texts = (around[0] + one + around[1], around[2] + other + around[3])
+            met = []
+            for text in texts:
+                mark, _, before, after = passages.marks(passages.word_hashes(" ".join(text).encode()))
+                met.append({(m, "before", b) for m, b in zip(mark, before)} | {(m, "after", a) for m, a in zip(mark, after)})
+            assert met[0] & met[1]
+
+
+def test_alike_stretches_match_sets_of_shingles():
+    rng = np.random.default_rng(1)
+    pairs = []
+    for _ in range(200):
+        # Few different shingles make texts with many repeats.
+        size, kinds = rng.integers(40, 120), rng.choice([8, 60, 10**6])
+        one = rng.integers(0, kinds, size).astype(np.uint32)
+        other = one.copy()
+        other[rng.integers(0, size, rng.integers(0, 12))] = rng.integers(0, kinds)
+        pairs.append((one, other))
+    numbers = np.repeat(np.arange(len(pairs)), [len(one) for one, _ in pairs])
+    found = passages.alike(*(np.concatenate(side) for side in zip(*pairs)), numbers)
+    wanted = []
+    for one, other in pairs:
+        for start in range(len(one)):
+            a, b = (set(x[start : start + passages.WIDTH].tolist()) for x in (one, other))
+            wanted.append(start + passages.WIDTH <= len(one) and len(a & b) >= 0.8 * len(a | b))
+    assert found.tolist() == wanted
+
+
+def test_chains_of_variants_are_one_group(spark):
+    rng = random.Random(8)
+    fresh = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    texts = []
+    for _ in range(60):
+        passage = fresh(50)
+        # Each variant is alike to the one before it, but not to those before that.
+        for at in (None, 10, 25, 40):
+            if at:
+                passage = [*passage[:at], *fresh(1), *passage[at + 1 :]]
+            texts.append(" ".join(fresh(60) + passage + fresh(60)))
+    order = rng.sample(range(len(texts)), len(texts))
+    rows = passages.repeated_passages(documents(spark, [texts[i] for i in order])).collect()
+    groups = {}
+    for place, i in enumerate(order):
+        groups.setdefault(i // 4, []).append(place)
+    assert {r["id"]: r["component"] for r in rows} == {i: min(g) for g in groups.values() for i in g}
 
 
 def test_operators_take_empty_tables(spark):
