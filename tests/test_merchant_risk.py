@@ -5,6 +5,8 @@ from collections import deque
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import duckdb
+import numpy as np
 import pytest
 
 from paysight.operators import funds, names, reliability, usage, withdrawals
@@ -114,6 +116,32 @@ def test_name_matches_against_all_pairs(spark, most):
     assert sorted(map(tuple, found)) == want
 
 
+@pytest.mark.parametrize("most", [0, 1, 2, 3])
+def test_long_names_against_all_pairs(spark, most):
+    draw = random.Random(most)
+    texts = {"ab" * 400, "ab" * 399 + "a", "x" * 900}
+    for length in [names.LONG - 2, names.LONG, names.LONG + 1, 200, 700]:
+        text = "".join(draw.choice("abc ") for _ in range(length - 2))
+        texts.add(f"a{text}a")
+        for _ in range(15):
+            new = list(text)
+            for _ in range(draw.randrange(1, 5)):
+                place = draw.choice([0, len(new) - 1, draw.randrange(len(new))])
+                new[place : place + draw.randrange(2)] = draw.choice(["", "d", "e"])
+            texts.add(f"a{''.join(new)}a")
+    texts = sorted({" ".join(text.split()) for text in texts})
+    found = names.merchant_name_matches(spark.createDataFrame(list(enumerate(texts)), "merchant_id long, merchant string"), most).collect()
+    pairs = [(a, b) for i, a in enumerate(texts) for b in texts[i + 1 :] if abs(len(a) - len(b)) <= most]
+    edits = duckdb.execute("SELECT list_transform($1, lambda p: levenshtein(p[1], p[2]))", [pairs]).fetchone()[0]
+    want = {(a, b, n) for (a, b), n in zip(pairs, edits) if n <= most}
+    assert {(r.name_a, r.name_b, r.edits) for r in found} == want and (want or not most)
+
+
+def test_keys_of_a_long_name_stay_few():
+    with np.errstate(over="ignore"):
+        assert len(names.part_hashes("loja central " * 70, 2, True)) < 1000
+
+
 def test_active_merchants_within_five_percent(spark, scratch_dir):
     root = data_dir("sf0.01")
     by_day = {}
