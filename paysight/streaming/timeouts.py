@@ -1,22 +1,17 @@
 """Alerts for payments that stay pending too long.
 
-The stream keeps a state row for each payment that was ever pending or changed:
-when its versions came and when it was removed. A timer wakes a payment whose
-deadline passes although nothing more is heard of it. A row that arrives late
+The stream keeps in its state what happened to each payment that was ever pending
+or changed: its versions and removals. From these it tells which pending versions nothing
+followed in time so far. Each is stored with its deadline, and its alert stands
+from that instant on, whether or not anything more is heard of the payment. A row that arrives late
 may show that the payment had moved on in time; then its alert is withdrawn.
 """
 
 from __future__ import annotations
 
-import json
-import time
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from paysight.functions.time import ts
@@ -35,9 +30,7 @@ TIMEOUTS = StructType(
         StructField("standing", BooleanType()),
     ]
 )
-EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 CHANGES_END = "2024-02-16 03:00:00"
-EMITTED = "payment_id long, version long, merchant_id long, method string, amount string, since long, deadline long, standing boolean"
 
 
 def payment_events(payments: DataFrame, payment_changes: DataFrame, payment_deletions: DataFrame) -> DataFrame:
@@ -58,82 +51,55 @@ def payment_events(payments: DataFrame, payment_changes: DataFrame, payment_dele
     return start.unionByName(changes).unionByName(removals)
 
 
-def overdue(versions: dict, removals: dict, timeout: int) -> Iterator[tuple[int, int]]:
-    """Version and deadline of each pending version that no next version or removal followed in time."""
-    order = sorted(versions, key=int)
-    for place, version in enumerate(order):
-        at, pending = versions[version][:2]
-        if not pending:
-            continue
-        following = order[place + 1] if place + 1 < len(order) else None
-        ends = [t for v, t in removals.items() if int(v) >= int(version) and (following is None or int(v) < int(following))]
-        end = min(ends) if ends else versions[following][0] if following else None
-        if end is None or end > at + timeout:
-            yield version, at + timeout
-
-
-def _track(timeout: int):
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        versions, removals, told = (json.loads(text) for text in state.get) if state.exists else ({}, {}, {})
-        if not state.hasTimedOut:
-            for rows in batches:
-                for r in rows.itertuples():
-                    version, at = str(r.version), int(r.at)
-                    if r.kind == "removal":
-                        removals[version] = min(at, removals.get(version, at))
-                    elif r.kind == "change" or version not in versions:  # a change replaces the starting table's row
-                        details = [int(r.merchant_id), r.method, r.amount] if r.pending else []
-                        versions[version] = [at, bool(r.pending), *details]
-        now = time.time_ns() // 1000
-        late = dict(overdue(versions, removals, timeout))
-        due = {version: deadline for version, deadline in late.items() if deadline <= now}
-        out = []
-        for version in sorted({*due, *told}, key=int):
-            standing = version in due
-            row = [int(version), *versions[version][2:5], versions[version][0], versions[version][0] + timeout] if standing else told[version][:-1]
-            if told.get(version) != [*row, standing]:
-                told[version] = [*row, standing]
-                out.append((key[0], *told[version]))
-        state.update((json.dumps(versions), json.dumps(removals), json.dumps(told)))
-        waiting = [deadline for deadline in late.values() if deadline > now]
-        if waiting:
-            state.setTimeoutDuration(max(1, (min(waiting) - now) // 1000 + 1))
-        if out:
-            yield pd.DataFrame(out, columns=[part.split()[0] for part in EMITTED.split(", ")])
-
-    return follow
+def _pending_versions(payments: DataFrame, timeout: int) -> DataFrame:
+    """Every pending version, and whether no next version or removal followed it within ``timeout`` microseconds."""
+    # A change replaces the starting table's row of its version.
+    replaced = F.exists("changes", lambda change: change["version"] == F.col("start.version"))
+    versions = F.when(F.col("start").isNull() | replaced, F.col("changes")).otherwise(F.array_append("changes", F.col("start")))
+    rows = payments.select("payment_id", "removals", versions.alias("versions"))
+    rows = rows.select("*", F.explode(F.filter("versions", lambda version: version["pending"])).alias("v"))
+    later = F.filter("versions", lambda version: version["version"] > F.col("v.version"))
+    rows = rows.withColumn("next", F.array_min(F.transform(later, lambda version: F.struct(version["version"], version["at"]))))
+
+    def ends_it(removal: Column) -> Column:
+        return (removal["version"] >= F.col("v.version")) & (F.col("next").isNull() | (removal["version"] < F.col("next.version")))
+
+    removed = F.array_min(F.transform(F.filter("removals", ends_it), lambda removal: removal["at"]))
+    end, deadline = F.coalesce(removed, F.col("next.at")), F.col("v.at") + timeout
+    return rows.select(
+        "payment_id",
+        *[F.col(f"v.{name}") for name in ("version", "merchant_id", "method")],
+        F.col("v.amount").cast("decimal(18,2)").alias("amount"),
+        F.timestamp_micros("v.at").alias("pending_since"),
+        F.timestamp_micros(deadline).alias("timed_out_at"),
+        (end.isNull() | (end > deadline)).alias("standing"),
+    )
 
 
 def stream_pending_timeouts(events: DataFrame, out: str, checkpoint: str, timeout_seconds: int = 3600, every: str | None = None) -> StreamingQuery:
     """Keep alerts for payments that stay pending for more than ``timeout_seconds``, from a stream of ``payment_events``.
 
-    A deadline passes by the cluster's clock, with or without new rows. ``every`` is the pause between two
-    batches, such as "10 seconds"; without it the query stops when its input is drained, and
-    deadlines that pass later are noticed by its next run. Repeated rows and the order of arrival
+    ``every`` is the pause between two batches, such as "10 seconds"; without it the query stops when its input
+    is drained. Alerts whose deadline passes later stand from then on all the same. Repeated rows and the order of arrival
     make no difference. State is kept for good, as nothing limits how late a row may come.
     """
     table = KeyedLog(events.sparkSession, out, TIMEOUTS, ["payment_id", "version"])
-    alerts = events.groupBy("payment_id").applyInPandasWithState(
-        _track(timeout_seconds * 1_000_000), EMITTED, "versions string, removals string, told string", "update", GroupStateTimeout.ProcessingTimeTimeout
+    version = F.struct("version", "at", "pending", "merchant_id", "method", "amount")
+    of = lambda kind, columns: F.when(F.col("kind") == kind, columns)
+    payments = events.groupBy("payment_id").agg(
+        F.max(of("start", version)).alias("start"),
+        F.collect_set(of("change", version)).alias("changes"),
+        F.collect_set(of("removal", F.struct("version", "at"))).alias("removals"),
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        times = {"pending_since": F.timestamp_micros("since"), "timed_out_at": F.timestamp_micros("deadline")}
-        table.append(batch.withColumns(times | {"amount": F.col("amount").cast("decimal(18,2)")}), batch_id)
+        table.append(_pending_versions(batch, timeout_seconds * 1_000_000), batch_id)
 
-    writer = alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
-    if every:
-        return writer.trigger(processingTime=every).start()
-    # Timers ask for batches without new rows forever, so a query that is to stop has to do without these.
-    conf, before = events.sparkSession.conf, events.sparkSession.conf.get(EMPTY_BATCHES)
-    conf.set(EMPTY_BATCHES, "false")
-    try:
-        return writer.trigger(availableNow=True).start()
-    finally:
-        conf.set(EMPTY_BATCHES, before)
+    writer = payments.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def read_pending_timeouts(spark: SparkSession, out: str, as_of=None) -> DataFrame:
-    """The alerts that stand, one for each version of a payment; with ``as_of`` only those raised by then."""
+    """The alerts that stand at ``as_of``, by default now: one for each version of a payment whose deadline has passed."""
     rows = KeyedLog(spark, out, TIMEOUTS, ["payment_id", "version"]).read().where("standing").drop("standing")
-    return rows if as_of is None else rows.where(F.col("timed_out_at") <= ts(as_of))
+    return rows.where(F.col("timed_out_at") <= (F.current_timestamp() if as_of is None else ts(as_of)))
