@@ -101,13 +101,13 @@ def _features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({k: v.cast("double") for k, v in made.items()})
 
 
-def added_spans(rows: DataFrame, most_rows: int = 20_000, precision: float = 0.99) -> DataFrame | None:
+def added_spans(rows: DataFrame, precision: float = 0.99) -> DataFrame | None:
     """Wide proposals outside the certain spans that the trees accept; ``kind`` is the certain kind they resemble.
 
-    The trees learn from at most ``most_rows`` wide proposals, chosen by hash: those that hold a
-    certain span are examples for it, the others against it. Half of them train the trees, half
-    calibrate the threshold: the lowest score from which on at least ``precision`` of the
-    proposals are right. Without examples of both sorts nothing is added.
+    All wide proposals are examples: those that hold a certain span for it, the others against it.
+    They are dealt to two halves by hash, and each half is scored by trees that learned from the other one. The
+    threshold is the lowest score from which on at least ``precision`` of all proposals are right.
+    Without examples of both sorts in both halves nothing is added.
     """
     order = W.partitionBy("id").orderBy("start", "end", "kind")
     sure = F.col("certain")
@@ -119,22 +119,24 @@ def added_spans(rows: DataFrame, most_rows: int = 20_000, precision: float = 0.9
     )
     held = F.coalesce(F.col("reached") > F.col("start"), F.lit(False)) | F.coalesce(F.col("next") < F.col("end"), F.lit(False))
     wide = _features(rows.where(F.col("kind").startswith("wide_")).withColumn("label", held.cast("double")))
-    wide = settle(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(wide).select("id", "kind", "start", "end", "match", "label", "features"))
-    sample = wide.orderBy(F.xxhash64("id", "start", "kind"), "id", "start", "kind").limit(most_rows)
-    sample = settle(sample.withColumn("trains", F.xxhash64("start", "id") % 2 == 0))
-    sorts = {(r["trains"], r["label"]) for r in sample.select("trains", "label").distinct().collect()}
+    wide = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(wide.withColumn("half", F.xxhash64("start", "id") % 2 == 0))
+    wide = settle(wide.select("id", "kind", "start", "end", "match", "label", "half", "features"))
+    sorts = {(r["half"], r["label"]) for r in wide.select("half", "label").distinct().collect()}
     if len(sorts) < 4:
         return None
-    trees = GBTClassifier(maxDepth=4, maxIter=8, seed=3).fit(sample.where("trains"))
     score = F.round(vector_to_array("probability")[1], 3)
-    levels = trees.transform(sample.where("not trains")).groupBy(score.alias("score")).agg(F.count("*").alias("n"), F.sum("label").alias("right"))
+    trees = GBTClassifier(maxDepth=4, maxIter=8, seed=3)
+    one, other = wide.where("half"), wide.where("not half")
+    scored = trees.fit(one).transform(other).union(trees.fit(other).transform(one))
+    scored = settle(scored.select("id", "kind", "start", "end", "match", "label", score.alias("score")))
+    levels = scored.groupBy("score").agg(F.count("*").alias("n"), F.sum("label").alias("right"))
     above = W.orderBy(F.desc("score"))
     levels = levels.select("score", (F.sum("right").over(above) / F.sum("n").over(above)).alias("precision"))
     threshold = levels.where(F.col("precision") >= precision).agg(F.min("score")).first()[0]
     if threshold is None:
         return None
     kind = F.when(F.col("kind") == "wide_email", "email").when(F.regexp_count("match", F.lit("[0-9]")) >= 13, "card").otherwise("phone")
-    chosen = trees.transform(wide.where("label = 0")).where(score >= threshold)
+    chosen = scored.where((F.col("label") == 0) & (F.col("score") >= threshold))
     return chosen.select("id", kind.alias("kind"), "start", "end", F.lit(False).alias("certain"))
 
 

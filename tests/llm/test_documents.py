@@ -277,3 +277,13 @@ def test_fingerprint_of_a_short_text_is_its_only_shingle(spark):
     row = spark.sql("select xxhash64('two words') h").first()
     assert row["h"] == np.uint64(xxhash.xxh64_intdigest(b"two words", 42)).astype(np.int64)
     assert hashlib.sha256(b"").hexdigest().startswith("e3b0")
+
+
+def test_trees_learn_from_every_proposal(spark, monkeypatch):
+    # Made-up numbers; the card number is a well-known test number.
+    texts = ["card 4111 1111 1111 1111 here", "order 1234 5678 9012 3456 here", "call +49 30 1234567 now", "part 12-34-56-78 now"]
+    rows = personal_data.settle(personal_data.proposals(documents(spark, [texts[i % 4] for i in range(400)])))
+    learned, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: learned.append(rows.count()) or fit(self, rows))
+    personal_data.added_spans(rows)
+    assert sum(learned) == rows.where("kind LIKE 'wide_%'").count() > 0
