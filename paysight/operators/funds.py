@@ -85,8 +85,11 @@ def withdrawal_funding(moved: DataFrame, most_rows: int = 1_000_000) -> DataFram
     shares = F.array(*[F.lit(n / CELLS) for n in range(1, CELLS)])
     cuts = events.select("merchant_id", F.col("at").cast("double").alias("at")).join(large, "merchant_id")
     cuts = cuts.groupBy("merchant_id").agg(F.array_distinct(F.percentile_approx("at", shares)).alias("cuts"))
-    cell = F.when(F.col("cuts").isNull(), 0).otherwise(F.size(F.filter("cuts", lambda cut: cut < F.col("at").cast("double"))))
-    events = events.join(cuts, "merchant_id", "left").withColumn("chunk", cell).drop("cuts")
+    # The number of cuts below a place, by halving steps; large merchants are few, so their cuts go to every task.
+    steps = F.array(*[F.lit(1 << n) for n in reversed(range(CELLS.bit_length()))])
+    below = lambda passed, step: F.get("cuts", passed + step - 1) < F.col("at").cast("double")
+    cell = F.aggregate(steps, F.lit(0), lambda passed, step: F.when(below(passed, step), passed + step).otherwise(passed))
+    events = events.join(F.broadcast(cuts), "merchant_id", "left").withColumn("chunk", cell).drop("cuts")
     rows = running(events, "merchant_id", ["at", "side"], credit=("max", "credit"), withdrawal=("max", "withdrawal"))
     part = F.least("credit.end", "withdrawal.end") - F.col("at")
     return rows.where(part > 0).where("withdrawal IS NOT NULL").select(

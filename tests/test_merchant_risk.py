@@ -137,6 +137,16 @@ def test_long_names_against_all_pairs(spark, most):
     assert {(r.name_a, r.name_b, r.edits) for r in found} == want and (want or not most)
 
 
+def test_cells_of_large_merchants_are_looked_up_without_a_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = spark.createDataFrame([], "merchant_id long, kind string, source_id long, amount decimal(32,4), credits decimal(32,4), debits decimal(32,4)")
+        plan = funds.withdrawal_funding(moved)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [merchant_id" in plan and "LeftOuter, BuildRight" in plan
+
+
 def test_keys_of_a_long_name_stay_few():
     with np.errstate(over="ignore"):
         assert len(names.part_hashes("loja central " * 70, 2, True)) < 1000
