@@ -12,7 +12,8 @@ request, not the data):
   month to the snapshot day's part, so only per-day aggregates fan out;
 * the last-hour throughput and the trailing 24 h sums touch at most three
   candidate days per row;
-* the 30-day baseline sums withdrawals once per (merchant, grain, bucket);
+* the 30-day baseline sums withdrawals once per (merchant, grain, bucket) and
+  brings a merchant's buckets together, so what fans out is not shuffled;
   buckets lying wholly inside a snapshot's window fan out to it as they
   are, and only the two partial buckets at each window's ends are
   recomputed from the rows that fall inside.
@@ -115,22 +116,8 @@ def indicator_board_daily_snapshots(
     # Each branch de-duplicates its own minimal projection (copies agree in every column).
     rows = payments.where(relevant)
     created = rows.where((F.col("created_at") >= ts(lo_created)) & (F.col("created_at") <= ts(hi)))
-    activity = _activity(
-        unique_payments(created.select("payment_id", "merchant_id", "status", "method", "amount", "created_at")),
-        g,
-        lo_created,
-        hi,
-        tz,
-    )
-    throughput = _throughput(
-        unique_payments(
-            created.where((F.col("status") == PAID) & F.col("method").isin(*PIX_METHODS)).select(
-                "payment_id", "merchant_id", "status", "method", "created_at"
-            )
-        ),
-        g,
-        tz,
-    )
+    activity = _activity(created, g, tz)
+    throughput = _throughput(created, g, tz)
     w = unique_payments(
         rows.where(
             (F.col("status") == PAID)
@@ -170,69 +157,45 @@ def _zone(tz: str):
     return ZoneInfo(tz)
 
 
-def _activity(p: DataFrame, g: DataFrame, lo, hi, tz: str) -> DataFrame:
+def _activity(p: DataFrame, g: DataFrame, tz: str) -> DataFrame:
     """Today's and month-to-date measures per (snapshot day, merchant)."""
     fee = (F.col("status") == PAID) & (F.col("method") == FEE)
     pix = (F.col("status") == PAID) & F.col("method").isin(*PIX_METHODS)
-    rows = p.where((F.col("created_at") >= ts(lo)) & (F.col("created_at") <= ts(hi))).select(
-        "merchant_id", "status", "method", "amount", "created_at", local_date("created_at", tz).alias("day")
-    )
-    cut = g.select(F.col("snap_day").alias("day"), F.col("as_of").alias("cut"))
-    rows = rows.join(cut, "day", "left")
     part = F.col("cut").isNotNull() & (F.col("created_at") <= F.col("cut"))
-    per_day = rows.groupBy("merchant_id", "day").agg(
-        F.count_if(fee & part).alias("fee_rows_today"),
-        F.sum(F.when(fee & part, F.col("amount"))).alias("fee_today"),
-        F.count_if(pix & part).alias("pix_today"),
-        F.count_if(part).alias("rows_today"),
-        F.count_if(part & (F.col("status") == PAID)).alias("paid_today"),
-        F.count_if(part & (F.col("status") == FAIL)).alias("fail_today"),
-        F.count_if(fee).alias("fee_rows_day"),
-        F.sum(F.when(fee, F.col("amount"))).alias("fee_day"),
-    )
-    # The snapshot day itself contributes its part up to the cut.
-    same_day = per_day.select(
-        F.col("day").alias("snap_day"),
-        "merchant_id",
-        "fee_rows_today",
-        "fee_today",
-        "pix_today",
-        "rows_today",
-        "paid_today",
-        "fail_today",
-        F.col("fee_rows_today").alias("fee_rows_month"),
-        F.col("fee_today").alias("fee_month"),
-    ).join(g.select("snap_day"), "snap_day", "left_semi")
-    # Whole earlier days of the same month contribute their full fee totals.
-    zero = F.lit(0).cast("bigint")
-    earlier = (
-        per_day.where(F.col("fee_rows_day") > 0)
+    cut = g.select(F.col("snap_day").alias("day"), F.col("as_of").alias("cut"))
+    # Only what the sums read is compared between copies: the payment's day, whether it came before the cut, and what it is.
+    rows = unique_payments(
+        p.withColumn("day", local_date("created_at", tz))
+        .join(cut, "day", "left")
+        .where(part | fee)
         .select(
-            "merchant_id",
-            "fee_rows_day",
-            "fee_day",
-            # Later days of the same month; none after the month's last day
-            # (a sequence from a later start would count backwards).
-            F.explode(
-                F.when(F.col("day") < F.last_day("day"), F.sequence(F.date_add("day", 1), F.last_day("day")))
-            ).alias("snap_day"),
+            "payment_id", "merchant_id", "day", part.alias("part"), fee.alias("fee"), pix.alias("pix"),
+            (F.col("status") == PAID).alias("paid"), (F.col("status") == FAIL).alias("fail"), F.when(fee, F.col("amount")).alias("amount"),
         )
+    )
+    per_day = rows.groupBy("merchant_id", "day").agg(
+        F.count_if(F.col("fee") & F.col("part")).alias("fee_rows_today"),
+        F.sum(F.when(F.col("part"), F.col("amount"))).alias("fee_today"),
+        F.count_if(F.col("pix") & F.col("part")).alias("pix_today"),
+        F.count_if("part").alias("rows_today"),
+        F.count_if(F.col("part") & F.col("paid")).alias("paid_today"),
+        F.count_if(F.col("part") & F.col("fail")).alias("fail_today"),
+        F.count_if("fee").alias("fee_rows_day"),
+        F.sum("amount").alias("fee_day"),
+    )
+    # A day counts for its own snapshot up to the cut, and with all its fees for those of later days of its month.
+    until = F.when(F.col("fee_rows_day") > 0, F.last_day("day")).otherwise(F.col("day"))
+    fanned = (
+        per_day.repartition("merchant_id")
+        .select("*", F.explode(F.sequence("day", until)).alias("snap_day"))
         .join(g.select("snap_day"), "snap_day", "left_semi")
-        .select(
-            "snap_day",
-            "merchant_id",
-            zero.alias("fee_rows_today"),
-            F.lit(None).cast("decimal(28,2)").alias("fee_today"),
-            zero.alias("pix_today"),
-            zero.alias("rows_today"),
-            zero.alias("paid_today"),
-            zero.alias("fail_today"),
-            F.col("fee_rows_day").alias("fee_rows_month"),
-            F.col("fee_day").alias("fee_month"),
-        )
     )
-    sums = same_day.unionByName(earlier).groupBy("snap_day", "merchant_id").agg(
-        *[F.sum(c).alias(c) for c in ("fee_rows_today", "fee_today", "pix_today", "rows_today", "paid_today", "fail_today", "fee_rows_month", "fee_month")]
+    own = F.col("snap_day") == F.col("day")
+    sums = fanned.groupBy("snap_day", "merchant_id").agg(
+        *[F.sum(F.when(own, F.col(c)).otherwise(0)).alias(c) for c in ("fee_rows_today", "pix_today", "rows_today", "paid_today", "fail_today")],
+        F.sum(F.when(own, F.col("fee_today"))).alias("fee_today"),
+        F.sum(F.when(own, F.col("fee_rows_today")).otherwise(F.col("fee_rows_day"))).alias("fee_rows_month"),
+        F.sum(F.when(own, F.col("fee_today")).otherwise(F.col("fee_day"))).alias("fee_month"),
     )
     return sums.where((F.col("fee_rows_month") > 0) | (F.col("rows_today") > 0))
 
@@ -245,13 +208,15 @@ def _candidates(col: str, tz: str, ahead: int) -> Column:
 def _throughput(p: DataFrame, g: DataFrame, tz: str) -> DataFrame:
     """Average paid PIX/PIXOUT payments per active minute in each snapshot's last hour."""
     pix = p.where((F.col("status") == PAID) & F.col("method").isin(*PIX_METHODS)).select(
-        "merchant_id", "created_at", _candidates("created_at", tz, 1)
+        "payment_id", "merchant_id", "created_at", _candidates("created_at", tz, 1)
     )
     inside = pix.join(g.select("snap_day", "as_of"), "snap_day").where(
         (F.col("created_at") <= F.col("as_of")) & (F.col("created_at") >= F.col("as_of") - F.expr("INTERVAL 1 HOUR"))
     )
+    # Copies are removed last, as few payments fall into these hours.
     return (
-        inside.groupBy("snap_day", "merchant_id", local_trunc("minute", "created_at", tz).alias("minute"))
+        unique_payments(inside.select("payment_id", "snap_day", "merchant_id", "created_at"))
+        .groupBy("snap_day", "merchant_id", local_trunc("minute", "created_at", tz).alias("minute"))
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("snap_day", "merchant_id")
         .agg(ratio(F.sum("n"), F.count("n")).alias("pix_rate"))
@@ -286,16 +251,6 @@ def _baseline(w: DataFrame, g: DataFrame, edges: DataFrame, tz: str) -> DataFram
     ).select("merchant_id", "amount", "finalized_at", F.col("k.grain").alias("grain"), F.col("k.b").alias("b"))
     whole = keyed.groupBy("merchant_id", "grain", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("v"))
     bounds = g.select("snap_day", "as_of_wall", "window_start_wall")
-    fanned = (
-        whole.select(
-            "*",
-            _bucket_end(F.col("b"), F.col("grain")).alias("b_end"),
-            F.explode(F.sequence(F.to_date("b"), F.date_add(F.to_date("b"), 32))).alias("snap_day"),
-        )
-        .join(bounds, "snap_day")
-        .where((F.col("b") >= F.col("window_start_wall")) & (F.col("b_end") <= F.col("as_of_wall")))
-        .select("snap_day", "merchant_id", "grain", "b", "n", "v")
-    )
     partial = (
         keyed.join(edges, ["grain", "b"])
         .join(g.select("snap_day", "as_of", "window_start"), "snap_day")
@@ -303,7 +258,17 @@ def _baseline(w: DataFrame, g: DataFrame, edges: DataFrame, tz: str) -> DataFram
         .groupBy("snap_day", "merchant_id", "grain", "b")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("v"))
     )
-    buckets = fanned.unionByName(partial)
+    # Partial buckets know their snapshot; whole ones go to each snapshot whose window holds them.
+    day = F.to_date("b")
+    days = F.when(F.col("part_of").isNotNull(), F.array("part_of")).otherwise(F.sequence(day, F.date_add(day, 32)))
+    inside = (F.col("b") >= F.col("window_start_wall")) & (_bucket_end(F.col("b"), F.col("grain")) <= F.col("as_of_wall"))
+    buckets = (
+        whole.unionByName(partial.withColumnRenamed("snap_day", "part_of"), allowMissingColumns=True)
+        .repartition("merchant_id")
+        .select("merchant_id", "grain", "b", "n", "v", "part_of", F.explode(days).alias("snap_day"))
+        .join(bounds, "snap_day")
+        .where(F.col("part_of").isNotNull() | inside)
+    )
     measures = []
     for grain in GRAINS:
         on = F.col("grain") == grain

@@ -42,3 +42,11 @@ def test_daily_baseline_replay_equals_separate_baselines(spark):
         ],
     )
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), "baseline replay")
+
+
+def test_baseline_does_not_shuffle_what_fans_out(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    plan = snapshots.indicator_board_daily_snapshots(t.payments, t.merchants)._jdf.queryExecution().executedPlan().toString()
+    deviations = [line for line in plan.splitlines() if "partial_stddev_samp" in line]
+    below = plan.splitlines()[plan.splitlines().index(deviations[0]) - 1]
+    assert deviations and "Aggregate" in below and "Exchange" not in below
