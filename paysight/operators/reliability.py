@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysight.functions.time import ts
@@ -51,6 +51,11 @@ def provider_outages(payments: DataFrame, alarm: int = 16, rise: int = 4) -> Dat
     )
 
 
+def duration_chunk(micros: str) -> Column:
+    """The stretch that a duration falls into, a thousandth of a doubling: most payments settle within minutes, so it is narrow there."""
+    return F.floor(F.log2(F.col(micros) + 1) * 1000)
+
+
 def settlement_survival(payments: DataFrame, as_of=HISTORY_END, hours=HOURS) -> DataFrame:
     """Share of payments settled within some hours, per method, by the product-limit estimate.
 
@@ -63,7 +68,7 @@ def settlement_survival(payments: DataFrame, as_of=HISTORY_END, hours=HOURS) ->
     until = F.when(settled, F.col("finalized_at")).otherwise(ts(as_of))
     times = rows.select("method", settled.cast("long").alias("settled"), (F.unix_micros(until) - F.unix_micros("created_at")).alias("time"))
     times = times.groupBy("method", "time").agg(F.sum("settled").alias("settled"), F.count("*").alias("count"))
-    times = times.withColumn("chunk", F.floor(F.col("time") / 600_000_000))
+    times = times.withColumn("chunk", duration_chunk("time"))
     times = running(times, "method", ["time"], ended=("sum", "count"))
     total = times.groupBy("method").agg(F.max("ended").alias("total"))
     watched = F.col("total") - F.col("ended") + F.col("count")

@@ -1,13 +1,14 @@
 """Funding, falls, phases, names and active merchants against plain loops over small made-up tables."""
 
 import random
-from collections import deque
+from collections import Counter, deque
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paysight.operators import funds, names, reliability, usage, withdrawals
 from paysight.plans import maintenance, reports
@@ -137,6 +138,12 @@ def test_long_names_against_all_pairs(spark, most):
     assert {(r.name_a, r.name_b, r.edits) for r in found} == want and (want or not most)
 
 
+def test_times_within_minutes_fall_into_many_chunks(spark):
+    times = spark.range(1, 600_000_000, 50_000).select(F.col("id"), reliability.duration_chunk("id").alias("chunk"))
+    chunks = [r.chunk for r in times.orderBy("id").collect()]
+    assert chunks == sorted(chunks) and max(Counter(chunks).values()) < 20
+
+
 def test_cells_of_large_merchants_are_looked_up_without_a_shuffle(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
