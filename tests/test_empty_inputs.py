@@ -34,6 +34,9 @@ def test_report_on_empty_tables(spark, empty_root, name, job):
     assert df.columns
     if name == "balance_reconciliation":
         assert len(rows) == 1 and rows[0].accounts_found == 0 and rows[0].merchant_total == 0
+    elif name == "active_merchants_any_period":  # one row for each range of its 45 days, with or without payments
+        assert len({(r.first_day, r.last_day) for r in rows}) == len(rows) == 45 * 46 // 2
+        assert all(r.active_merchants == 0 for r in rows)
     elif name in ONE_ROW:
         assert all(r.rows == 0 for r in rows)
     else:
