@@ -9,6 +9,9 @@ hashes. Copies of a run fall into windows of the same shingle, whatever stands a
 A common run also goes on for 7 words or more on one side of that shingle, so documents meet only
 where they agree in it and in the words next to it on that side. Windows of two documents at one distance
 are joined into intervals, and each stretch in them is compared before it is reported.
+
+Every document is first compared with one that stands for its meeting. Where this leaves documents apart, the
+words around the mark of all of them are brought together, and they are compared there, without sending texts pair by pair.
 """
 
 from __future__ import annotations
@@ -16,12 +19,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from paysight.llm.common import read, whole_text
-from paysight.llm.graph import connected_components
+from paysight.llm.common import read, settle, whole_text
+from paysight.llm.graph import connected_components, join_components
 from paysight.session import run_folder
 
 SHINGLE, PASSAGE, ALIKE = 5, 50, 0.8  # words, words, share of common shingles
@@ -29,6 +32,10 @@ WIDTH = PASSAGE - SHINGLE + 1  # shingles in a stretch
 COMMON, ANCHOR = PASSAGE // 2, 12  # words in a row that alike stretches share, words of the shingles that mark them
 BESIDE = (COMMON - ANCHOR + 1) // 2  # words that a common run has on one side of its mark at least
 PART = 512  # shingles; texts are compared in parts of about this size
+REACH = PASSAGE - ANCHOR  # words from the first stretch that holds a mark to the mark
+AROUND = REACH + WIDTH  # shingles in all stretches that hold a mark
+TOGETHER, PIVOTS = 1024, 16  # documents of a meeting that are brought together; those that all others are compared with at first
+SLOTS = 1024  # shingles are told apart by as many slots before they are compared
 CELL = 8  # words; places of passages already found are kept in cells of this size
 PLACE = np.uint64((1 << 24) - 1)  # the low bits of a hash give way to the shingle's place
 
@@ -157,7 +164,7 @@ def _meetings(docs: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """``id``, ``start``, ``stop``, ``peer``: alike stretches around the meetings of ``id`` and ``other``, seen from both sides."""
     shift = F.col("other.place") - F.col("place")
-    low = F.greatest(F.col("place") + ANCHOR - PASSAGE, -shift, F.lit(0))
+    low = F.greatest(F.col("place") - REACH, -shift, F.lit(0))
     pairs = pairs.select("id", F.col("other.id").alias("peer"), shift.alias("shift"), low.alias("low"), F.col("place").alias("high"))
     # Meetings of one pair of documents that lie near each other are compared in one go.
     near = pairs.where("low <= high").groupBy("id", "peer", "shift", F.floor(F.col("low") / 256).alias("near"))
@@ -205,31 +212,122 @@ def _compare(batches):
 def _compared(waiting: list[tuple]) -> pa.RecordBatch:
     keys, peers, lows, shifts, lengths, a, b = zip(*waiting)
     pair = np.repeat(np.arange(len(lengths)), lengths)
-    edges = np.diff(alike(np.concatenate(a), np.concatenate(b), pair).astype(np.int8), prepend=0, append=0)
+    found = alike(np.concatenate(a), np.concatenate(b), pair)
+    return _of_both(found, pair, np.array(keys), np.array(peers), np.array(lows) - np.cumsum(lengths) + lengths, np.array(shifts))
+
+
+def _of_both(found: np.ndarray, pair: np.ndarray, keys: np.ndarray, peers: np.ndarray, offsets: np.ndarray, shifts: np.ndarray):
+    """Runs of places marked in ``found`` as rows of both texts of their pair.
+
+    A pair's offset leads from places in ``found`` to those in its first text, its shift from there to the second.
+    """
+    edges = np.diff(found.astype(np.int8), prepend=0, append=0)
     first, last = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0) - 1
     of = pair[first]
-    offset = np.array(lows)[of] - (np.cumsum(lengths) - lengths)[of]
-    key, peer, shift, start, stop = np.array(keys)[of], np.array(peers)[of], np.array(shifts)[of], first + offset, last + offset
+    key, peer, shift, start, stop = keys[of], peers[of], shifts[of], first + offsets[of], last + offsets[of]
     columns = [(key, peer), (start, start + shift), (stop, stop + shift), (peer, key)]
     types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(columns, types)], ["id", "start", "stop", "peer"])
 
 
+def _together(left: DataFrame, shingles: DataFrame, parts: Column) -> DataFrame:
+    """``id``, ``start``, ``stop``, ``peer``: alike stretches among the documents that are in one of the ``parts`` of a meeting."""
+    low = F.greatest(F.col("place") - REACH, F.lit(0))
+    around = F.substring("shingles", 4 * low + 1, 4 * (F.col("place") - low + WIDTH))
+    rows = left.withColumn("parts", parts).join(shingles, "id").select("meeting", "parts", "id", "place", "group", around.alias("around"))
+    rows = rows.select("meeting", F.explode("parts").alias("part"), F.struct("id", "place", "group", "around").alias("member"))
+    members = rows.groupBy("meeting", "part").agg(F.sort_array(F.collect_list("member")).alias("members")).select("members")
+    return _stored(members.mapInArrow(_compare_together, "id long, start int, stop int, peer long"))
+
+
+def _compare_together(batches):
+    """Alike stretches among the members of each row."""
+    for batch in batches:
+        sizes = batch.column(0).value_lengths().to_numpy()
+        ends = np.cumsum(sizes)
+        # Rows are taken in portions of about 16,384 members.
+        cuts = np.flatnonzero(np.diff(ends >> 14)) + 1
+        for some in np.split(np.arange(len(sizes)), cuts):
+            if len(some):
+                members = batch.column(0).slice(some[0], len(some)).flatten()
+                yield from _among(*(members.field(i) for i in range(4)), sizes[some])
+
+
+def _among(ids: pa.Array, places: pa.Array, groups: pa.Array, around: pa.Array, sizes: np.ndarray):
+    """Alike stretches among members of meetings that have ``sizes`` members each and follow one another.
+
+    All are compared with a few of their meeting, then with twice as many, as long as they are in different groups.
+    """
+    ids, places, groups = (column.to_numpy() for column in (ids, places, groups))
+    # Shingles with the marks in one column; 0 stands for those before and after the text.
+    before = np.maximum(REACH - places, 0)
+    rows = [(bytes(4 * n) + text).ljust(4 * AROUND, b"\0") for n, text in zip(before.tolist(), around.to_pylist())]
+    texts = np.frombuffer(b"".join(rows), "<u4").reshape(-1, AROUND)
+    after = before + np.array([len(text) // 4 for text in around.to_pylist()], np.int64)
+
+    order = np.argsort(texts, 1, kind="stable")
+    values = np.take_along_axis(texts, order, 1)
+    new = np.ones(texts.shape, bool)
+    np.put_along_axis(new, order[:, 1:], values[:, 1:] != values[:, :-1], 1)
+    new &= texts != 0
+    slots = (texts % SLOTS).astype(np.int32)
+    has = np.zeros((len(texts), SLOTS), bool)
+    has[np.arange(len(texts))[:, None], slots] = True
+
+    def lacking(one, other):
+        """How many different shingles of each stretch of ``one`` are certainly not in ``other``."""
+        total = np.cumsum(new[one] & ~has[other[:, None], slots[one]], 1, dtype=np.int16)
+        return total[:, WIDTH - 1 :] - np.pad(total[:, : AROUND - WIDTH], ((0, 0), (1, 0)))
+
+    meeting = np.repeat(np.arange(len(sizes)), sizes)
+    begin, size = (np.cumsum(sizes) - sizes)[meeting], sizes[meeting]
+    sort = np.lexsort((groups, meeting))
+    turn = np.concatenate([[True], (np.diff(meeting[sort]) != 0) | (np.diff(groups[sort]) != 0)])
+    root = np.empty(len(ids), np.int64)
+    root[sort] = sort[np.flatnonzero(turn)][np.cumsum(turn) - 1]
+    at, to = 0, PIVOTS
+    while at < sizes.max():
+        near = []
+        for pivot in range(at, min(to, int(sizes.max()))):
+            one = np.flatnonzero((pivot < size) & (np.arange(len(ids)) > begin + pivot))
+            other = begin[one] + pivot
+            apart = (root[one] != root[other]) & (ids[one] != ids[other])
+            one, other = one[apart], other[apart]
+            for some in np.split(np.arange(len(one)), range(1 << 13, len(one), 1 << 13)):
+                a, b = lacking(one[some], other[some]), lacking(other[some], one[some])
+                may = (ALIKE * (a + b) <= (1 - ALIKE) * (WIDTH - np.maximum(a, b)) + 1e-6).any(1)
+                near.append(np.stack([one[some][may], other[some][may]]))
+        near = np.concatenate(near, 1)
+        for one, other in np.split(near, range(1 << 13, near.shape[1], 1 << 13), 1):
+            pair = np.repeat(np.arange(len(one)), AROUND)
+            start = np.arange(AROUND)
+            whole = start >= np.maximum(before[one], before[other])[:, None]
+            whole &= start + WIDTH <= np.minimum(after[one], after[other])[:, None]
+            found = alike(texts[one].ravel(), texts[other].ravel(), pair) & whole.ravel()
+            offsets = places[one] - REACH - AROUND * np.arange(len(one))
+            yield _of_both(found, pair, ids[one], ids[other], offsets, places[other] - places[one])
+            linked = found.reshape(-1, AROUND).any(1)
+            root = join_components(root, one[linked], other[linked])
+        at, to = to, 2 * to
+
+
 def _groups(found: DataFrame) -> DataFrame:
     return connected_components(found.select(F.col("id").alias("a"), F.col("peer").alias("b")))
 
 
-def _unsettled(meetings: DataFrame, found: DataFrame, groups: DataFrame) -> DataFrame:
-    """Meetings whose documents are not all in one group yet, with the ``group`` of each.
+def _unsettled(meetings: DataFrame, found: DataFrame, compared: int) -> DataFrame:
+    """Meetings of more than ``compared`` documents that are not all in one group yet.
 
+    Each row has its ``group``, the number of ``rows`` of its meeting and the group that ``most`` of them are in, with their number.
     A document whose words there are in no passage so far counts as a group of its own.
     """
     cells = F.sequence(F.floor(F.col("start") / CELL), F.floor((F.col("stop") + PASSAGE - ANCHOR) / CELL))
-    known = found.select("id", F.explode(cells).alias("cell")).distinct().join(groups.withColumnRenamed("node", "id"), "id")
-    placed = meetings.drop("group").withColumn("cell", F.floor(F.col("place") / CELL)).join(known, ["id", "cell"], "left")
+    known = found.select("id", F.explode(cells).alias("cell")).distinct().join(_groups(found).withColumnRenamed("node", "id"), "id")
+    placed = meetings.select("meeting", "id", "place", F.floor(F.col("place") / CELL).alias("cell")).join(known, ["id", "cell"], "left")
     placed = _stored(placed.select("meeting", "id", "place", F.coalesce("component", -1 - F.col("id")).alias("group")))
-    apart = placed.groupBy("meeting").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b")
-    return _stored(placed.join(apart.select("meeting"), "meeting"))
+    sizes = placed.groupBy("meeting", "group").agg(F.count("*").alias("rows"))
+    sizes = sizes.groupBy("meeting").agg(F.sum("rows").alias("rows"), F.max(F.struct("rows", "group")).alias("most"))
+    return _stored(placed.join(sizes.where(f"most.rows < rows and rows > {compared}"), "meeting"))
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -243,20 +341,28 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).cast("binary").alias("text"))
     left = _meetings(texts)
-    shingles = _stored(_shingles(texts).join(_stored(left.select("id").distinct()), "id", "left_semi"))
-
-    # Every document is compared with one that stands for the meeting, and those that are still in different
-    # groups with up to 16 others, at last with all.
-    member = F.struct(F.xxhash64("id").alias("order"), "id", "place", "group")
-    left, found = left.withColumn("group", -1 - F.col("id")), None
-    for others in (1, 16, None):
-        part = F.col("id") if others is None else F.pmod(F.xxhash64("id", F.lit(others)), F.lit(others))
-        standing = left.groupBy("meeting", part.alias("part")).agg(F.min(member).alias("other")).drop("part")
-        new = _verified(left.join(standing, "meeting").where("group != other.group and id != other.id"), shingles)
-        found = new if found is None else found.union(new)
-        groups = _groups(found)
-        if others:
-            left = _unsettled(left, found, groups)
+    # Settled by id, so that no join has to deal the texts out again.
+    shingles = settle(_shingles(texts).join(_stored(left.select("id").distinct()), "id", "left_semi"))
+
+    # Every document is compared with one that stands for the meeting.
+    member = F.struct(F.xxhash64("id").alias("order"), "id", "place")
+    standing = left.groupBy("meeting").agg(F.min(member).alias("other"))
+    found = _verified(left.join(standing, "meeting").where("id != other.id"), shingles)
+
+    # Those that are still apart are compared with all in their part of the meeting.
+    left = _unsettled(left, found, compared=2)
+    count = lambda rows: F.ceil(rows / TOGETHER)
+    part = lambda parts: F.pmod(F.xxhash64("id", "place"), parts)
+    found = found.union(_together(left, shingles, F.array(part(count(F.col("rows"))))))
+
+    # In larger meetings, at last, each part of those outside the largest group meets each part of all.
+    left = _unsettled(left, found, compared=TOGETHER)
+    few, all_ = count(F.col("rows") - F.col("most.rows")), count(F.col("rows"))
+    pairs = F.transform(F.sequence(F.lit(0), few - 1), lambda n: n * all_ + part(all_))
+    outside = F.transform(F.sequence(F.lit(0), all_ - 1), lambda n: part(few) * all_ + n)
+    pairs = F.when(F.col("group") == F.col("most.group"), pairs).otherwise(F.array_union(pairs, outside))
+    found = found.union(_together(left, shingles, pairs))
+    groups = _groups(found)
 
     # Stretches that touch or overlap are one passage.
     true = found.select("id", "start", (F.col("stop") + PASSAGE).alias("end"), "peer")

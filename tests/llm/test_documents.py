@@ -257,6 +257,21 @@ def test_chains_of_variants_are_one_group(spark):
     assert {r["id"]: r["component"] for r in rows} == {i: min(g) for g in groups.values() for i in g}
 
 
+def test_texts_with_a_common_line_are_not_sent_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(9)
+    fresh = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    line, more = fresh(30), fresh(25)
+    texts = [" ".join(fresh(40) + line + fresh(60)) for _ in range(60)]
+    for at in (20, 45):
+        texts.insert(at, " ".join(fresh(40) + line + more + fresh(40)))
+    sent, verified = [], passages._verified
+    monkeypatch.setattr(passages, "_verified", lambda pairs, shingles: sent.append(pairs.count()) or verified(pairs, shingles))
+    monkeypatch.setattr(passages, "TOGETHER", 16, raising=False)
+    found = {(r["id"], r["peer"]) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(20, 45), (45, 20)}
+    assert sum(sent) < 16 * len(texts)
+
+
 def test_operators_take_empty_tables(spark):
     docs = documents(spark, [])
     assert exact_dedup.duplicates(docs).count() == 0
