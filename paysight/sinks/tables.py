@@ -75,6 +75,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, which may hold wildcards."""
+    fs, p = _hadoop_fs(spark, pattern)
+    return [found.getPath().toString() for found in fs.globStatus(p) or []]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder; raises if there is nothing."""
     fs, p = _hadoop_fs(spark, path)

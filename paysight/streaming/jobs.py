@@ -7,11 +7,12 @@ Shared design:
   start at local midnight and local hours in any zone, daylight saving
   included. Watermarks sit on that column; lateness allowances are
   parameters.
-* A payment stored twice is de-duplicated on (payment_id, event time). The
-  copies share the event time, so the de-duplication state expires with the
-  watermark; a copy arriving after that is itself too late and dropped.
-* Aggregates run in update mode: each micro-batch emits the groups it
-  changed, and ``foreachBatch`` appends them to that batch's partition of a
+* A payment stored twice is de-duplicated on (payment_id, event time). For this,
+  payments are logged by day of that time. A micro-batch reads the days it has payments
+  of, so its cost and memory don't depend on the length of the history, and
+  late payments and copies are recognised at any time.
+* Each micro-batch emits the groups it changed (other aggregates by update
+  mode), and ``foreachBatch`` appends them to that batch's partition of a
   keyed log (``KeyedLog``); reads keep the latest row per key. A batch
   replayed after a stop overwrites only its own partition, so replays are
   harmless and no batch rewrites the whole table.
@@ -52,7 +53,7 @@ from paysight.operators.ledger import ROLLUP_KEYS
 from paysight.operators.quality import payment_rule_breaks
 from paysight.operators.withdrawals import hourly_withdrawal_levels
 from paysight.schemas import PAYMENT_COLUMNS, PAYMENT_ROLLUP, PAYMENTS, STAMPED_BOARD
-from paysight.sinks.tables import FoldedParts, KeyedLog, VersionedTable, read_day_partitions, utc_day, write_day_partitions
+from paysight.sinks.tables import FoldedParts, KeyedLog, VersionedTable, folders, read_day_partitions, utc_day, write_day_partitions
 
 TOTAL = DecimalType(28, 2)
 
@@ -105,6 +106,48 @@ def _append_handler(table: KeyedLog, prepare=None, compact_every: int | None = N
     return handle
 
 
+# --- payments by day ------------------------------------------------------------
+
+PAYMENT_LOG = StructType(
+    [
+        StructField("payment_id", LongType()),
+        StructField("merchant_id", LongType()),
+        StructField("provider", StringType()),
+        StructField("method", StringType()),
+        StructField("amount", DecimalType(18, 2)),
+        StructField("at", TimestampType()),
+        StructField("day", DateType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+
+def _payments_handler(table: KeyedLog, out: str, wanted: Column, at: str, tz: str, groups, compact_every: int | None = None):
+    """Append to ``table`` the groups of ``wanted`` payments that a batch changed.
+
+    The batch's payments are logged by day of ``at`` in zone ``tz`` (a replay rewrites only its own partitions).
+    ``groups`` gets all payments of these days so far, each once and with the batch that brought it
+    first, and returns their groups with the last of these batches as ``changed``.
+    """
+    spark, log_path = table.spark, os.path.join(out, "payments")
+    append = _append_handler(table, compact_every=compact_every)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(wanted & F.col(at).isNotNull()).withColumn("at", F.col(at))
+        new = new.withColumn("day", _day_of(_local_event("at", tz))).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_day_partitions(new.select(PAYMENT_LOG.fieldNames()), log_path, "day", "batch_id")
+        written = folders(spark, os.path.join(log_path, "day=*", f"batch_id={batch_id}"))
+        if not written:
+            return
+        reader = spark.read.schema(PAYMENT_LOG).option("basePath", log_path)
+        logged = reader.parquet(*map(os.path.dirname, written)).where(F.col("batch_id") <= batch_id)
+        first = F.min(F.struct("batch_id", "merchant_id", "provider", "method", "amount", "day")).alias("first")
+        once = logged.groupBy("payment_id", "at").agg(first).select("payment_id", "at", "first.*")
+        append(groups(once).where(F.col("changed") == batch_id), batch_id)
+
+    return handle
+
+
 # --- daily paid-payment rollup -------------------------------------------------
 
 
@@ -114,27 +157,20 @@ def stream_daily_payment_rollup(
     out: str,
     checkpoint: str,
     tz: str = DEFAULT_TZ,
-    lateness: timedelta = timedelta(days=2),
     trigger_now: bool = True,
     compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the daily paid-payment rollup per (day, merchant name, provider, method) current."""
-    spark = payments.sparkSession
-    table = KeyedLog(spark, out, PAYMENT_ROLLUP, ROLLUP_KEYS)
-    t = _local_event("created_at", tz)
-    groups = (
-        payments.where(paid())
-        .select("payment_id", "merchant_id", "provider", "method", "amount", t.alias("t"))
-        .withWatermark("t", _delay(lateness))
-        .dropDuplicates(["payment_id", "t"])
-    )
-    groups = (
-        lookup_join(groups, merchant_names(merchants), "merchant_id", spread_by="payment_id", how="inner")
-        .groupBy(F.window("t", "1 day").alias("w"), "merchant", "provider", "method")
-        .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(TOTAL).alias("volume"))
-        .select(_day_of(F.col("w.start")).alias("day"), "merchant", "provider", "method", "payment_count", "volume")
-    )
-    return _start(groups, checkpoint, _append_handler(table, compact_every=compact_every), trigger_now=trigger_now)
+    table = KeyedLog(payments.sparkSession, out, PAYMENT_ROLLUP, ROLLUP_KEYS)
+
+    def groups(once: DataFrame) -> DataFrame:
+        named = lookup_join(once, merchant_names(merchants), "merchant_id", spread_by="payment_id", how="inner")
+        return named.groupBy("day", "merchant", "provider", "method").agg(
+            F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(TOTAL).alias("volume"), F.max("batch_id").alias("changed")
+        )
+
+    handler = _payments_handler(table, out, paid(), "created_at", tz, groups, compact_every)
+    return _start(payments, checkpoint, handler, mode="append", trigger_now=trigger_now)
 
 
 def read_daily_payment_rollup(spark: SparkSession, out: str) -> DataFrame:
@@ -249,23 +285,19 @@ def stream_pix_minute_counts(
     payments: DataFrame,
     out: str,
     checkpoint: str,
-    lateness: timedelta = timedelta(days=2),
     trigger_now: bool = True,
     compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep per-merchant counts of paid PIX/PIXOUT payments per minute (UTC minute) current."""
-    spark = payments.sparkSession
-    table = KeyedLog(spark, out, PIX_MINUTES, ["merchant_id", "minute"])
-    counts = (
-        payments.where(paid(PIX_METHODS))
-        .select("payment_id", "merchant_id", "created_at")
-        .withWatermark("created_at", _delay(lateness))
-        .dropDuplicates(["payment_id", "created_at"])
-        .groupBy("merchant_id", F.window("created_at", "1 minute").alias("w"))
-        .agg(F.count(F.lit(1)).alias("pix_count"))
-        .select("merchant_id", F.col("w.start").alias("minute"), "pix_count")
-    )
-    return _start(counts, checkpoint, _append_handler(table, compact_every=compact_every), trigger_now=trigger_now)
+    table = KeyedLog(payments.sparkSession, out, PIX_MINUTES, ["merchant_id", "minute"])
+
+    def groups(once: DataFrame) -> DataFrame:
+        counts = once.groupBy("merchant_id", F.window("at", "1 minute").alias("w"))
+        counts = counts.agg(F.count(F.lit(1)).alias("pix_count"), F.max("batch_id").alias("changed"))
+        return counts.select("merchant_id", F.col("w.start").alias("minute"), "pix_count", "changed")
+
+    handler = _payments_handler(table, out, paid(PIX_METHODS), "created_at", "UTC", groups, compact_every)
+    return _start(payments, checkpoint, handler, mode="append", trigger_now=trigger_now)
 
 
 def read_pix_minute_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -292,28 +324,21 @@ def stream_hourly_withdrawals(
     out: str,
     checkpoint: str,
     tz: str = DEFAULT_TZ,
-    lateness: timedelta = timedelta(days=5),
     trigger_now: bool = True,
     compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep hourly withdrawal counts and volumes per merchant (by local settlement hour) current."""
-    spark = payments.sparkSession
-    table = KeyedLog(spark, out, HOURLY_WITHDRAWALS, ["merchant_id", "hour"])
-    t = _local_event("finalized_at", tz)
-    groups = (
-        payments.where(paid(PIXOUT) & F.col("finalized_at").isNotNull())
-        .select("payment_id", "merchant_id", "method", "amount", t.alias("t"))
-        .withWatermark("t", _delay(lateness))
-        .dropDuplicates(["payment_id", "t"])
-        .groupBy("merchant_id", F.window("t", "1 hour").alias("w"), "method")
-        .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(TOTAL).alias("volume"))
-        .select("merchant_id", _wall_of(F.col("w.start")).alias("hour"), "method", "payment_count", "volume")
-    )
+    table = KeyedLog(payments.sparkSession, out, HOURLY_WITHDRAWALS, ["merchant_id", "hour"])
 
-    def named(batch: DataFrame) -> DataFrame:
-        return batch.join(merchant_names(merchants), "merchant_id")
+    def groups(once: DataFrame) -> DataFrame:
+        hours = once.groupBy("merchant_id", F.window(_local_event("at", tz), "1 hour").alias("w"), "method").agg(
+            F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(TOTAL).alias("volume"), F.max("batch_id").alias("changed")
+        )
+        hours = hours.select("merchant_id", _wall_of(F.col("w.start")).alias("hour"), "method", "payment_count", "volume", "changed")
+        return hours.join(merchant_names(merchants), "merchant_id")
 
-    return _start(groups, checkpoint, _append_handler(table, named, compact_every=compact_every), trigger_now=trigger_now)
+    handler = _payments_handler(table, out, paid(PIXOUT), "finalized_at", tz, groups, compact_every)
+    return _start(payments, checkpoint, handler, mode="append", trigger_now=trigger_now)
 
 
 def read_hourly_withdrawals(spark: SparkSession, out: str) -> DataFrame:

@@ -91,6 +91,21 @@ def test_stream_daily_payment_rollup_restart(spark, merchants, scratch_dir):
     assert_same_rows(rows_of_spark(jobs.read_daily_payment_rollup(spark, out)), want, "daily rollup")
 
 
+def test_payments_are_not_kept_in_executor_memory_and_count_once_at_any_time(spark, merchants, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    late = T0 - timedelta(days=9)
+    batches = [[_pay(1, 1, "PAID", "PIX", late), _pay(2, 1, "PAID", "PIX", T0)], [_pay(1, 1, "PAID", "PIX", late), _pay(3, 1, "PAID", "PIX", late)]]
+    _write_batches(spark, source, batches, PAYMENTS, "payments")
+    out = os.path.join(scratch_dir, "t")
+    query = jobs.stream_daily_payment_rollup(
+        jobs.file_stream(spark, source, PAYMENTS, files_per_batch=1), merchants, out, os.path.join(scratch_dir, "c")
+    )
+    jobs.run(query)
+    assert all(not progress.stateOperators for progress in query.recentProgress)
+    counts = {r.day: r.payment_count for r in jobs.read_daily_payment_rollup(spark, out).collect()}
+    assert counts == {late.date(): 2, T0.date(): 1}
+
+
 def test_stream_hourly_withdrawals_and_validation(spark, merchants, scratch_dir):
     out, chk = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
     _drain_twice(
