@@ -150,15 +150,21 @@ def _shingles(docs: DataFrame) -> DataFrame:
 
 
 def _meetings(docs: DataFrame) -> DataFrame:
-    """``meeting``, ``id``, ``place``: marks that several documents have with the same words before or after them."""
-    # Both uses of the marks read all columns, so that Spark deals them out only once.
+    """``meeting``, ``id``, ``place``: marks that several documents have with the same words before or after them.
+
+    ``other`` is the ``id`` and ``place`` of the document that stands for the meeting.
+    """
+    # Both uses of the marks, and of the meetings, read all columns, so that Spark deals them out only once.
     found = _marks(docs).repartition("mark")
     shared = found.groupBy("mark").agg(F.min("id").alias("first"), F.max(F.struct("id", "place", "before", "after")).alias("last"))
     found = _stored(found.join(shared.where("first < last.id").select("mark"), "mark"))
     sides = F.array(*(F.when(F.col(c) != 0, F.xxhash64("mark", F.lit(c), c)) for c in ("before", "after")))
     found = found.select(F.explode(sides).alias("meeting"), "id", "place").where("meeting is not null")
-    shared = found.groupBy("meeting").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return _stored(found.join(shared.select("meeting"), "meeting"))
+    found = found.repartition("meeting")
+    member = F.struct(F.xxhash64("id").alias("order"), "id", "place")
+    shared = found.groupBy("meeting").agg(F.min(member).alias("member"), F.min("id").alias("first"), F.max("id").alias("last"))
+    standing = shared.where("first < last").select("meeting", F.struct("member.id", "member.place").alias("other"))
+    return _stored(found.join(standing, "meeting"))
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -345,9 +351,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     shingles = settle(_shingles(texts).join(_stored(left.select("id").distinct()), "id", "left_semi"))
 
     # Every document is compared with one that stands for the meeting.
-    member = F.struct(F.xxhash64("id").alias("order"), "id", "place")
-    standing = left.groupBy("meeting").agg(F.min(member).alias("other"))
-    found = _verified(left.join(standing, "meeting").where("id != other.id"), shingles)
+    found = _verified(left.where("id != other.id"), shingles)
 
     # Those that are still apart are compared with all in their part of the meeting.
     left = _unsettled(left, found, compared=2)
