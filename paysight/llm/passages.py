@@ -36,6 +36,8 @@ REACH = PASSAGE - ANCHOR  # words from the first stretch that holds a mark to th
 AROUND = REACH + WIDTH  # shingles in all stretches that hold a mark
 TOGETHER, PIVOTS = 1024, 16  # documents of a meeting that are brought together; those that all others are compared with at first
 SLOTS = 1024  # shingles are told apart by as many slots before they are compared
+WEIGHTS = np.random.default_rng(1).integers(1, 1 << 63, AROUND, np.uint64)  # of the shingles in the hash of a stretch
+BITS = 1 << 24  # ids of documents that meet others are told apart by as many bits before texts are dealt out
 CELL = 8  # words; places of passages already found are kept in cells of this size
 PLACE = np.uint64((1 << 24) - 1)  # the low bits of a hash give way to the shingle's place
 
@@ -138,15 +140,25 @@ def _marks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "mark long, id long, place int, before int, after int")
 
 
-def _shingles(docs: DataFrame) -> DataFrame:
-    """``id``, ``shingles`` (half of each hash, which is enough to tell those of two stretches apart)."""
+def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id``, ``shingles`` (half of each hash, which is enough to tell those of two stretches apart) of documents in ``ids``.
+
+    A bit for each hash of an id, at most 2 MB in all, keeps most other texts from being hashed and dealt out.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(BITS)).alias("bit")
+    words = ids.select(bit).groupBy(F.expr("bit div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))"))
+    words, values = (column.to_numpy() for column in words.toArrow().columns)
+    known = np.zeros(BITS // 64, np.int64)
+    known[words] = values
 
     def work(batches):
         for batch in batches:
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(known[at // 64] >> at % 64 & 1 == 1))
             made = [shingle_hashes(word_hashes(text)).astype("<u4").tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], ["id", "shingles"])
 
-    return docs.mapInArrow(work, "id long, shingles binary")
+    return docs.select("id", "text", bit).mapInArrow(work, "id long, shingles binary").join(ids, "id", "left_semi")
 
 
 def _meetings(docs: DataFrame) -> DataFrame:
@@ -188,6 +200,7 @@ def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
         F.collect_list("shift").alias("shift"),
     )
     pairs = _stored(pairs.drop("part", "there"))
+    shingles = shingles.repartition("id")  # once for both sides of the pairs
     cut = lambda side: F.substring("shingles", 4 * F.col(f"{side}_at") + 1, 4 * (F.col(f"{side}_to") - F.col(f"{side}_at") + WIDTH))
     own = pairs.join(shingles, "id").select(*pairs.columns, cut("own").alias("own"))
     both = own.join(shingles.withColumnRenamed("id", "peer"), "peer")
@@ -259,10 +272,20 @@ def _compare_together(batches):
                 yield from _among(*(members.field(i) for i in range(4)), sizes[some])
 
 
+def _first(*keys: np.ndarray) -> np.ndarray:
+    """For each row, the first one with the same ``keys``."""
+    sort = np.lexsort(keys)
+    new = np.concatenate([[True], np.any([key[sort[1:]] != key[sort[:-1]] for key in keys], 0)])
+    out = np.empty(len(sort), np.int64)
+    out[sort] = sort[new][np.cumsum(new) - 1]
+    return out
+
+
 def _among(ids: pa.Array, places: pa.Array, groups: pa.Array, around: pa.Array, sizes: np.ndarray):
     """Alike stretches among members of meetings that have ``sizes`` members each and follow one another.
 
-    All are compared with a few of their meeting, then with twice as many, as long as they are in different groups.
+    Members that have a stretch in common word for word find each other by its hash. What is in different groups after that is compared
+    with a few of its meeting, then with twice as many, as long as it stays apart.
     """
     ids, places, groups = (column.to_numpy() for column in (ids, places, groups))
     # Shingles with the marks in one column; 0 stands for those before and after the text.
@@ -270,50 +293,70 @@ def _among(ids: pa.Array, places: pa.Array, groups: pa.Array, around: pa.Array,
     rows = [(bytes(4 * n) + text).ljust(4 * AROUND, b"\0") for n, text in zip(before.tolist(), around.to_pylist())]
     texts = np.frombuffer(b"".join(rows), "<u4").reshape(-1, AROUND)
     after = before + np.array([len(text) // 4 for text in around.to_pylist()], np.int64)
+    meeting = np.repeat(np.arange(len(sizes)), sizes)
+    root = _first(groups, meeting)
+
+    def compared(one, other):
+        """Alike stretches of the members ``one`` and ``other``, whose groups become one."""
+        nonlocal root
+        for one, other in np.split(np.stack([one, other]), range(1 << 13, len(one), 1 << 13), 1):
+            pair = np.repeat(np.arange(len(one)), AROUND)
+            start = np.arange(AROUND)
+            whole = start >= np.maximum(before[one], before[other])[:, None]
+            whole &= start + WIDTH <= np.minimum(after[one], after[other])[:, None]
+            found = alike(texts[one].ravel(), texts[other].ravel(), pair) & whole.ravel()
+            offsets = places[one] - REACH - AROUND * np.arange(len(one))
+            yield _of_both(found, pair, ids[one], ids[other], offsets, places[other] - places[one])
+            linked = found.reshape(-1, AROUND).any(1)
+            root = join_components(root, one[linked], other[linked])
 
-    order = np.argsort(texts, 1, kind="stable")
-    values = np.take_along_axis(texts, order, 1)
-    new = np.ones(texts.shape, bool)
+    sums = np.pad(np.cumsum(texts * WEIGHTS, 1), ((0, 0), (1, 0)))
+    for start in range(AROUND - WIDTH + 1):
+        equal = sums[:, start + WIDTH] - sums[:, start]
+        other = _first(equal, meeting)
+        # A text that repeats itself is compared with the last one instead.
+        other = np.where(ids == ids[other], len(ids) - 1 - _first(equal[::-1], meeting[::-1])[::-1], other)
+        # The outermost and middle stretches also tell how far the passages of members that are linked already go.
+        wanted = (root != root[other]) | (start % (REACH // 2) == 0)
+        one = np.flatnonzero(wanted & (ids != ids[other]))
+        if len(one):
+            yield from compared(one, other[one])
+
+    # Members of one group with the same words have the same in common with others, so one of them is enough.
+    left = _first(sums[:, -1], root) == np.arange(len(ids))
+    left = np.flatnonzero(left & np.isin(meeting, meeting[root != root[_first(meeting)]]))
+    if not len(left):
+        return
+    sizes = np.unique(meeting[left], return_counts=True)[1]
+    own = texts[left]
+    order = np.argsort(own, 1, kind="stable")
+    values = np.take_along_axis(own, order, 1)
+    new = np.ones(own.shape, bool)
     np.put_along_axis(new, order[:, 1:], values[:, 1:] != values[:, :-1], 1)
-    new &= texts != 0
-    slots = (texts % SLOTS).astype(np.int32)
-    has = np.zeros((len(texts), SLOTS), bool)
-    has[np.arange(len(texts))[:, None], slots] = True
+    new &= own != 0
+    slots = (own % SLOTS).astype(np.int32)
+    has = np.zeros((len(own), SLOTS), bool)
+    has[np.arange(len(own))[:, None], slots] = True
 
     def lacking(one, other):
         """How many different shingles of each stretch of ``one`` are certainly not in ``other``."""
         total = np.cumsum(new[one] & ~has[other[:, None], slots[one]], 1, dtype=np.int16)
         return total[:, WIDTH - 1 :] - np.pad(total[:, : AROUND - WIDTH], ((0, 0), (1, 0)))
 
-    meeting = np.repeat(np.arange(len(sizes)), sizes)
-    begin, size = (np.cumsum(sizes) - sizes)[meeting], sizes[meeting]
-    sort = np.lexsort((groups, meeting))
-    turn = np.concatenate([[True], (np.diff(meeting[sort]) != 0) | (np.diff(groups[sort]) != 0)])
-    root = np.empty(len(ids), np.int64)
-    root[sort] = sort[np.flatnonzero(turn)][np.cumsum(turn) - 1]
+    begin, size = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
     at, to = 0, PIVOTS
     while at < sizes.max():
         near = []
         for pivot in range(at, min(to, int(sizes.max()))):
-            one = np.flatnonzero((pivot < size) & (np.arange(len(ids)) > begin + pivot))
+            one = np.flatnonzero((pivot < size) & (np.arange(len(left)) > begin + pivot))
             other = begin[one] + pivot
-            apart = (root[one] != root[other]) & (ids[one] != ids[other])
+            apart = (root[left[one]] != root[left[other]]) & (ids[left[one]] != ids[left[other]])
             one, other = one[apart], other[apart]
             for some in np.split(np.arange(len(one)), range(1 << 13, len(one), 1 << 13)):
                 a, b = lacking(one[some], other[some]), lacking(other[some], one[some])
                 may = (ALIKE * (a + b) <= (1 - ALIKE) * (WIDTH - np.maximum(a, b)) + 1e-6).any(1)
                 near.append(np.stack([one[some][may], other[some][may]]))
-        near = np.concatenate(near, 1)
-        for one, other in np.split(near, range(1 << 13, near.shape[1], 1 << 13), 1):
-            pair = np.repeat(np.arange(len(one)), AROUND)
-            start = np.arange(AROUND)
-            whole = start >= np.maximum(before[one], before[other])[:, None]
-            whole &= start + WIDTH <= np.minimum(after[one], after[other])[:, None]
-            found = alike(texts[one].ravel(), texts[other].ravel(), pair) & whole.ravel()
-            offsets = places[one] - REACH - AROUND * np.arange(len(one))
-            yield _of_both(found, pair, ids[one], ids[other], offsets, places[other] - places[one])
-            linked = found.reshape(-1, AROUND).any(1)
-            root = join_components(root, one[linked], other[linked])
+        yield from compared(*left[np.concatenate(near, 1)])
         at, to = to, 2 * to
 
 
@@ -328,10 +371,13 @@ def _unsettled(meetings: DataFrame, found: DataFrame, compared: int) -> DataFram
     A document whose words there are in no passage so far counts as a group of its own.
     """
     cells = F.sequence(F.floor(F.col("start") / CELL), F.floor((F.col("stop") + PASSAGE - ANCHOR) / CELL))
-    known = found.select("id", F.explode(cells).alias("cell")).distinct().join(_groups(found).withColumnRenamed("node", "id"), "id")
+    known = found.join(_groups(found).withColumnRenamed("node", "id"), "id").select("id", "component", F.explode(cells).alias("cell"))
+    known = known.groupBy("id", "cell").agg(F.min("component").alias("component"))
     placed = meetings.select("meeting", "id", "place", F.floor(F.col("place") / CELL).alias("cell")).join(known, ["id", "cell"], "left")
     placed = _stored(placed.select("meeting", "id", "place", F.coalesce("component", -1 - F.col("id")).alias("group")))
-    sizes = placed.groupBy("meeting", "group").agg(F.count("*").alias("rows"))
+    # Both uses read all columns, so that Spark deals the rows out only once.
+    placed = placed.repartition("meeting")
+    sizes = placed.groupBy("meeting", "group").agg(F.expr("count(id, place)").alias("rows"))
     sizes = sizes.groupBy("meeting").agg(F.sum("rows").alias("rows"), F.max(F.struct("rows", "group")).alias("most"))
     return _stored(placed.join(sizes.where(f"most.rows < rows and rows > {compared}"), "meeting"))
 
@@ -347,8 +393,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).cast("binary").alias("text"))
     left = _meetings(texts)
-    # Settled by id, so that no join has to deal the texts out again.
-    shingles = settle(_shingles(texts).join(_stored(left.select("id").distinct()), "id", "left_semi"))
+    shingles = settle(_shingles(texts, _stored(left.select("id").distinct())))
 
     # Every document is compared with one that stands for the meeting.
     found = _verified(left.where("id != other.id"), shingles)

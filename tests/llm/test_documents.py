@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -272,6 +273,30 @@ def test_texts_with_a_common_line_are_not_sent_pair_by_pair(spark, monkeypatch):
     assert sum(sent) < 16 * len(texts)
 
 
+def test_members_with_equal_stretches_are_not_compared_with_each_other(monkeypatch):
+    rng = np.random.default_rng(10)
+    fresh = lambda *shape: rng.integers(1, 1 << 32, shape, "<u4")
+    texts = fresh(600, passages.AROUND)
+    # Ten passages of 50 words around the mark, each in 60 of the made-up texts.
+    texts[:, 20 : 20 + passages.WIDTH] = np.repeat(fresh(10, passages.WIDTH), 60, 0)
+    ids = np.arange(600)
+    compared, alike = [], passages.alike
+    monkeypatch.setattr(passages, "alike", lambda a, b, pair: compared.append(len(a) // passages.AROUND) or alike(a, b, pair))
+    columns = (pa.array(x) for x in (ids, np.full(600, passages.REACH), -1 - ids, [t.tobytes() for t in texts]))
+    rows = pa.Table.from_batches(passages._among(*columns, np.array([600]))).to_pylist()
+    assert {(r["id"], r["start"], r["stop"]) for r in rows} == {(i, 15, 25) for i in range(600)}  # a fifth of the shingles may differ
+    root = join_components(ids, *(np.array([r[side] for r in rows]) for side in ("id", "peer")))
+    assert root.tolist() == (ids // 60 * 60).tolist()
+    assert sum(compared) < 2 * 600
+
+
+def test_only_texts_that_meet_others_are_hashed(spark):
+    docs = documents(spark, [f"made up text {i}" for i in range(300)]).select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
+    ids = docs.where("id % 7 = 3").select("id")
+    found = passages._shingles(docs, ids).collect()
+    assert sorted(r["id"] for r in found) == list(range(3, 300, 7))
+
+
 def test_operators_take_empty_tables(spark):
     docs = documents(spark, [])
     assert exact_dedup.duplicates(docs).count() == 0
